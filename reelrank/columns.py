@@ -27,6 +27,9 @@ DAILY_COUNTERS = ("show_cnt", "play_cnt", "like_cnt", "comment_cnt", "share_cnt"
 # A viewing joined to one of its user's profile rows is identified by these two columns.
 CANDIDATE_KEY = ("row_id", "profile_row")
 
+# What the classifier and the regressor predict.
+TARGETS = ("liked", "watch_ratio_clipped")
+
 # Placeholders for an unreadable id, a null label before encoding, and a null text after a join.
 MISSING_ID = -1
 MISSING_LABEL = "nan"

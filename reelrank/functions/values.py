@@ -5,7 +5,7 @@ shape of the text first. Whatever cannot be read becomes null, with or without A
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,22 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
+def quoted(name: str) -> str:
+    """Quote a column name that came from data and may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """Refer to a column whose name came from data and may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Refer to a column by a name that needs quoting."""
+    return F.col(quoted(name))
+
+
+def computed_once(value: Column) -> Column:
+    """Shield a costly column from later filters, which would each inline and repeat its work."""
+    return F.explode(F.array(value))
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to Spark in one piece however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

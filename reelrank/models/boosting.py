@@ -222,10 +222,8 @@ def _first_trees(ensemble: Ensemble, count: int, context: SparkContext) -> Ensem
     """The ensemble cut after ``count`` trees. Only the JVM side has a constructor for that."""
     if count == ensemble.getNumTrees:
         return ensemble
-    whole, first = ensemble._java_obj, context._jvm.java.util.Arrays.copyOf
-    shape = [ensemble.numFeatures]
+    whole = ensemble._java_obj
+    parts = [whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()]
     if isinstance(ensemble, GBTClassificationModel):
-        shape.append(ensemble.numClasses)
-    constructor = getattr(context._jvm, whole.getClass().getName())
-    cut = constructor(whole.uid(), first(whole.trees(), count), first(whole.treeWeights(), count), *shape)
-    return type(ensemble)(cut)
+        parts.append(whole.numClasses())
+    return type(ensemble)(getattr(context._jvm, whole.getClass().getName())(*parts))

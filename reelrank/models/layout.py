@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from reelrank.functions.engagement import UNKNOWN_TIME_PART
-from reelrank.functions.values import finite, named
-from reelrank.operators.cleaning import fill_by_type, gap_value
+from reelrank.functions.values import quoted
 from reelrank.operators.encoding import place_among
 from reelrank.operators.enrichment import select_features, unordered_side_features
-from reelrank.operators.levels import melt_levels
+from reelrank.operators.levels import gap_levels, melt_levels
 from reelrank.operators.skew import top_per_key
 
 TIME_LEVELS = {
@@ -42,25 +41,30 @@ class FeatureLayout:
             | _commonest_levels(users, "user_agg_interactions", max_bins)
             | _commonest_levels(videos, "video_agg_views", max_bins)
         )
-        return cls(sorted([*select_features(users, videos), "als_score"]), levels).within(max_bins)
+        return cls([*select_features(users, videos), "als_score"], levels).within(max_bins)
 
     def within(self, bins: int) -> "FeatureLayout":
         """The same layout with no feature needing more than ``bins`` numbers."""
         return FeatureLayout(self.names, {name: kept[: bins - 1] for name, kept in self.levels.items()})
 
-    def vector(self, joined: DataFrame) -> Column:
-        """The ``features`` vector of joined rows, marked so that trees know the unordered ones."""
-
-        def value(name: str) -> Column:
-            data_type = joined.schema[name].dataType
+    def encode(self, table: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Turn the named features of a table into finite numbers."""
+        numbers = {}
+        for name in names:
+            data_type = table.schema[name].dataType
             if name in self.levels:
-                return place_among(self.levels[name], name, data_type)
-            if isinstance(data_type, FractionalType):
-                return F.coalesce(finite(named(name)), F.lit(0.0))
-            return named(name)
+                numbers[name] = place_among(self.levels[name], name, data_type)
+            elif isinstance(data_type, FractionalType):
+                numbers[name] = F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, 0)")
+        return table.withColumns(numbers)
+
+    def gaps(self) -> dict[str, int]:
+        """The numbers of an unlisted user's or video's levels, which are always kept first."""
+        return dict.fromkeys(self.levels, 1)
 
-        values = F.array(*map(value, self.names)).cast("array<double>")
-        return array_to_vector(values).alias("features", metadata={"ml_attr": self._attributes()})
+    def as_vector(self, array: Column) -> Column:
+        """An array of encoded features as a vector, marked so that trees know the unordered ones."""
+        return array_to_vector(array).alias("features", metadata={"ml_attr": self._attributes()})
 
     def _attributes(self) -> dict[str, Any]:
         nominal, numeric = [], []
@@ -74,16 +78,15 @@ class FeatureLayout:
 
 def _commonest_levels(table: DataFrame, weight: str, limit: int) -> dict[str, list[str]]:
     """Per unordered feature, the level of a missing row and then the heaviest other ones."""
-    names = unordered_side_features(table)
     weighed = (
-        melt_levels(fill_by_type(table.where(F.col(weight) > 0), names), names, weight)
+        melt_levels(table.where(F.col(weight) > 0), unordered_side_features(table), weight)
         .groupBy("feature", "level_value")
         .agg(F.sum(weight).alias("rows"))
     )
     order = [F.desc("rows"), "level_value"]
     heaviest = top_per_key(weighed, "feature", order, limit, "place", spread_by="level_value")
 
-    levels = {name: [str(gap_value(table.schema[name].dataType))] for name in names}
+    levels = {name: [level] for name, level in gap_levels(table).items()}
     for _, name, level in sorted(heaviest.select("place", "feature", "level_value").collect()):
         if level != levels[name][0]:
             levels[name].append(level)

@@ -1,5 +1,6 @@
 """Everything that a training run learns, as one object that can score, be saved and be loaded."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -7,14 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.columns import CANDIDATE_KEY
+from reelrank.columns import CANDIDATE_KEY, TARGETS
 from reelrank.models.boosting import BOTH_MODELS, BoostedTrees
 from reelrank.models.factors import Factors
 from reelrank.models.layout import FeatureLayout
 from reelrank.operators.enrichment import (
+    VIEW_FEATURES,
     fill_duration,
+    filled_features,
     impute_duration,
-    join_features,
+    join_feature_arrays,
+    side_features,
     with_profile_rows,
 )
 from reelrank.operators.interactions import median_duration
@@ -43,25 +47,28 @@ class FeatureTables:
 
     def vectorise(self, views: DataFrame, layout: FeatureLayout) -> DataFrame:
         """Add ``profile_row``, ``cold``, ``als_score`` and ``features`` to parsed views."""
-        joined = join_features(
-            views,
-            self.users,
-            self.videos,
+        joined = join_feature_arrays(
+            layout.encode(views, VIEW_FEATURES),
+            layout.encode(filled_features(self.users), side_features(self.users)),
+            layout.encode(filled_features(self.videos), side_features(self.videos)),
+            layout.gaps(),
             user_extras=[self.factors.users],
             video_extras=[self.factors.videos],
         )
-        scored = self.factors.score_joined(joined)
-        return scored.select(*views.columns, "profile_row", "cold", "als_score", layout.vector(scored))
+        scored = self.factors.score_joined(joined).drop(*VIEW_FEATURES)
+        values = F.concat("features", F.array("als_score"))
+        return scored.withColumn("features", layout.as_vector(values))
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """Feature tables, feature layout and tree models, with the training median duration."""
+    """Feature tables, layout and tree models. Every training gives a new ``version``."""
 
     tables: FeatureTables
     layout: FeatureLayout
     models: Sequence[BoostedTrees]
     training_duration: float | None
+    version: str
 
     def score_log(self, views: DataFrame) -> DataFrame:
         """Score a whole parsed log; missing durations take that log's own median."""
@@ -93,6 +100,7 @@ class Recommender:
         spark, folder = self.tables.users.sparkSession, self.tables.folder
         together(spark, *(partial(model.save, spark, f"{folder}/models") for model in self.models))
         manifest = {
+            "version": self.version,
             "models": [model.name for model in self.models],
             "factor_count": self.tables.factors.size,
             "training_duration": self.training_duration,
@@ -118,7 +126,8 @@ class Recommender:
             partial(FeatureTables.load, spark, folder, manifest["factor_count"]),
             *(partial(kind.load, spark, f"{folder}/models") for kind in kinds),
         )
-        return cls(tables, FeatureLayout(**manifest["layout"]), models, manifest["training_duration"])
+        layout = FeatureLayout(**manifest["layout"])
+        return cls(tables, layout, models, manifest["training_duration"], manifest["version"])
 
 
 class TrainingSet:
@@ -148,13 +157,13 @@ class TrainingSet:
         self._layout = layout.within(fitted_rows)
         self._holdouts = dict(zip(kinds, holdouts, strict=True))
         vectors = tables.vectorise(fill_duration(train, self._duration), self._layout)
-        self.rows = checkpointed(vectors.select(*CANDIDATE_KEY, "liked", "watch_ratio_clipped", "features"))
+        self.rows = checkpointed(vectors.select(*CANDIDATE_KEY, *TARGETS, "features"))
 
     def fit(self) -> Recommender:
         """Fit all models side by side."""
         fits = [partial(kind.fit, self.rows, held, self._settings) for kind, held in self._holdouts.items()]
         models = together(self.rows.sparkSession, *fits)
-        return Recommender(self._tables, self._layout, models, self._duration)
+        return Recommender(self._tables, self._layout, models, self._duration, uuid.uuid4().hex)
 
     def held_out(self, model: BoostedTrees) -> DataFrame:
         """The rows that a model was validated on."""

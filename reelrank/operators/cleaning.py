@@ -1,19 +1,18 @@
 """Repairs that side tables need before they can serve as features."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from reelrank.columns import MISSING_ID, MISSING_TEXT
-from reelrank.functions.values import id_column, named, number_column, without_nan
+from reelrank.functions.values import computed_once, id_column, named, number_column, quoted
 
 
 def drop_invalid_keys(rows: DataFrame, key: str) -> DataFrame:
     """Read the key as an id and drop the rows where that fails."""
-    return rows.withColumn(key, id_column(rows, key)).where(F.col(key).isNotNull())
+    return rows.withColumn(key, computed_once(id_column(rows, key))).where(F.col(key).isNotNull())
 
 
 def sentinel_keys(rows: DataFrame, *keys: str) -> DataFrame:
@@ -25,12 +24,9 @@ def sentinel_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 def coerce_numeric(rows: DataFrame, names: Sequence[str], default: int = 0) -> DataFrame:
     """Give missing and unreadable numbers the default. Integer columns stay integers."""
-
-    def number(name: str) -> Column:
-        is_integer = isinstance(rows.schema[name].dataType, IntegralType)
-        return named(name) if is_integer else number_column(rows, name)
-
-    return rows.withColumns({name: F.coalesce(number(name), F.lit(default)) for name in names})
+    others = [name for name in names if not isinstance(rows.schema[name].dataType, IntegralType)]
+    numbers = rows.withColumns({name: number_column(rows, name) for name in others})
+    return numbers.fillna(default, list(map(quoted, names))) if names else rows
 
 
 def ensure_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -45,21 +41,20 @@ def keep_first(rows: DataFrame, key: str, order: str = "row_id") -> DataFrame:
     return rows.groupBy(key).agg(*(F.min_by(named(name), order).alias(name) for name in others))
 
 
-def gap_value(data_type: DataType) -> Any:
+def gap_value(data_type: DataType) -> int | float | str:
     """What a missing side feature counts as: 0 for a number, a marker text for anything else."""
-    return 0 if isinstance(data_type, NumericType) else MISSING_TEXT
+    if isinstance(data_type, NumericType):
+        return 0 if isinstance(data_type, IntegralType) else 0.0
+    return MISSING_TEXT
 
 
-def fill_by_type(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Fill the gaps of the named columns. Columns that are not numeric become text."""
+def text_columns(rows: DataFrame) -> list[str]:
+    """The columns that are not numeric, which as features all count as text."""
+    return [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
 
-    def filled(name: str) -> Column:
-        data_type = rows.schema[name].dataType
-        column = named(name)
-        if isinstance(data_type, FloatType | DoubleType):
-            column = without_nan(column)
-        elif not isinstance(data_type, NumericType):
-            column = column.cast("string")
-        return F.coalesce(column, F.lit(gap_value(data_type)))
 
-    return rows.withColumns({name: filled(name) for name in names})
+def fill_by_type(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Fill the gaps of the named columns. Columns that are not numeric become text."""
+    as_text = {name: named(name).cast("string") for name in text_columns(rows) if name in names}
+    gaps = {quoted(name): gap_value(rows.schema[name].dataType) for name in names}
+    return rows.withColumns(as_text).fillna(gaps) if gaps else rows

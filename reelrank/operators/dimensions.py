@@ -10,26 +10,33 @@ from reelrank.columns import (
     MISSING_ID,
     USER_LABELS,
 )
+from reelrank.functions.values import quoted
 from reelrank.operators.cleaning import coerce_numeric, ensure_columns, keep_first, sentinel_keys
 from reelrank.operators.encoding import label_encode
 from reelrank.operators.interactions import user_activity, video_popularity
+from reelrank.operators.skew import star_join
 from reelrank.operators.tfidf import text_features
 from reelrank.session import together
 from reelrank.settings import TERM_COUNT
 
 
+def encoded_profiles(profiles: DataFrame) -> DataFrame:
+    """The profile rows with labels as codes, and with all demographic codes present.
+
+    The schema is open: unknown columns pass through, and become features.
+    """
+    absent_codes = dict.fromkeys(DEMOGRAPHIC_CODES, F.lit(0).cast("long"))
+    users = ensure_columns(sentinel_keys(profiles, "user_id"), absent_codes)
+    users = coerce_numeric(users, DEMOGRAPHIC_CODES)
+    return label_encode(users, [name for name in USER_LABELS if name in users.columns])
+
+
 def user_features(profiles: DataFrame, train: DataFrame) -> DataFrame:
     """One row per profile row: encoded attributes and the user's activity in the training log.
 
-    The profile schema is open: unknown columns pass through and become features. Repeated users
-    are not merged, and users who appear only in the log get no row.
+    Repeated users are not merged, and users who appear only in the log get no row.
     """
-    zero = F.lit(0).cast("long")
-    users = ensure_columns(sentinel_keys(profiles, "user_id"), dict.fromkeys(DEMOGRAPHIC_CODES, zero))
-    users = coerce_numeric(users, DEMOGRAPHIC_CODES)
-    users = label_encode(users, [name for name in USER_LABELS if name in users.columns])
-    users = _attach(users, user_activity(train), "user_id")
-    return users.select("row_id", users.colRegex("`(?!row_id$).*`"))
+    return _attach(encoded_profiles(profiles), user_activity(train), "user_id", spread_by="row_id")
 
 
 def first_categories(captions: DataFrame) -> DataFrame:
@@ -38,6 +45,11 @@ def first_categories(captions: DataFrame) -> DataFrame:
     return keep_first(categories, "video_id").drop("row_id")
 
 
+def encoded_categories(captions: DataFrame) -> DataFrame:
+    """One row per captioned video, with its category names as codes."""
+    return label_encode(first_categories(captions), CATEGORY_NAMES, spread_by="video_id")
+
+
 def clean_daily(daily: DataFrame) -> DataFrame:
     """Give unknown videos and authors the id -1, and missing counts the value 0."""
     days = ensure_columns(daily, {"author_id": F.lit(MISSING_ID)})
@@ -62,6 +74,12 @@ def daily_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def with_daily_summary(videos: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add the author and daily means. Without any daily row there is only the author, as -1."""
+    summary = daily_summary(daily.select("row_id", "video_id") if daily.isEmpty() else daily)
+    return _attach(videos, summary.drop("daily_rows"), "video_id", {"author_id": MISSING_ID})
+
+
 def video_features(
     captions: DataFrame,
     daily: DataFrame,
@@ -69,24 +87,27 @@ def video_features(
     train: DataFrame,
     term_count: int = TERM_COUNT,
 ) -> DataFrame:
-    """One row per captioned video: category codes, text, author, daily means and popularity.
-
-    Without daily rows every author is -1 and there are no daily means at all.
-    """
-    videos, text, no_days = together(
+    """One row per captioned video: category codes, text, author, daily means and popularity."""
+    videos, text = together(
         captions.sparkSession,
-        lambda: label_encode(first_categories(captions), CATEGORY_NAMES, spread_by="video_id"),
-        lambda: text_features(captions, stop_words, term_count) if term_count else None,
-        daily.isEmpty,
+        lambda: encoded_categories(captions),
+        lambda: text_features(captions, stop_words, term_count),
     )
-    days = daily_summary(daily.select("row_id", "video_id") if no_days else daily)
-    if text is not None:
-        videos = _attach(videos, text, "video_id")
-    videos = _attach(videos, days.drop("daily_rows"), "video_id", author_id=MISSING_ID)
+    videos = with_daily_summary(_attach(videos, text, "video_id"), daily)
     return _attach(videos, video_popularity(train), "video_id")
 
 
-def _attach(rows: DataFrame, measures: DataFrame, key: str, **defaults: int) -> DataFrame:
-    """Left-join numeric measures; a row without a match gets 0 unless told otherwise."""
-    gaps = {name: 0 for name in measures.columns if name != key} | defaults
-    return rows.join(measures, key, "left").fillna(gaps)
+def _attach(
+    rows: DataFrame,
+    measures: DataFrame,
+    key: str,
+    defaults: dict[str, int] | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Left-join numeric measures, 0 by default. Rows that may repeat a key name ``spread_by``."""
+    if spread_by:
+        joined = star_join(rows, (key, measures), spread_by=spread_by)
+    else:
+        joined = rows.join(measures, key, "left")
+    gaps = {name: 0 for name in measures.columns if name != key} | (defaults or {})
+    return joined.fillna(gaps).selectExpr(*map(quoted, [*rows.columns, *gaps]))

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from reelrank.columns import MISSING_LABEL
-from reelrank.functions.values import array_literal, named
+from reelrank.functions.values import array_literal, named, quoted
 from reelrank.operators.numbering import number_rows
 from reelrank.operators.skew import star_join
-from reelrank.session import small_table
+from reelrank.session import small_table, stored
 
 BOOK_SCHEMA = "column_name string, label string, code int, row_count long"
 
 UNSEEN_CODE = -1
 
-# A column with at most this many labels is encoded by a constant array instead of a join.
+# The most labels of one column that are ever collected.
 MAX_INLINE_LABELS = 1024
 
 
@@ -42,41 +42,43 @@ def label_book(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def label_encode(rows: DataFrame, names: Sequence[str], spread_by: str = "row_id") -> DataFrame:
     """Replace the named columns by their codes in the rows' own book."""
-    return apply_book(_with_labels(rows, names), label_book(rows, names), names, spread_by)
-
-
-def apply_book(
-    rows: DataFrame,
-    book: DataFrame,
-    names: Sequence[str],
-    spread_by: str = "row_id",
-    max_inline: int = MAX_INLINE_LABELS,
-) -> DataFrame:
-    """Replace the named columns by their codes in ``book``; a label it lacks gets -1."""
-    first_labels = defaultdict(list)
-    heads = book.where(F.col("code") <= max_inline).select("code", "column_name", "label")
-    for _, name, label in sorted(heads.collect()):
-        first_labels[name].append(label)
-
-    codes, keys, pages = {}, {}, {}
-    for number, name in enumerate(names):
-        if len(first_labels[name]) <= max_inline:
-            codes[name] = place_among(first_labels[name], name, rows.schema[name].dataType) - 1
-            continue
-        key, code = f"_label_{number}", f"_code_{number}"
-        keys[key] = named(name).cast("string")
-        pages[key] = book.where(F.col("column_name") == name).select(
-            F.col("label").alias(key), F.col("code").alias(code)
-        )
-        codes[name] = F.coalesce(code, F.lit(UNSEEN_CODE))
-
-    code_type = book.schema["code"].dataType
-    return star_join(rows.withColumns(keys), *pages.items(), spread_by=spread_by).select(
-        *(
-            codes[name].cast(code_type).alias(name) if name in codes else named(name)
-            for name in rows.columns
-        )
-    )
+    return Encoder(label_book(rows, names)).apply(_with_labels(rows, names), names, spread_by)
+
+
+class Encoder:
+    """Applies a book: as a constant array for a column of few labels, else by a join."""
+
+    def __init__(self, book: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> None:
+        self._book = book
+        self._max_inline = max_inline
+        self._first_labels = defaultdict(list)
+        heads = book.where(F.col("code") <= max_inline).select("code", "column_name", "label")
+        for _, name, label in sorted(heads.collect()):
+            self._first_labels[name].append(label)
+        if any(map(self._needs_join, self._first_labels)):
+            self._book = stored(book, "code_book")
+
+    def apply(self, rows: DataFrame, names: Sequence[str], spread_by: str = "row_id") -> DataFrame:
+        """Replace the named columns by their codes; a label that the book lacks gets -1."""
+        codes, keys, pages = {}, {}, {}
+        for number, name in enumerate(names):
+            if self._needs_join(name):
+                key, code = f"_label_{number}", f"_code_{number}"
+                page = self._book.where(F.col("column_name") == name)
+                pages[key] = page.selectExpr(f"label AS {key}", f"code AS {code}")
+                keys[key] = named(name).cast("string")
+                codes[name] = F.coalesce(code, F.lit(UNSEEN_CODE))
+            else:
+                data_type = rows.schema[name].dataType
+                codes[name] = place_among(self._first_labels[name], name, data_type) - 1
+
+        code_type = self._book.schema["code"].dataType
+        joined = star_join(rows.withColumns(keys), *pages.items(), spread_by=spread_by)
+        encoded = joined.withColumns({name: code.cast(code_type) for name, code in codes.items()})
+        return encoded.selectExpr(*map(quoted, rows.columns))
+
+    def _needs_join(self, name: str) -> bool:
+        return len(self._first_labels[name]) > self._max_inline
 
 
 def place_among(labels: Sequence[str], name: str, data_type: DataType) -> Column:

@@ -1,14 +1,16 @@
 """The star join of interactions to both feature tables, and the roles of its columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.columns import MISSING_ID
-from reelrank.operators.cleaning import fill_by_type
+from reelrank.functions.values import array_literal, quoted
+from reelrank.operators.cleaning import fill_by_type, text_columns
 from reelrank.operators.interactions import median_duration
-from reelrank.operators.skew import fill_cores, star_join
+from reelrank.operators.skew import fill_cores, is_broadcast, star_join
 
 TIME_FEATURES = ("hour_of_day", "day_of_week")
 VIEW_FEATURES = (*TIME_FEATURES, "video_duration")
@@ -42,22 +44,20 @@ def side_features(table: DataFrame) -> list[str]:
 
 def unordered_side_features(table: DataFrame) -> list[str]:
     """Those side features whose values are categories and not quantities."""
-    types = dict(table.dtypes)
+    texts = text_columns(table)
     return [
         name
         for name in side_features(table)
-        if types[name] == "string" or any(marker in name for marker in UNORDERED_MARKERS)
+        if name in texts or any(marker in name for marker in UNORDERED_MARKERS)
     ]
 
 
 def select_features(users: DataFrame, videos: DataFrame) -> list[str]:
     """All features of a joined row, in code point order of their names."""
-    return sorted([*VIEW_FEATURES, *side_features(users), *side_features(videos)])
-
-
-def unordered_features(users: DataFrame, videos: DataFrame) -> list[str]:
-    """All categorical features of a joined row, in code point order of their names."""
-    return sorted([*TIME_FEATURES, *unordered_side_features(users), *unordered_side_features(videos)])
+    user_names, video_names = side_features(users), side_features(videos)
+    if clashes := sorted(set(user_names) & set(video_names)):
+        raise ValueError(f"User and video features share the names: {', '.join(clashes)}.")
+    return sorted([*VIEW_FEATURES, *user_names, *video_names])
 
 
 def with_profile_rows(interactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -76,27 +76,79 @@ def impute_duration(interactions: DataFrame, users: DataFrame) -> DataFrame:
     return fill_duration(interactions, median_duration(with_profile_rows(interactions, users)))
 
 
-def join_features(
+def filled_features(table: DataFrame) -> DataFrame:
+    """A feature table with the gaps in its own rows filled."""
+    return fill_by_type(table, side_features(table))
+
+
+def join_features(interactions: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
+    """Attach ``profile_row`` and one column per side feature, and fill the gaps.
+
+    An unlisted user or video gets 0 in every numeric feature, even where 0 is also a valid code.
+    """
+    side_names = [name for name in select_features(users, videos) if name not in VIEW_FEATURES]
+    user_columns, video_columns = (map(quoted, side_features(table)) for table in (users, videos))
+    joined = star_join(
+        fill_cores(interactions, "row_id"),
+        ("user_id", users.selectExpr("user_id", "row_id AS profile_row", *user_columns)),
+        ("video_id", videos.selectExpr("video_id", *video_columns)),
+    )
+    return fill_by_type(joined, side_names).fillna({"profile_row": MISSING_ID})
+
+
+def join_feature_arrays(
     interactions: DataFrame,
     users: DataFrame,
     videos: DataFrame,
+    gaps: Mapping[str, float],
     user_extras: Sequence[DataFrame] = (),
     video_extras: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Attach ``profile_row`` and all side features to the interactions, and fill the gaps.
+    """Attach ``profile_row`` and the array ``features``, from three tables that are all numeric.
 
-    An unlisted user or video gets 0 in every numeric feature, even where 0 is also a valid code.
-    Extra tables with the same keys ride along in the same shuffles, and keep their nulls.
+    Each side is packed once per user or video, so a viewing only copies a few slices. An unlisted
+    one takes its values from ``gaps``, or 0. Extra tables ride along in the same shuffles.
     """
-    user_names, video_names = side_features(users), side_features(videos)
-    if clashes := sorted(set(user_names) & set(video_names)):
-        raise ValueError(f"User and video features share the names: {', '.join(clashes)}.")
-    user_side = users.drop(*set(RESERVED_NAMES) - {"row_id", "user_id"})
-    user_side = user_side.withColumnRenamed("row_id", "profile_row")
-    video_side = videos.drop(*set(RESERVED_NAMES) - {"video_id"})
+    parts = {
+        "view_part": sorted(VIEW_FEATURES),
+        "user_part": sorted(side_features(users)),
+        "video_part": sorted(side_features(videos)),
+    }
+    packed = {
+        part: f"array({', '.join(f'double({quoted(name)})' for name in names)}) AS {part}"
+        for part, names in parts.items()
+    }
+    user_side = _narrowed(users, "user_id", "row_id AS profile_row", packed["user_part"])
+    video_side = _narrowed(videos, "video_id", packed["video_part"])
     joined = star_join(
         fill_cores(interactions, "row_id"),
         *(("user_id", table) for table in (user_side, *user_extras)),
         *(("video_id", table) for table in (video_side, *video_extras)),
     )
-    return fill_by_type(joined, user_names + video_names).fillna({"profile_row": MISSING_ID})
+    filled = {
+        part: F.coalesce(part, array_literal([gaps.get(name, 0) for name in parts[part]], "double"))
+        for part in ("user_part", "video_part")
+    }
+    return (
+        joined.selectExpr("*", packed["view_part"])
+        .withColumns(filled | {"profile_row": F.coalesce("profile_row", F.lit(MISSING_ID))})
+        .withColumn("features", _interleaved(parts, select_features(users, videos)))
+        .drop(*parts)
+    )
+
+
+def _narrowed(table: DataFrame, *expressions: str) -> DataFrame:
+    """Project a table to arrays, without letting that make it look small enough to broadcast.
+
+    The planner takes an array of any length for a single value.
+    """
+    side = table.selectExpr(*expressions)
+    return side.hint("merge") if is_broadcast(side) and not is_broadcast(table) else side
+
+
+def _interleaved(parts: Mapping[str, Sequence[str]], names: Sequence[str]) -> Column:
+    """Merge array columns, each holding its named values in sorted order, into that of ``names``."""
+    owner = {name: part for part, held in parts.items() for name in held}
+    runs = ((part, list(run)) for part, run in groupby(names, owner.get))
+    slices = (f"slice({part}, {parts[part].index(run[0]) + 1}, {len(run)})" for part, run in runs)
+    return F.expr(f"concat({', '.join(slices)})")

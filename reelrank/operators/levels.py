@@ -1,36 +1,72 @@
-"""The levels of unordered features in enriched rows: indexing, explaining and encoding them."""
+"""The levels of the unordered features in joined rows: indexing, explaining and encoding them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.columns import CANDIDATE_KEY
-from reelrank.functions.values import named
-from reelrank.operators.encoding import UNSEEN_CODE, apply_book
+from reelrank.functions.values import quoted
+from reelrank.operators.cleaning import fill_by_type, gap_value, text_columns
+from reelrank.operators.encoding import UNSEEN_CODE, Encoder
+from reelrank.operators.enrichment import (
+    TIME_FEATURES,
+    filled_features,
+    join_feature_arrays,
+    unordered_side_features,
+    with_profile_rows,
+)
 from reelrank.operators.numbering import number_rows
 from reelrank.session import checkpointed
 
 
 def melt_levels(rows: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
-    """One row per row and named ``feature``, with its ``level_value`` as text."""
-    texts = rows.select(*kept, *(named(name).cast("string").alias(name) for name in names))
+    """One row per row and named ``feature``, with its gap-filled ``level_value`` as text."""
+    as_text = (f"string({name}) AS {name}" for name in map(quoted, names))
+    texts = fill_by_type(rows, names).selectExpr(*kept, *as_text)
     return texts.unpivot(list(kept), None, "feature", "level_value")
 
 
-def index_levels(enriched: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count each level in both logs, and number the training levels of a feature in value order.
+def gap_levels(table: DataFrame) -> dict[str, str]:
+    """For each unordered feature of a table, the level that a row without a match gets."""
+    names = unordered_side_features(table)
+    return {name: str(gap_value(table.schema[name].dataType)) for name in names}
 
-    ``enriched`` tells the logs apart by ``log_name``. A level seen only in testing gets -1.
+
+def level_totals(views: DataFrame, users: DataFrame, videos: DataFrame, **measures: Column) -> DataFrame:
+    """Additive aggregates over the joined rows, per unordered ``feature`` and ``level_value``.
+
+    The views are added up per user, video and time first; only those totals meet the features.
+    """
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    joined = with_profile_rows(views, users)
+
+    def side(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+        names = unordered_side_features(table)
+        features = table.selectExpr(key, *map(quoted, names))
+        totals = rows.groupBy(key).agg(*aggregates)
+        return melt_levels(totals.join(features, key, "left"), names, *measures)
+
+    parts = [
+        side(views, "user_id", users),
+        side(joined, "video_id", videos),
+        melt_levels(joined.groupBy(*TIME_FEATURES).agg(*aggregates), TIME_FEATURES, *measures),
+    ]
+    sums = (F.sum(name).alias(name) for name in measures)
+    return reduce(DataFrame.unionByName, parts).groupBy("feature", "level_value").agg(*sums)
+
+
+def index_levels(views: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
+    """Count each level in both logs, and number a feature's training levels in value order.
+
+    ``views`` tells the logs apart by ``log_name``. A level seen only in testing gets -1.
     """
-    in_train = F.col("in_train")
-    counts = (
-        melt_levels(enriched.withColumn("in_train", F.col("log_name") == "train"), names, "in_train")
-        .groupBy("feature", "level_value")
-        .agg(F.count_if(in_train).alias("train_rows"), F.count_if(~in_train).alias("test_rows"))
+    in_train = F.col("log_name") == "train"
+    counts = level_totals(
+        views, users, videos, train_rows=F.count_if(in_train), test_rows=F.count_if(~in_train)
     )
-    numeric = [name for name, kind in enriched.dtypes if name in names and kind != "string"]
-    number = F.when(F.col("feature").isin(numeric), F.col("level_value"))
+    texts = text_columns(users) + text_columns(videos)
+    number = F.when(~F.col("feature").isin(texts), F.col("level_value"))
     unseen = F.col("train_rows") == 0
     order = [unseen, number.try_cast("double"), number.try_cast("long"), "level_value"]
     return number_rows(counts, order, "place", within="feature").select(
@@ -42,32 +78,30 @@ def index_levels(enriched: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def feature_vectors(enriched: DataFrame, names: Sequence[str], unordered: Sequence[str]) -> DataFrame:
-    """Pack the named features into one array, with every level replaced by its training index."""
-    book = (
-        index_levels(enriched, unordered)
-        .where(F.col("level_index") != UNSEEN_CODE)
-        .selectExpr("feature AS column_name", "level_value AS label", "level_index AS code")
-    )
-    values = F.array(*map(named, names)).cast("array<double>")
-    return (
-        apply_book(enriched, book, unordered)
-        .fillna({"video_duration": 0.0})
-        .select("log_name", *CANDIDATE_KEY, "liked", "watch_ratio_clipped", values.alias("features"))
+def feature_vectors(views: DataFrame, users: DataFrame, videos: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``features`` in name order, with every level replaced by its number in ``index``."""
+    known = index.where(F.col("level_index") != UNSEEN_CODE)
+    book = known.selectExpr("feature AS column_name", "level_value AS label", "level_index AS code")
+    encoder = Encoder(book)
+
+    def encoded(table: DataFrame, spread_by: str) -> DataFrame:
+        return encoder.apply(filled_features(table), unordered_side_features(table), spread_by)
+
+    gaps = gap_levels(users) | gap_levels(videos)
+    found = book.where(F.col("label").isin(*set(gaps.values()))).collect()
+    codes = {(name, label): code for name, label, code in found}
+    return join_feature_arrays(
+        encoder.apply(views, TIME_FEATURES).fillna({"video_duration": 0.0}),
+        encoded(users, "row_id"),
+        encoded(videos, "video_id"),
+        {name: codes.get((name, label), UNSEEN_CODE) for name, label in gaps.items()},
     )
 
 
-def level_engagement(enriched: DataFrame, names: Sequence[str]) -> DataFrame:
+def level_engagement(interactions: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
     """Each level's like rate and mean capped ratio, and its lift over the overall like rate."""
-    levels = checkpointed(
-        melt_levels(enriched, names, "liked", "watch_ratio_clipped")
-        .groupBy("feature", "level_value")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("liked").alias("likes"),
-            F.avg("watch_ratio_clipped").alias("mean_ratio"),
-        )
-    )
+    measures = {"row_count": F.count("*"), "likes": F.sum("liked"), "ratios": F.sum("watch_ratio_clipped")}
+    levels = checkpointed(level_totals(interactions, users, videos, **measures))
     overall_rate = levels.agg(F.sum("likes") / F.sum("row_count")).first()[0]
     like_rate = F.col("likes") / F.col("row_count")
     return levels.select(
@@ -75,6 +109,6 @@ def level_engagement(enriched: DataFrame, names: Sequence[str]) -> DataFrame:
         "level_value",
         "row_count",
         like_rate.alias("like_rate"),
-        "mean_ratio",
+        (F.col("ratios") / F.col("row_count")).alias("mean_ratio"),
         F.try_divide(like_rate, F.lit(overall_rate)).alias("like_lift"),
     )

@@ -33,15 +33,16 @@ TOLERANCE = 1e-9
 
 def user_metrics(lists: DataFrame, candidates: DataFrame) -> DataFrame:
     """Judge every list against all of its user's candidates. A zero denominator gives 0."""
+    # Only liked rows add to any sum. The first row stays so that a list without likes does too.
+    telling = lists.where((F.col("liked") == 1) | (F.col("pos") == 1))
     worth = gain(F.col("liked"), F.col("watch_ratio_clipped"))
     ideal_pos = F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy(worth.desc()))
     sums = (
-        with_running_gains(lists)
+        with_running_gains(telling)
         .withColumn("ideal_gain", discounted(worth, ideal_pos))
         .groupBy(*LIST_KEY)
         .agg(
-            F.sum("liked").alias("list_hits"),
-            F.avg("liked").alias("precision_at_k"),
+            F.sum("liked").alias("hits"),
             F.sum(F.col("liked") * F.col("hits") / F.col("pos")).alias("precision_sum"),
             F.sum("discounted_gain").alias("dcg"),
             F.sum("ideal_gain").alias("ideal_dcg"),
@@ -50,15 +51,15 @@ def user_metrics(lists: DataFrame, candidates: DataFrame) -> DataFrame:
     totals = candidates.groupBy("user_id").agg(
         F.count("*").alias("candidates"), F.sum("liked").alias("liked_total")
     )
-    # The two sums add the same terms in different orders, so a perfect list could exceed 1.
+    # Rounding could lift a nearly perfect list a hair above 1.
     ndcg = F.least(share(F.col("dcg"), F.col("ideal_dcg")), F.lit(1.0))
     return sums.join(totals, "user_id").select(
         *LIST_KEY,
         "candidates",
         "liked_total",
-        F.col("list_hits").alias("hits"),
-        "precision_at_k",
-        share(F.col("list_hits"), F.col("liked_total")).alias("recall_at_k"),
+        "hits",
+        (F.col("hits") / F.least("k", "candidates")).alias("precision_at_k"),
+        share(F.col("hits"), F.col("liked_total")).alias("recall_at_k"),
         ndcg.alias("ndcg_at_k"),
         share(F.col("precision_sum"), F.col("liked_total")).alias("ap_at_k"),
     )

@@ -7,6 +7,7 @@ sorted. A bracket that is still too full is narrowed again. No pass shuffles the
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,61 +18,62 @@ SKETCH_ACCURACY = 10_000
 # The most values that are ever sorted in one place.
 MAX_SORTED_VALUES = 100_000
 
-_MARGIN = 2 / SKETCH_ACCURACY
-
 
 def exact_quantile(
-    rows: DataFrame, value: Column, quantile: float, max_sorted: int = MAX_SORTED_VALUES
+    rows: DataFrame,
+    value: Column,
+    quantile: float,
+    accuracy: int = SKETCH_ACCURACY,
+    max_sorted: int = MAX_SORTED_VALUES,
 ) -> float | None:
     """The linearly interpolated quantile of the non-null values, or None if there are none."""
-    values = rows.select(value.cast("double").alias("value"))
-    count, bracket = values.agg(F.count("value"), _bracket(quantile, quantile)).first()
+    values, search = rows.select(value.cast("double").alias("value")), _Search(accuracy, max_sorted)
+    count, bracket = values.agg(F.count("value"), search.bracket(quantile, quantile)).first()
     if count == 0:
         return None
     position = quantile * (count - 1)
-    ranks = math.floor(position), math.ceil(position)
-    if count * _MARGIN < 4:
-        # The margin spans too few ranks to be sure of both neighbours; so few values need none.
-        bracket = -math.inf, math.inf
-    found = _values_at(values, count, ranks, bracket, max_sorted)
-    lower, upper = found[ranks[0]], found[ranks[1]]
-    return lower if lower == upper else lower + (upper - lower) * (position - ranks[0])
-
-
-def _bracket(first_quantile: float, last_quantile: float) -> Column:
-    ends = [max(first_quantile - _MARGIN, 0.0), min(last_quantile + _MARGIN, 1.0)]
-    return F.percentile_approx("value", ends, SKETCH_ACCURACY)
-
-
-def _values_at(
-    values: DataFrame, count: int, ranks: Sequence[int], bracket: Sequence[float], max_sorted: int
-) -> dict[int, float]:
-    """The values at zero-based ranks that are known to lie in the closed ``bracket``.
-
-    Ties with either end are only counted, so the sketch's error bounds what lies between them.
-    """
-    low, high = bracket
-    value = F.col("value")
-    inside = (value > low) & (value < high)
-    sortable = count * _MARGIN < 4 or 4 * _MARGIN * count <= max_sorted
-    up_to_low, inside_count, inside_sorted = values.agg(
-        F.count_if(value <= low),
-        F.count_if(inside),
-        F.sort_array(F.collect_list(F.when(inside, value))) if sortable else F.lit(None),
-    ).first()
-
-    places = [rank - up_to_low for rank in ranks if 0 <= rank - up_to_low < inside_count]
-    if sortable or not places:
-        inner = {place: inside_sorted[place] for place in places}
-    else:
-        inner = _narrow(values.where(inside), inside_count, places, max_sorted)
-    return {rank: inner.get(rank - up_to_low, low if rank < up_to_low else high) for rank in ranks}
-
-
-def _narrow(
-    values: DataFrame, count: int, ranks: Sequence[int], max_sorted: int
-) -> dict[int, float]:
-    bracket = -math.inf, math.inf
-    if count * _MARGIN >= 4:
-        bracket = values.agg(_bracket(ranks[0] / count, ranks[-1] / count)).first()[0]
-    return _values_at(values, count, ranks, bracket, max_sorted)
+    below, above = math.floor(position), math.ceil(position)
+    found = search.values_at(values, count, [below, above], bracket)
+    lower, upper = found[below], found[above]
+    return lower if lower == upper else lower + (upper - lower) * (position - below)
+
+
+@dataclass(frozen=True)
+class _Search:
+    accuracy: int
+    max_sorted: int
+
+    def bracket(self, first_quantile: float, last_quantile: float) -> Column:
+        """Aggregate: two values that enclose the quantiles, by twice the sketch's error."""
+        margin = 2 / self.accuracy
+        ends = [max(first_quantile - margin, 0.0), min(last_quantile + margin, 1.0)]
+        return F.percentile_approx("value", ends, self.accuracy)
+
+    def values_at(
+        self, values: DataFrame, count: int, ranks: Sequence[int], bracket: Sequence[float]
+    ) -> dict[int, float]:
+        """The values at zero-based ranks that ``bracket`` was drawn around.
+
+        Ties with either end are only counted, so the sketch's error bounds what lies between.
+        """
+        # Among few values the margin spans too few ranks to be trusted, and none is needed.
+        few = count < 2 * self.accuracy
+        low, high = (-math.inf, math.inf) if few else bracket
+        sortable = few or 8 * count / self.accuracy <= self.max_sorted
+
+        value = F.col("value")
+        inside = (value > low) & (value < high)
+        start, size, in_order = values.agg(
+            F.count_if(value <= low),
+            F.count_if(inside),
+            F.sort_array(F.collect_list(F.when(inside, value))) if sortable else F.lit(None),
+        ).first()
+
+        places = [rank - start for rank in ranks if start <= rank < start + size]
+        if sortable or not places:
+            inner = {place: in_order[place] for place in places}
+        else:
+            rest = values.where(inside)
+            narrower = rest.agg(self.bracket(places[0] / size, places[-1] / size)).first()[0]
+            inner = self.values_at(rest, size, places, narrower)
+        return {rank: inner.get(rank - start, low if rank < start else high) for rank in ranks}

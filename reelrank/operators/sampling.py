@@ -27,10 +27,16 @@ MAX_SORTED_TICKETS = 10_000
 Quotas = Callable[[Mapping[Any, int]], Mapping[Any, int]]
 
 
-def in_sample(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> Column:
-    """Mark exactly ``fraction`` of the rows, rounded to the nearest whole row."""
+def in_sample(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fraction: float,
+    seed: int,
+    rounded: Callable[[Fraction], int] = round,
+) -> Column:
+    """Mark exactly ``fraction`` of the rows, by default rounded to the nearest whole row."""
     share = _exact(fraction)
-    return _draw(rows, keys, seed, F.lit(0), lambda sizes: {0: round(share * sum(sizes.values()))})
+    return _draw(rows, keys, seed, F.lit(0), lambda sizes: {0: rounded(share * sizes.get(0, 0))})
 
 
 def in_holdout(
@@ -45,7 +51,7 @@ def in_holdout(
     return _draw(rows, keys, seed, stratum, partial(proportional_quotas, fraction=fraction))
 
 
-def in_stable_holdout(keys: Sequence[str], fraction: float, seed: int) -> Column:
+def by_chance(keys: Sequence[str], fraction: float, seed: int) -> Column:
     """Mark each row with chance ``fraction``, whatever other rows there are."""
     highest_draw = 2**63 - 1
     return F.shiftrightunsigned(_ticket(keys, seed), 1) < int(_exact(fraction) * highest_draw)

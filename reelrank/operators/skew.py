@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.values import array_literal
+from reelrank.operators.sampling import by_chance
 
 # Hot keys are looked for in this share of the rows, and must be met this often to be believed.
 PROBE_FRACTION = 0.01
@@ -19,42 +20,45 @@ MIN_PROBE_HITS = 50
 PIECES_PER_PARTITION = 2
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
 
 
 def _sql_settings(rows: DataFrame) -> Any:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner will broadcast the rows, their size being within its threshold."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def fill_cores(rows: DataFrame, *spread_by: str, at_least: int = 1) -> DataFrame:
-    """Spread a table over all cores if it is too small for its scan to do so.
+    """Spread rows over all cores if their inputs are too small for a scan to do so.
 
     Use it before costly per-row work. A large table is returned as it is, without a shuffle.
     """
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, at_least)
-    if _estimated_bytes(rows) >= tasks * _sql_settings(rows).filesMaxPartitionBytes():
+    if _input_bytes(rows) >= tasks * _sql_settings(rows).filesMaxPartitionBytes():
         return rows
     return rows.repartition(tasks, *spread_by)
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+def hot_keys(rows: DataFrame, key: str, spread_by: str = "row_id") -> dict[Any, int]:
     """Map each key that would overfill a shuffle partition to the number of pieces it needs.
 
     At most two keys per shuffle partition can qualify, which bounds the result. It decides only
     how work is divided, never which rows come out, so an estimate is enough.
     """
-    keys = rows.select(key)
-    if is_small(keys):
+    settings = _sql_settings(rows)
+    if _input_bytes(rows) <= settings.autoBroadcastJoinThreshold():
         return {}
-    pieces = PIECES_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
+    pieces = PIECES_PER_PARTITION * settings.numShufflePartitions()
     counts = (
-        keys.sample(PROBE_FRACTION, seed=0)
+        rows.where(by_chance([key, spread_by], PROBE_FRACTION, seed=0))
         .rollup(key)
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= MIN_PROBE_HITS)
@@ -87,7 +91,7 @@ def star_join(
     joined = facts
     for key, entries in groupby(dimensions, key=itemgetter(0)):
         tables = [table for _, table in entries]
-        hot = {} if all(map(is_small, tables)) else hot_keys(facts, key)
+        hot = {} if all(map(is_broadcast, tables)) else hot_keys(facts, key, spread_by)
         if hot:
             pieces = _piece_count(facts, key, hot)
             every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
@@ -120,7 +124,7 @@ def top_per_key(
     A hot key is first cut into pieces that each keep their own best rows. The key's best rows
     are among those, so the result is exact, and only hot keys pay for a second shuffle.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key, spread_by)
     if hot:
         pieces = _piece_count(rows, key, hot)
         salted = rows.where(pieces > 1).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))

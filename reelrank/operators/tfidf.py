@@ -4,12 +4,15 @@ Spark ML's ``CountVectorizer`` and ``IDF`` order terms by frequency and give a t
 every document no weight, so both steps are plain aggregates here.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.columns import TEXT_FIELDS
+from reelrank.functions.engagement import share
 from reelrank.functions.text import combine_text, normalize_text, words
-from reelrank.functions.values import array_literal
+from reelrank.functions.values import array_literal, computed_once
 from reelrank.operators.cleaning import drop_invalid_keys
 from reelrank.operators.skew import fill_cores, star_join
 from reelrank.settings import TERM_COUNT
@@ -87,39 +90,43 @@ def top_vocabulary(
     )
 
 
-def document_weights(documents: DataFrame, terms: list[str], idf: list[float]) -> DataFrame:
-    """Each document's TF-IDF ``weights`` in term order, scaled to length 1 unless all are 0."""
-    hits = documents.select(
-        "video_id", F.filter("tokens", lambda token: token.isin(terms)).alias("hits")
-    )
+def term_weights(vocabulary: DataFrame) -> dict[str, float]:
+    """The few terms of a vocabulary, in column order, with their inverse frequencies."""
+    entries = sorted(vocabulary.select("term_index", "term", "idf").collect())
+    return {term: idf for _, term, idf in entries}
+
+
+def document_weights(documents: DataFrame, idf: Mapping[str, float]) -> DataFrame:
+    """Add each document's TF-IDF ``weights`` in term order, scaled to length 1 unless all are 0."""
+    hits = F.filter("tokens", lambda token: token.isin(list(idf)))
     raw = F.zip_with(
-        array_literal(terms, "string"),
-        array_literal(idf, "double"),
+        array_literal(idf, "string"),
+        array_literal(idf.values(), "double"),
         lambda term, weight: (F.size("hits") - F.size(F.array_remove("hits", term))) * weight,
     )
     norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda total, weight: total + weight * weight))
-    scaled = F.transform("raw", lambda weight: weight / F.col("norm"))
     return (
-        hits.select("video_id", raw.alias("raw"))
-        .withColumn("norm", norm)
-        .select("video_id", F.when(F.col("norm") > 0, scaled).otherwise(F.col("raw")).alias("weights"))
+        documents.withColumn("hits", hits)
+        .withColumn("raw", raw)
+        .withColumn("norm", computed_once(norm))
+        .withColumn("weights", F.transform("raw", lambda weight: share(weight, F.col("norm"))))
+        .drop("hits", "raw", "norm")
     )
 
 
 def video_text_vectors(
-    documents: DataFrame, vocabulary: DataFrame, term_count: int = TERM_COUNT
+    documents: DataFrame, idf: Mapping[str, float], term_count: int = TERM_COUNT
 ) -> DataFrame:
     """Per video: its number of ``documents`` and their mean weights, one column per term.
 
     Means are not scaled again, and columns beyond a short vocabulary are 0.
     """
-    entries = vocabulary.orderBy("term_index").select("term", "idf").take(term_count)
-    weights = document_weights(documents, [row.term for row in entries], [row.idf for row in entries])
-    means = [
-        F.expr(f"avg(weights[{index}]) AS {name}") if index < len(entries) else F.lit(0.0).alias(name)
+    means = (
+        F.expr(f"sum(weights[{index}]) / count(*)" if index < len(idf) else "0D").alias(name)
         for index, name in enumerate(tfidf_columns(term_count))
-    ]
-    return weights.groupBy("video_id").agg(F.count("*").alias("documents"), *means)
+    )
+    weighed = document_weights(documents, idf)
+    return weighed.groupBy("video_id").agg(F.count("*").alias("documents"), *means)
 
 
 def text_features(
@@ -127,5 +134,6 @@ def text_features(
 ) -> DataFrame:
     """One text vector per video from the captions' own vocabulary; no rows if that is empty."""
     documents = caption_documents(captions)
-    vocabulary = top_vocabulary(documents, stop_words, term_count)
-    return video_text_vectors(documents, vocabulary, term_count).drop("documents")
+    idf = term_weights(top_vocabulary(documents, stop_words, term_count))
+    vectors = video_text_vectors(documents if idf else documents.limit(0), idf, term_count)
+    return vectors.drop("documents")

@@ -15,6 +15,7 @@ from reelrank.functions.engagement import share
 from reelrank.operators.cleaning import ensure_columns
 from reelrank.operators.dimensions import clean_daily, first_categories
 from reelrank.plans.ingest import new_files
+from reelrank.session import cached
 from reelrank.sources import feeds
 from reelrank.sources.batch_store import KeyedTable
 
@@ -34,14 +35,13 @@ class DeliveryMerge(ABC):
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert the records of those files, given as ``file_id`` and ``body``, that are new."""
-        with new_files(deliveries, self.table.store) as files:
-            if files.count():
-                self.table.fold(
-                    self.table.store.last_batch() + 1,
-                    combine=self._combine,
-                    files=files.select("file_id"),
-                    **self._changed_tables(self.feed.records(files)),
-                )
+        store = self.table.store
+        with cached(new_files(deliveries, store)) as files:
+            if not files.count():
+                return
+            with cached(self.feed.records(files)) as records:
+                tables = self._changed_tables(records) | {"files": files.select("file_id")}
+                self.table.fold(store.last_batch() + 1, combine=self._combine, **tables)
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -65,11 +65,11 @@ def text_features_for_new_captions(spark: SparkSession, folder: str) -> DataFram
     """Vectorise delivered captions with the stored vocabulary, so that trained models fit them."""
     data = DataFolder(spark, folder)
     learned = tfidf.top_vocabulary(tfidf.caption_documents(data.video_captions), data.stop_words)
-    vocabulary = write_table(learned, new_work_folder(spark, "features"), "vocabulary")
+    idf = tfidf.term_weights(write_table(learned, new_work_folder(spark, "text"), "vocabulary"))
 
     files = distinct_files(feed_deliveries(data.csv_deliveries, feeds.CAPTIONS.name))
     captions = feeds.with_row_id(feeds.CAPTIONS.records(files).where("id_valid"))
-    vectors = tfidf.video_text_vectors(tfidf.caption_documents(captions), vocabulary)
+    vectors = tfidf.video_text_vectors(tfidf.caption_documents(captions), idf)
     return vectors.select("video_id", "documents", F.array(*tfidf.tfidf_columns()).alias("tfidf"))
 
 

@@ -3,11 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelrank.columns import CANDIDATE_KEY, CATEGORY_NAMES, USER_LABELS
-from reelrank.functions.values import named
+from reelrank.columns import CANDIDATE_KEY, CATEGORY_NAMES, TARGETS, USER_LABELS
+from reelrank.functions.values import quoted
 from reelrank.operators import dimensions, enrichment, levels, tfidf
+from reelrank.operators.cleaning import sentinel_keys
 from reelrank.operators.encoding import label_book
 from reelrank.operators.interactions import parse_views, prepare_log, stack_named
 from reelrank.plans.training import store_side_features, store_user_features, store_video_features
@@ -15,9 +15,6 @@ from reelrank.session import new_work_folder, together, write_table
 from reelrank.settings import QUICK
 from reelrank.sources.data_folder import DataFolder
 
-# Queries about unordered features need no text features.
-_WITHOUT_TEXT = QUICK.changed({"term_count": 0})
-
 
 def caption_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each caption row's cleaned text and its tokens without stop words."""
@@ -81,44 +78,52 @@ def video_features_without_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Both logs joined to all user and video features, with gaps filled."""
-    return _enriched_logs(DataFolder(spark, folder))[0]
+    data = DataFolder(spark, folder)
+    views, sides = together(spark, partial(_both_logs, data), partial(store_side_features, data, QUICK))
+    features = map(quoted, enrichment.select_features(*sides))
+    return enrichment.join_features(views, *sides).selectExpr(
+        "log_name", *CANDIDATE_KEY, "user_id", "video_id", *TARGETS, *features
+    )
 
 
 def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every joined row as a numeric array, in one layout for both logs, without keys or targets."""
-    enriched, *sides = _enriched_logs(DataFolder(spark, folder))
-    names, unordered = enrichment.select_features(*sides), enrichment.unordered_features(*sides)
-    return levels.feature_vectors(enriched, names, unordered)
+    data = DataFolder(spark, folder)
+    views, sides = together(spark, partial(_both_logs, data), partial(store_side_features, data, QUICK))
+    vectors = levels.feature_vectors(views, *sides, levels.index_levels(views, *sides))
+    return vectors.select("log_name", *CANDIDATE_KEY, *TARGETS, "features")
 
 
 def index_model_categoricals(spark: SparkSession, folder: str) -> DataFrame:
     """Index the unordered features' levels on training rows, and show the unseen test levels."""
     data = DataFolder(spark, folder)
-    sides = store_side_features(data, _WITHOUT_TEXT)
     views = stack_named({name: parse_views(log) for name, log in data.logs.items()})
-    joined = enrichment.join_features(views, *sides)
-    return levels.index_levels(joined, enrichment.unordered_features(*sides))
+    return levels.index_levels(views, *_categorical_sides(data))
 
 
 def engagement_by_feature_level(spark: SparkSession, folder: str) -> DataFrame:
     """Like rate and mean watch ratio for every level of every unordered feature in training."""
     data = DataFolder(spark, folder)
-    sides, train = together(
-        spark, partial(store_side_features, data, _WITHOUT_TEXT), partial(prepare_log, data.train_views)
-    )
-    joined = enrichment.join_features(train, *sides)
-    return levels.level_engagement(joined, enrichment.unordered_features(*sides))
+    train, sides = together(spark, partial(prepare_log, data.train_views), partial(_categorical_sides, data))
+    return levels.level_engagement(train, *sides)
 
 
-def _enriched_logs(data: DataFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The joined rows of both logs, and the user and video tables that they were joined to."""
-    (users, videos), *logs = together(
+def _both_logs(data: DataFolder) -> DataFrame:
+    """The prepared logs below each other, each with its own cap and median duration."""
+    users = sentinel_keys(data.user_profiles, "user_id")
+
+    def prepared(log: DataFrame) -> DataFrame:
+        return enrichment.impute_duration(prepare_log(log), users)
+
+    logs = together(data.spark, *(partial(prepared, log) for log in data.logs.values()))
+    return stack_named(dict(zip(data.logs, logs, strict=True)))
+
+
+def _categorical_sides(data: DataFolder) -> list[DataFrame]:
+    """The user and video tables without the text features and counts, none of which has levels."""
+    users, videos = together(
         data.spark,
-        partial(store_side_features, data, QUICK),
-        *(partial(prepare_log, log) for log in data.logs.values()),
+        partial(dimensions.encoded_profiles, data.user_profiles),
+        partial(dimensions.encoded_categories, data.video_captions),
     )
-    filled = together(data.spark, *(partial(enrichment.impute_duration, log, users) for log in logs))
-    both = stack_named(dict(zip(data.logs, filled, strict=True)))
-    known = ("log_name", *CANDIDATE_KEY, "user_id", "video_id", "liked", "watch_ratio_clipped")
-    joined = enrichment.join_features(both, users, videos)
-    return joined.select(*known, *map(named, enrichment.select_features(users, videos))), users, videos
+    return [users, dimensions.with_daily_summary(videos, data.video_daily)]

@@ -119,7 +119,7 @@ def random_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def approx_stable_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Mark about 15% of the training rows per model, so that marks survive the log's growth."""
     trees = QUICK.trees
-    held = partial(sampling.in_stable_holdout, ["row_id"], trees.holdout_fraction)
+    held = partial(sampling.by_chance, ["row_id"], trees.holdout_fraction)
     return parse_views(DataFolder(spark, folder).train_views).select(
         "row_id",
         "liked",

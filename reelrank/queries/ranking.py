@@ -1,5 +1,7 @@
 """Ranking and evaluation without models: select by popularity, reorder by mean watch ratio."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from reelrank.operators.interactions import parse_views, prepare_log, prepare_lo
 from reelrank.operators.popular import popular_unseen
 from reelrank.operators.quantiles import exact_quantile
 from reelrank.operators.ranking import mean_ratio, score_table, view_count, with_scores
-from reelrank.operators.sampling import in_holdout
+from reelrank.operators.sampling import in_sample
 from reelrank.plans.reports import store_metrics_report
 from reelrank.session import checkpointed, new_work_folder, small_table, together
 from reelrank.settings import CUTOFFS, LOW_COST_TEST_FRACTION, QUICK
@@ -84,7 +86,7 @@ def approx_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     scored, drawn, user_count = together(
         spark,
         lambda: _with_both_scores(data),
-        lambda: in_holdout(users, ["user_id"], LOW_COST_TEST_FRACTION, QUICK.sample_seed),
+        lambda: in_sample(users, ["user_id"], LOW_COST_TEST_FRACTION, QUICK.sample_seed, math.ceil),
         users.count,
     )
     return metrics.mean_metrics(_judge_two_stages(scored.where(drawn))).select(

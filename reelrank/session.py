@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -45,11 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _shared_folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            context.setCheckpointDir(configured or single_machine_folder(context.master))
     return configured or context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
+def single_machine_folder(master: str) -> str:
+    """Make a temporary folder for this process, unless executors run on other machines."""
     if not master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="reelrank-")
@@ -80,6 +82,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, new_work_folder(rows.sparkSession, "work"), name)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several writes read on the executors; a lost part is computed again."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few Python rows into a table. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -12,6 +12,7 @@ TERM_COUNT = 50
 # The shares of the two logs that a low-cost run uses.
 LOW_COST_TRAIN_FRACTION = 0.2
 LOW_COST_TEST_FRACTION = 0.4
+LOW_COST = {"train_fraction": LOW_COST_TRAIN_FRACTION, "test_fraction": LOW_COST_TEST_FRACTION}
 
 
 @dataclass(frozen=True)

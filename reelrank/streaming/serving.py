@@ -16,6 +16,7 @@ from reelrank.operators.ranking import (
     with_scores,
 )
 from reelrank.session import small_table
+from reelrank.sources import files
 from reelrank.sources.batch_store import BatchStore, KeyedTable
 from reelrank.streaming.job import StreamJob, exactly_once
 
@@ -101,11 +102,17 @@ def enrichment_job(
 def scoring_job(views: DataFrame, model_folder: str, folder: str) -> StreamJob:
     """Append the scores of arriving viewings under a saved recommender.
 
-    Missing durations take the training median, so batch boundaries change no score.
+    Missing durations take the training median, so batch boundaries change no score. A restart
+    under other models is refused, so that one table never mixes their scores.
     """
-    recommender = Recommender.load(views.sparkSession, model_folder)
-    schema = StructType.fromDDL(_SCORED_SCHEMA)
-    store = BatchStore(views.sparkSession, folder)
+    spark, schema = views.sparkSession, StructType.fromDDL(_SCORED_SCHEMA)
+    recommender = Recommender.load(spark, model_folder)
+    started_with = files.read_json(spark, f"{folder}/_model_version")
+    if started_with is None:
+        files.write_json(spark, f"{folder}/_model_version", recommender.version)
+    elif started_with != recommender.version:
+        raise ValueError(f"{folder} holds the scores of other models; score into a new folder.")
+    store = BatchStore(spark, folder)
     store.create({"scores": schema})
 
     def commit(batch: int, rows: DataFrame) -> None:

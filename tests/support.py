@@ -4,12 +4,17 @@ import math
 from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from reelrank.sources.batch_store import BatchStore
+
 LOG_SCHEMA = (
     "row_id long, user_id long, video_id long, watch_ratio string, view_time string, "
     "video_duration double"
@@ -77,6 +82,14 @@ def configured(spark, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_commit():
+    """Stop a job when it has written a batch's files but not yet committed them."""
+    with mock.patch.object(BatchStore, "_record", side_effect=InterruptedError("stopped")):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped"):
+            yield
+
+
 def plain_auc(labels, scores) -> float:
     """The share of positive-negative pairs that the scores order rightly; ties count one half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
