@@ -140,5 +140,5 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add("ingest", _ingest)
     ingest.add_argument("--feed", required=True, choices=FEEDS)
-    ingest.add_argument("--landing", required=True, help="folder of file_id=<id>/<file> entries")
+    ingest.add_argument("--landing", required=True, help="folder of files named <id>.csv")
     return parser

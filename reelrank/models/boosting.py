@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 Ensemble = GBTClassificationModel | GBTRegressionModel
 
+_OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
+
 
 def best_rounds(curve: Sequence[float], patience: int, higher_is_better: bool) -> list[int]:
     """After each round, the earliest best round so far; ends ``patience`` rounds after the best."""
@@ -205,7 +207,7 @@ BOTH_MODELS = (LikeClassifier, EngagementRegressor)
 
 def _with_outputs(ensemble: Ensemble, **columns: str) -> Ensemble:
     """A copy of the ensemble that computes the named output columns and no others."""
-    outputs = filter(ensemble.hasParam, ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol"))
+    outputs = filter(ensemble.hasParam, _OUTPUT_PARAMS)
     return ensemble.copy({ensemble.getParam(name): columns.get(name, "") for name in outputs})
 
 

@@ -16,7 +16,7 @@ from reelrank.session import checkpointed, small_table, together, write_table
 from reelrank.settings import FactorSettings
 
 # ALS gets a block per core, and more where a block would hold more pairs than this.
-PAIRS_PER_BLOCK = 5_000_000
+PAIRS_PER_BLOCK = 2_000_000
 
 CHECKPOINT_INTERVAL = 5
 

@@ -45,7 +45,8 @@ class FeatureLayout:
 
     def within(self, bins: int) -> "FeatureLayout":
         """The same layout with no feature needing more than ``bins`` numbers."""
-        return FeatureLayout(self.names, {name: kept[: bins - 1] for name, kept in self.levels.items()})
+        levels = {name: kept[: bins - 1] for name, kept in self.levels.items()}
+        return FeatureLayout(self.names, levels)
 
     def encode(self, table: DataFrame, names: Sequence[str]) -> DataFrame:
         """Turn the named features of a table into finite numbers."""
@@ -55,7 +56,7 @@ class FeatureLayout:
             if name in self.levels:
                 numbers[name] = place_among(self.levels[name], name, data_type)
             elif isinstance(data_type, FractionalType):
-                numbers[name] = F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, 0)")
+                numbers[name] = F.expr("if(abs({0}) < double('inf'), {0}, 0)".format(quoted(name)))
         return table.withColumns(numbers)
 
     def gaps(self) -> dict[str, int]:
@@ -63,7 +64,7 @@ class FeatureLayout:
         return dict.fromkeys(self.levels, 1)
 
     def as_vector(self, array: Column) -> Column:
-        """An array of encoded features as a vector, marked so that trees know the unordered ones."""
+        """Encoded features as a vector, marked so that trees know the unordered ones."""
         return array_to_vector(array).alias("features", metadata={"ml_attr": self._attributes()})
 
     def _attributes(self) -> dict[str, Any]:

@@ -28,6 +28,10 @@ from reelrank.sources import files
 
 MANIFEST = "recommender.json"
 
+IMPORTANCE_SCHEMA = (
+    "model_name string, feature string, split_count long, importance_rank int, trees int"
+)
+
 
 @dataclass(frozen=True)
 class FeatureTables:
@@ -92,12 +96,12 @@ class Recommender:
             ranked = sorted((-counts[place], name) for place, name in enumerate(self.layout.names))
             for rank, (negated, name) in enumerate(ranked, start=1):
                 rows.append((model.name, name, -negated, rank, model.best_round))
-        schema = "model_name string, feature string, split_count long, importance_rank int, trees int"
-        return small_table(self.tables.users.sparkSession, rows, schema)
+        return small_table(self.tables.users.sparkSession, rows, IMPORTANCE_SCHEMA)
 
     def save(self) -> None:
         """Write the models and the layout beside the feature tables; the manifest comes last."""
         spark, folder = self.tables.users.sparkSession, self.tables.folder
+        self.withdraw(spark, folder)
         together(spark, *(partial(model.save, spark, f"{folder}/models") for model in self.models))
         manifest = {
             "version": self.version,
@@ -110,7 +114,7 @@ class Recommender:
 
     @staticmethod
     def withdraw(spark: SparkSession, folder: str) -> None:
-        """Void a folder's manifest before its tables change, so old models never meet new ones."""
+        """Void a folder's manifest before anything in it changes, so old and new never mix."""
         if files.exists(spark, f"{folder}/{MANIFEST}"):
             files.write_json(spark, f"{folder}/{MANIFEST}", None)
 
@@ -161,7 +165,10 @@ class TrainingSet:
 
     def fit(self) -> Recommender:
         """Fit all models side by side."""
-        fits = [partial(kind.fit, self.rows, held, self._settings) for kind, held in self._holdouts.items()]
+        fits = [
+            partial(kind.fit, self.rows, held_out, self._settings)
+            for kind, held_out in self._holdouts.items()
+        ]
         models = together(self.rows.sparkSession, *fits)
         return Recommender(self._tables, self._layout, models, self._duration, uuid.uuid4().hex)
 
@@ -172,4 +179,5 @@ class TrainingSet:
     def scored_by(self, model: BoostedTrees) -> DataFrame:
         """Every training row's target and score, and whether it was ``in_holdout``."""
         flag = self._holdouts[type(model)].alias("in_holdout")
-        return model.score(self.rows).select(*CANDIDATE_KEY, model.target, flag, F.col(f"{model.name}_score"))
+        scored = model.score(self.rows)
+        return scored.select(*CANDIDATE_KEY, model.target, flag, f"{model.name}_score")

@@ -32,7 +32,7 @@ def coerce_numeric(rows: DataFrame, names: Sequence[str], default: int = 0) -> D
 def ensure_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Add each absent column with its default value."""
     present = set(rows.columns)
-    return rows.withColumns({name: value for name, value in defaults.items() if name not in present})
+    return rows.withColumns({name: defaults[name] for name in defaults if name not in present})
 
 
 def keep_first(rows: DataFrame, key: str, order: str = "row_id") -> DataFrame:

@@ -72,7 +72,7 @@ def fill_duration(interactions: DataFrame, duration: float | None) -> DataFrame:
 
 
 def impute_duration(interactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Fill durations with the median of the joined rows, where repeated profiles repeat viewings."""
+    """Fill durations with the median of the joined rows, in which repeated profiles count."""
     return fill_duration(interactions, median_duration(with_profile_rows(interactions, users)))
 
 
@@ -147,7 +147,7 @@ def _narrowed(table: DataFrame, *expressions: str) -> DataFrame:
 
 
 def _interleaved(parts: Mapping[str, Sequence[str]], names: Sequence[str]) -> Column:
-    """Merge array columns, each holding its named values in sorted order, into that of ``names``."""
+    """Merge array columns, each holding its named values in sorted order, into one array."""
     owner = {name: part for part, held in parts.items() for name in held}
     runs = ((part, list(run)) for part, run in groupby(names, owner.get))
     slices = (f"slice({part}, {parts[part].index(run[0]) + 1}, {len(run)})" for part, run in runs)

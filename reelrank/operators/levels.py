@@ -33,7 +33,9 @@ def gap_levels(table: DataFrame) -> dict[str, str]:
     return {name: str(gap_value(table.schema[name].dataType)) for name in names}
 
 
-def level_totals(views: DataFrame, users: DataFrame, videos: DataFrame, **measures: Column) -> DataFrame:
+def level_totals(
+    views: DataFrame, users: DataFrame, videos: DataFrame, **measures: Column
+) -> DataFrame:
     """Additive aggregates over the joined rows, per unordered ``feature`` and ``level_value``.
 
     The views are added up per user, video and time first; only those totals meet the features.
@@ -78,7 +80,9 @@ def index_levels(views: DataFrame, users: DataFrame, videos: DataFrame) -> DataF
     )
 
 
-def feature_vectors(views: DataFrame, users: DataFrame, videos: DataFrame, index: DataFrame) -> DataFrame:
+def feature_vectors(
+    views: DataFrame, users: DataFrame, videos: DataFrame, index: DataFrame
+) -> DataFrame:
     """Add ``features`` in name order, with every level replaced by its number in ``index``."""
     known = index.where(F.col("level_index") != UNSEEN_CODE)
     book = known.selectExpr("feature AS column_name", "level_value AS label", "level_index AS code")
@@ -100,7 +104,11 @@ def feature_vectors(views: DataFrame, users: DataFrame, videos: DataFrame, index
 
 def level_engagement(interactions: DataFrame, users: DataFrame, videos: DataFrame) -> DataFrame:
     """Each level's like rate and mean capped ratio, and its lift over the overall like rate."""
-    measures = {"row_count": F.count("*"), "likes": F.sum("liked"), "ratios": F.sum("watch_ratio_clipped")}
+    measures = {
+        "row_count": F.count("*"),
+        "likes": F.sum("liked"),
+        "ratios": F.sum("watch_ratio_clipped"),
+    }
     levels = checkpointed(level_totals(interactions, users, videos, **measures))
     overall_rate = levels.agg(F.sum("likes") / F.sum("row_count")).first()[0]
     like_rate = F.col("likes") / F.col("row_count")

@@ -164,7 +164,11 @@ def list_coverage(
     catalogue_size = candidates.select("video_id").distinct().count()
     return (
         exposure.groupBy("k")
-        .agg(F.sum("filled").alias("slots"), F.count("*").alias("videos"), F.sum("cold").alias("cold"))
+        .agg(
+            F.sum("filled").alias("slots"),
+            F.count("*").alias("videos"),
+            F.sum("cold").alias("cold"),
+        )
         .join(leaders.groupBy("k").agg(F.sum("filled").alias("leading")), "k")
         .select(
             "k",

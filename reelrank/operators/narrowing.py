@@ -33,7 +33,7 @@ class Narrowing(NamedTuple):
 
 def choose_types(rows: DataFrame, keep: Collection[str] = ()) -> list[Narrowing]:
     """Pick, in one pass, the first type whose range strictly holds each wide column's extremes."""
-    wide = [(name, kind) for name, kind in rows.dtypes if kind in NARROWER_TYPES and name not in keep]
+    wide = [(name, kind) for name, kind in rows.drop(*keep).dtypes if kind in NARROWER_TYPES]
     if not wide:
         return []
     values = [without_nan(named(name)) if kind == "double" else named(name) for name, kind in wide]
@@ -44,13 +44,12 @@ def choose_types(rows: DataFrame, keep: Collection[str] = ()) -> list[Narrowing]
         if low is None:
             choices.append(Narrowing(name, kind, kind, None, None))
             continue
-        fitting = (small for small, start, end in NARROWER_TYPES[kind] if start < low and high < end)
+        fitting = (small for small, start, end in NARROWER_TYPES[kind] if start < low <= high < end)
         choices.append(Narrowing(name, kind, next(fitting, kind), float(low), float(high)))
     return choices
 
 
 def narrow(rows: DataFrame, choices: Sequence[Narrowing]) -> DataFrame:
     """Cast the columns to their chosen types."""
-    return rows.withColumns(
-        {choice.column_name: named(choice.column_name).cast(choice.narrowed_type) for choice in choices}
-    )
+    types = {choice.column_name: choice.narrowed_type for choice in choices}
+    return rows.withColumns({name: named(name).cast(kind) for name, kind in types.items()})

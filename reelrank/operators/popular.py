@@ -20,27 +20,24 @@ def popular_unseen(users: DataFrame, train: DataFrame, count: int = 10) -> DataF
     last_place = chart.count() - 1
 
     pairs = train.select("user_id", "video_id").distinct()
-    seen = stored(
-        star_join(
-            pairs.withColumn("pair", F.xxhash64("user_id", "video_id")),
-            ("video_id", chart.select("video_id", "place")),
-            ("user_id", pairs.groupBy("user_id").count()),
-            spread_by="pair",
-        )
-        .where(F.col("place") < F.col("count") + count)
-        .select("user_id", "place"),
-        "seen_places",
-    )
+    seen = star_join(
+        pairs.withColumn("pair", F.xxhash64("user_id", "video_id")),
+        ("video_id", chart.select("video_id", "place")),
+        ("user_id", pairs.groupBy("user_id").count()),
+        spread_by="pair",
+    ).where(F.col("place") < F.col("count") + count)
 
     # Step 0 marks the seen place itself. The top of the chart follows an imagined place -1.
     step = F.col("step")
     open_places = (
-        seen.unionByName(users.select("user_id", F.lit(-1).alias("place")))
+        seen.select("user_id", "place")
+        .unionByName(users.select("user_id", F.lit(-1).alias("place")))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
         .groupBy("user_id", (F.col("place") + step).alias("place"))
         .agg(F.min(step).alias("step"))
         .where((step > 0) & (F.col("place") <= last_place))
     )
-    lists = top_per_key(open_places, "user_id", ["place"], count, "pos", spread_by="place")
+    offers = stored(open_places.drop("step"), "open_places")
+    lists = top_per_key(offers, "user_id", ["place"], count, "pos", spread_by="place")
     named_lists = star_join(lists, ("place", chart), spread_by="user_id")
     return named_lists.select("user_id", "pos", "video_id", "views")

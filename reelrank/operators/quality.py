@@ -16,7 +16,9 @@ from reelrank.session import together
 
 def profile_log(views: DataFrame) -> DataFrame:
     """One row with the sizes, likes, ratio cap and median duration of parsed views."""
-    cap, median = together(views.sparkSession, lambda: ratio_cap(views), lambda: median_duration(views))
+    cap, median = together(
+        views.sparkSession, lambda: ratio_cap(views), lambda: median_duration(views)
+    )
     return views.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("users"),

@@ -30,7 +30,8 @@ def approx_partner_counts(views: DataFrame) -> DataFrame:
     def side(key: str, partner: str) -> DataFrame:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(partner, HLL_PRECISION))
         return views.groupBy(F.col(key).alias("entity_id")).agg(
-            F.count("*").alias("row_count"), F.least(estimate, F.count("*")).alias("approx_distinct")
+            F.count("*").alias("row_count"),
+            F.least(estimate, F.count("*")).alias("approx_distinct"),
         )
 
     sides = {"video": side("video_id", "user_id"), "user": side("user_id", "video_id")}

@@ -82,11 +82,12 @@ def top_vocabulary(
         .limit(term_count)
     )
     in_order = F.sort_array(F.collect_list(F.struct("term", "occurrences", "documents")))
-    idf = F.log((1 + documents.count()) / (1 + F.col("entry.documents"))) + 1
+    idf = F.log((1 + documents.count()) / (1 + F.col("documents"))) + 1
     return (
         kept.agg(in_order.alias("entries"))
         .select(F.posexplode("entries").alias("term_index", "entry"))
-        .select("entry.term", "term_index", "entry.occurrences", "entry.documents", idf.alias("idf"))
+        .select("entry.term", "term_index", "entry.occurrences", "entry.documents")
+        .withColumn("idf", idf)
     )
 
 

@@ -49,12 +49,14 @@ def roc_auc(rows: DataFrame, score: str, group: str) -> DataFrame:
         .agg(*_class_counts())
         .repartitionByRange(group, score)
         .withColumn("range", F.spark_partition_id())
-        .withColumn("wins", positives * (negatives_before(group, "range", order=score) + negatives / 2))
+        .withColumn("beaten", negatives_before(group, "range", order=score) + negatives / 2)
+        .withColumn("wins", positives * F.col("beaten"))
         .groupBy(group, "range")
         .agg(*totals)
     )
     return (
-        ranges.withColumn("wins", F.col("wins") + positives * negatives_before(group, order="range"))
+        ranges.withColumn("beaten", negatives_before(group, order="range"))
+        .withColumn("wins", F.col("wins") + positives * F.col("beaten"))
         .groupBy(group)
         .agg(*totals)
         .withColumn("auc", F.try_divide("wins", positives.cast("double") * negatives))
@@ -74,7 +76,8 @@ def mae_by_predictor(scored: DataFrame, predictors: Sequence[str]) -> DataFrame:
     target = "watch_ratio_clipped"
     errors = [F.avg(F.abs(F.col(name) - F.col(target))).alias(name) for name in predictors]
     summary = scored.agg(F.count("*").alias("row_count"), *errors)
-    return summary.unpivot("row_count", None, "predictor", "mae").select("predictor", "row_count", "mae")
+    by_predictor = summary.unpivot("row_count", None, "predictor", "mae")
+    return by_predictor.select("predictor", "row_count", "mae")
 
 
 def estimate_auc(

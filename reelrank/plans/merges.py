@@ -53,7 +53,7 @@ class DeliveryMerge(ABC):
 
     @abstractmethod
     def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
-        """The ``changes`` that records bring, shaped like rows, and additions to side tables."""
+        """The records summed up as ``rows``, one per video, and additions to side tables."""
 
     @abstractmethod
     def _combine(self, parts: DataFrame) -> DataFrame:
@@ -89,23 +89,24 @@ class PopularityMerge(DeliveryMerge):
 
     def _starting_tables(self, source: DataFrame) -> dict[str, DataFrame]:
         pairs = source.groupBy("video_id", "user_id").count()
-        return self._tables(pairs.withColumn("is_new", F.lit(True)), "rows", added=F.lit(0))
+        return self._tables(pairs.withColumn("is_new", F.lit(True)), added=F.lit(0))
 
     def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
         pair = ["video_id", "user_id"]
         delivered = records.groupBy(*pair).count()
         returning = self.table.store.read("pairs").join(delivered, pair, "left_semi")
         flagged = delivered.join(returning.withColumn("is_new", F.lit(False)), pair, "left")
-        return self._tables(flagged.fillna({"is_new": True}), "changes", added=F.col("count"))
+        return self._tables(flagged.fillna({"is_new": True}), added=F.col("count"))
 
-    def _tables(self, pairs: DataFrame, name: str, added: Column) -> dict[str, DataFrame]:
+    def _tables(self, pairs: DataFrame, added: Column) -> dict[str, DataFrame]:
         parts = pairs.select(
             "video_id",
             F.col("count").alias("video_agg_views"),
             F.col("is_new").cast("long").alias("video_agg_unique_users"),
             added.alias("added_views"),
         )
-        return {name: self._combine(parts), "pairs": pairs.where("is_new").select("video_id", "user_id")}
+        new_pairs = pairs.where("is_new").select("video_id", "user_id")
+        return {"rows": self._combine(parts), "pairs": new_pairs}
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         counts = _sums("video_agg_views", "video_agg_unique_users", "added_views")
@@ -131,7 +132,7 @@ class DailyMerge(DeliveryMerge):
 
     def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
         origin = _origin(F.col("file_id"), F.col("record_no"))
-        return {"changes": self._summarise(records, origin, delivered=1)}
+        return {"rows": self._summarise(records, origin, delivered=1)}
 
     def _summarise(self, days: DataFrame, origin: Column, delivered: int) -> DataFrame:
         parts = days.select(
@@ -146,7 +147,7 @@ class DailyMerge(DeliveryMerge):
         return self._combine(parts)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
-        additive = [name for name in parts.columns if name not in ("video_id", "author_id", "origin")]
+        additive = parts.drop("video_id", "author_id", "origin").columns
         return parts.groupBy("video_id").agg(
             F.min_by("author_id", "origin").alias("author_id"),
             F.min("origin").alias("origin"),
@@ -175,7 +176,7 @@ class CategoryMerge(DeliveryMerge):
 
     def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
         origin = _origin(F.col("file_id"), F.col("record_no"))
-        return {"changes": self._combine(self._parts(records, origin, delivered=1))}
+        return {"rows": self._combine(self._parts(records, origin, delivered=1))}
 
     def _parts(self, rows: DataFrame, origin: Column, delivered: int) -> DataFrame:
         count = F.lit(delivered).cast("long").alias("delivered_records")

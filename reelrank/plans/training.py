@@ -18,7 +18,9 @@ from reelrank.sources.data_folder import DataFolder
 SCORE_COLUMNS = ("als_score", "classifier_score", "regressor_score")
 
 
-def store_interactions(data: DataFolder, log_name: str, folder: str, settings: Settings) -> DataFrame:
+def store_interactions(
+    data: DataFolder, log_name: str, folder: str, settings: Settings
+) -> DataFrame:
     """Sample the ``train`` or ``test`` log as the settings ask, prepare it and store it."""
     if log_name == "train":
         log = sample_rows(data.train_views, settings.train_fraction, settings.sample_seed)
@@ -37,7 +39,8 @@ def store_video_features(
 ) -> DataFrame:
     """Build and store the video feature table."""
     sources = data.video_captions, data.video_daily, data.stop_words
-    return write_table(video_features(*sources, train, settings.term_count), folder, "video_features")
+    videos = video_features(*sources, train, settings.term_count)
+    return write_table(videos, folder, "video_features")
 
 
 def store_side_features(data: DataFolder, settings: Settings) -> list[DataFrame]:

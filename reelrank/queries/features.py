@@ -78,8 +78,7 @@ def video_features_without_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Both logs joined to all user and video features, with gaps filled."""
-    data = DataFolder(spark, folder)
-    views, sides = together(spark, partial(_both_logs, data), partial(store_side_features, data, QUICK))
+    views, *sides = _logs_and_sides(DataFolder(spark, folder))
     features = map(quoted, enrichment.select_features(*sides))
     return enrichment.join_features(views, *sides).selectExpr(
         "log_name", *CANDIDATE_KEY, "user_id", "video_id", *TARGETS, *features
@@ -88,8 +87,7 @@ def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every joined row as a numeric array, in one layout for both logs, without keys or targets."""
-    data = DataFolder(spark, folder)
-    views, sides = together(spark, partial(_both_logs, data), partial(store_side_features, data, QUICK))
+    views, *sides = _logs_and_sides(DataFolder(spark, folder))
     vectors = levels.feature_vectors(views, *sides, levels.index_levels(views, *sides))
     return vectors.select("log_name", *CANDIDATE_KEY, *TARGETS, "features")
 
@@ -104,19 +102,26 @@ def index_model_categoricals(spark: SparkSession, folder: str) -> DataFrame:
 def engagement_by_feature_level(spark: SparkSession, folder: str) -> DataFrame:
     """Like rate and mean watch ratio for every level of every unordered feature in training."""
     data = DataFolder(spark, folder)
-    train, sides = together(spark, partial(prepare_log, data.train_views), partial(_categorical_sides, data))
+    train, sides = together(
+        spark, partial(prepare_log, data.train_views), partial(_categorical_sides, data)
+    )
     return levels.level_engagement(train, *sides)
 
 
-def _both_logs(data: DataFolder) -> DataFrame:
-    """The prepared logs below each other, each with its own cap and median duration."""
+def _logs_and_sides(data: DataFolder) -> list[DataFrame]:
+    """Both logs, each with its own cap and median duration, then the user and video tables."""
     users = sentinel_keys(data.user_profiles, "user_id")
 
     def prepared(log: DataFrame) -> DataFrame:
         return enrichment.impute_duration(prepare_log(log), users)
 
-    logs = together(data.spark, *(partial(prepared, log) for log in data.logs.values()))
-    return stack_named(dict(zip(data.logs, logs, strict=True)))
+    train, test, sides = together(
+        data.spark,
+        partial(prepared, data.train_views),
+        partial(prepared, data.test_views),
+        partial(store_side_features, data, QUICK),
+    )
+    return [stack_named({"train": train, "test": test}), *sides]
 
 
 def _categorical_sides(data: DataFolder) -> list[DataFrame]:

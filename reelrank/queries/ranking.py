@@ -20,8 +20,7 @@ from reelrank.sources.data_folder import DataFolder
 
 def select_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Each test user's best 1,000 candidates by the video's training popularity."""
-    data = DataFolder(spark, folder)
-    selected = ranking.select_top(_by_popularity(data, data.test_views), "select_score", max(CUTOFFS))
+    selected = _select_by_popularity(DataFolder(spark, folder))
     return selected.select("user_id", "select_rank", "row_id", "video_id", "select_score")
 
 
@@ -75,7 +74,7 @@ def metrics_by_user_segment(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the candidate catalogue the lists reach, and how exposure concentrates."""
     data = DataFolder(spark, folder)
-    selected = ranking.select_top(_by_popularity(data, data.test_views), "select_score", max(CUTOFFS))
+    selected = _select_by_popularity(data)
     return metrics.list_coverage(selected, data.test_views, "select_score", CUTOFFS)
 
 
@@ -133,7 +132,12 @@ def recommend_popular_unseen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _by_popularity(data: DataFolder, candidates: DataFrame) -> DataFrame:
-    return with_scores(candidates, score_table(data.train_views, "video_id", select_score=view_count()))
+    scores = score_table(data.train_views, "video_id", select_score=view_count())
+    return with_scores(candidates, scores)
+
+
+def _select_by_popularity(data: DataFolder) -> DataFrame:
+    return ranking.select_top(_by_popularity(data, data.test_views), "select_score", max(CUTOFFS))
 
 
 def _with_both_scores(data: DataFolder) -> DataFrame:
@@ -148,4 +152,5 @@ def _judge_two_stages(scored: DataFrame) -> DataFrame:
 
 def _with_like_scores(spark: SparkSession, folder: str) -> DataFrame:
     train, test = map(parse_views, DataFolder(spark, folder).logs.values())
-    return with_scores(test, score_table(train, "video_id", views=view_count(), like_rate=F.avg("liked")))
+    scores = score_table(train, "video_id", views=view_count(), like_rate=F.avg("liked"))
+    return with_scores(test, scores)

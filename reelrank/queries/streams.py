@@ -51,7 +51,8 @@ def stream_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's selected and reordered top ten, kept current as candidates arrive."""
     data = DataFolder(spark, folder)
     job = partial(serving.top_candidates_job, train_log=data.train_views)
-    return _backfill(data.test_views, job).select("user_id", "pos", "row_id", "video_id", "select_rank")
+    lists = _backfill(data.test_views, job)
+    return lists.select("user_id", "pos", "row_id", "video_id", "select_rank")
 
 
 def stream_enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.session import small_table, together
+from reelrank.session import checkpointed, small_table, together
 from reelrank.sources import files
 
 # A keyed table is rewritten whole once a reader would have to combine this many batches.
@@ -123,27 +123,27 @@ class KeyedTable:
         return self._latest(self.store.read("rows", with_batch=True))
 
     def upsert(self, batch: int, rows: DataFrame, **appended: DataFrame) -> None:
-        """Replace all rows of the keys in ``rows``, and append to side tables in the same commit."""
-        exists = self.store.last_batch() >= 0
-        compact = exists and len(self.store.batches("rows")) >= self._max_live_batches
-        if compact:
-            earlier = self.store.read("rows", with_batch=True)
-            rows = self._latest(earlier.unionByName(rows.withColumn("batch", F.lit(batch))), True)
-        self.store.commit(batch, {"rows": rows, **appended}, replacing=["rows"] if compact else [])
+        """Replace all rows of the keys in ``rows``, and append to side tables, in one commit."""
+        replacing = []
+        if batch > 0 and len(self.store.batches("rows")) >= self._max_live_batches:
+            rows = checkpointed(rows)
+            untouched = self.read().join(rows, self.key, "left_anti")
+            rows, replacing = rows.unionByName(untouched), ["rows"]
+        self.store.commit(batch, {"rows": rows, **appended}, replacing)
 
     def fold(
         self,
         batch: int,
-        changes: DataFrame,
+        rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         **appended: DataFrame,
     ) -> None:
-        """Upsert what ``combine`` makes of the changes and the stored rows of the same keys."""
-        touched = self.store.read("rows", with_batch=True).join(changes, self.key, "left_semi")
-        self.upsert(batch, combine(self._latest(touched).unionByName(changes)), **appended)
+        """Upsert what ``combine`` makes of new rows and the stored rows of the same keys."""
+        touched = self.store.read("rows", with_batch=True).join(rows, self.key, "left_semi")
+        self.upsert(batch, combine(self._latest(touched).unionByName(rows)), **appended)
 
-    def _latest(self, versions: DataFrame, with_new_batch: bool = False) -> DataFrame:
-        if len(self.store.batches("rows")) + with_new_batch <= 1:
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        if len(self.store.batches("rows")) <= 1:
             return versions.drop("batch")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        return versions.withColumn("batch", age).where(F.col("batch") == 1).drop("batch")
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch")

@@ -67,5 +67,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def signature(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of all files below the paths. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{} files, {} bytes, {}".format(*listing.agg(F.count("*"), F.sum("length"), digest).first())
+    hashes = F.xxhash64("path", "length", "modificationTime")
+    count, size, digest = listing.agg(F.count("*"), F.sum("length"), F.bit_xor(hashes)).first()
+    return f"{count} files, {size} bytes, {digest}"

@@ -15,11 +15,14 @@ from reelrank.operators.interactions import parse_views
 from reelrank.sources.batch_store import KeyedTable
 from reelrank.streaming.job import StreamJob, exactly_once
 
+# The viewings of one user and video are spread over at most this many tasks.
+REPEAT_SALTS = 256
+
 
 def video_popularity_job(views: DataFrame, folder: str) -> StreamJob:
     """Keep each video's number of viewings and exact number of distinct viewers."""
     counts = (
-        _with_first_meetings(views.select("user_id", "video_id"))
+        _with_first_meetings(views)
         .groupBy("video_id")
         .agg(
             F.count_if(~F.col("first_meeting")).alias("video_agg_views"),
@@ -32,7 +35,7 @@ def video_popularity_job(views: DataFrame, folder: str) -> StreamJob:
 def user_activity_job(views: DataFrame, folder: str) -> StreamJob:
     """Keep each user's number of viewings, of distinct videos, and latest valid viewing time."""
     counts = (
-        _with_first_meetings(parse_views(views).select("user_id", "video_id", "view_time"))
+        _with_first_meetings(parse_views(views))
         .groupBy("user_id")
         .agg(
             F.count_if(~F.col("first_meeting")).alias("user_agg_interactions"),
@@ -71,9 +74,12 @@ def _with_first_meetings(views: DataFrame) -> DataFrame:
     """The viewings, plus one extra row when a user and a video meet for the first time.
 
     Streams have no exact distinct count. Counting these rows gives one, with state spread over
-    pairs instead of one growing set for a popular video.
+    pairs instead of one growing set for a popular video. Streams do not drop duplicates before
+    shuffling, so a salted first step keeps an endlessly repeated pair from filling one task.
     """
-    meetings = views.select("user_id", "video_id").dropDuplicates()
+    salt = F.pmod(F.xxhash64("row_id"), F.lit(REPEAT_SALTS)).alias("salt")
+    thinned = views.select("user_id", "video_id", salt).dropDuplicates()
+    meetings = thinned.drop("salt").dropDuplicates()
     return views.withColumn("first_meeting", F.lit(False)).unionByName(
         meetings.withColumn("first_meeting", F.lit(True)), allowMissingColumns=True
     )

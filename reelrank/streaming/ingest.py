@@ -17,4 +17,5 @@ def view_files_job(
     """
     table = FeedTable(spark, VIEWS, folder, by_day=True)
     files = stream_landed(spark, landing_folder, files_per_batch)
-    return StreamJob(batch_writer(files, table.store, lambda rows, _: table.load(rows)), table.records)
+    writer = batch_writer(files, table.store, lambda batch, _: table.load(batch))
+    return StreamJob(writer, table.records)

@@ -67,8 +67,9 @@ def top_candidates_job(
     spark = candidates.sparkSession
     table = KeyedTable(spark, folder, ["user_id"])
     if table.store.last_batch() < 0:
-        train = prepare_log(train_log)
-        learned = score_table(train, "video_id", select_score=view_count(), rerank_score=mean_ratio())
+        learned = score_table(
+            prepare_log(train_log), "video_id", select_score=view_count(), rerank_score=mean_ratio()
+        )
         table.upsert(0, small_table(spark, [], _LIST_SCHEMA), scores=learned)
     scores = table.store.read("scores")
 

@@ -29,9 +29,9 @@ TIMES += ["2024-04-01 24:00:00", "2024-04-01 10:00:60", " 2024-04-01 10:00:00"]
 TIMES += ["2024-04-01 10:00:00Z", "2024-04-01 10:00:00.1234567", "2024-04-01 10:00:00\n"]
 TIMES += ["2024-03-10 02:30:00", "2024-02-29 23:59:59.999999", "2024-04-07 00:00:00.5"] * 4
 DURATIONS = [None, math.nan, 0.0, 1500.0, 1500.0, 7000.5, 9000.0, 60000.0, 123456.0]
-LABELS = [None, "nan", "", "a", "a ", "A", "é", "é", "～", "😀", "it's", "[1,10)", "10"]
-WORDS = ["Cat", "cat,", "DOG!", "the", "a", "x", "fish_1", "a,b", "搞笑", "日", "ЁЖ", "½½", "ée"]
-WORDS += ["😀😀", "𠀀", "𠀀𠀁", "one​two", "up down", "l r", "tab\tbed", 'say "hi"']
+LABELS = [None, "nan", "", "a", "a ", "A", "é", "e\u0301", "～", "😀", "it's", "[1,10)", "10"]
+WORDS = ["Cat", "cat,", "DOG!", "the", "a", "x", "fish_1", "a,b", "搞笑", "日", "ЁЖ", "½½", "e\u0301e"]
+WORDS += ["😀😀", "𠀀", "𠀀𠀁", "one\u200btwo", "up\u00a0down", "l\u2028r", "tab\tbed", 'say "hi"']
 WORDS += ["two\nlines", "dos\r\nline", "back\\slash", "No\x1cWay", "NULL"]
 BAD_IDS = [None, "", "id12", "1e19", "9223372036854775808", "NaN", "1 2"]
 COUNTS = [None, 0, 1, 126, 127, 40000, 2**33]
@@ -56,7 +56,9 @@ def write_awkward_tables(folder: Path, seed: int = 5) -> None:
 
 def _table(draw, size, columns) -> pa.Table:
     """Random rows from ``{name: (type, choices)}``, whose ``row_id`` is not their stored order."""
-    values = {name: pa.array(draw.choices(pool, k=size), kind) for name, (kind, pool) in columns.items()}
+    values = {
+        name: pa.array(draw.choices(pool, k=size), kind) for name, (kind, pool) in columns.items()
+    }
     return pa.table({"row_id": draw.sample(range(5 * size), size), **values})
 
 
@@ -65,11 +67,13 @@ def _with_hot_key(keys):
 
 
 def _id_texts(ids):
-    return [*BAD_IDS, "1.01e2", *(form.format(id_) for id_ in ids for form in ("{}", " {} ", "{}.9"))]
+    spellings = [form.format(id_) for id_ in ids for form in ("{}", " {} ", "{}.9")]
+    return [*BAD_IDS, "1.01e2", *spellings]
 
 
 def _texts(draw):
-    return [None, "", " ", *(" ".join(draw.choices(WORDS, k=draw.randint(1, 9))) for _ in range(40))]
+    sentences = [" ".join(draw.choices(WORDS, k=draw.randint(1, 9))) for _ in range(40)]
+    return [None, "", " ", *sentences]
 
 
 def _log(draw, size, users, videos) -> pa.Table:
@@ -93,7 +97,9 @@ def _profiles(draw) -> pa.Table:
         "is_creator": (pa.int64(), [None]),
         "is_streamer": (pa.int64(), [-127, 126]),
         "follow_user_num": (pa.int64(), [-128, 0]),
-        **dict.fromkeys(["fans_user_num", "friend_user_num", "register_days"], (pa.int64(), COUNTS)),
+        "fans_user_num": (pa.int64(), COUNTS),
+        "friend_user_num": (pa.int64(), COUNTS),
+        "register_days": (pa.int64(), COUNTS),
         **dict.fromkeys(DEMOGRAPHIC_CODES, (pa.int64(), [None, -10, -2, 0, 2, 10])),
     }
     return _table(draw, 16, columns)
@@ -142,7 +148,11 @@ def _deliveries(draw) -> pa.Table:
             **dict.fromkeys(TEXT_FIELDS, _texts(draw)),
             **dict.fromkeys(CATEGORY_NAMES, LABELS),
         },
-        "daily": {"video_id": video_ids, "author_id": user_ids, **dict.fromkeys(DAILY_COUNTERS, FIELDS)},
+        "daily": {
+            "video_id": video_ids,
+            "author_id": user_ids,
+            **dict.fromkeys(DAILY_COUNTERS, FIELDS),
+        },
         "ratings": {"video_id": video_ids, "stars": FIELDS},
     }
     files = [(feed, _csv_body(draw, pools, n)) for feed, pools in feeds.items() for n in range(7)]

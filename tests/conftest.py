@@ -6,7 +6,7 @@ import pytest
 
 from reelrank.session import build_session, small_table
 from tests.awkward_tables import write_awkward_tables
-from tests.support import configured
+from tests.support import NOTHING_IS_SMALL, UNUSUAL_SESSION, configured
 
 
 @pytest.fixture(scope="session")
@@ -48,14 +48,11 @@ def table(spark):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Plan every join as it would be planned for tables too large to broadcast."""
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, NOTHING_IS_SMALL):
         yield
 
 
 @pytest.fixture
 def unusual_session(spark):
-    """A time zone with daylight saving gaps, and lenient instead of ANSI arithmetic."""
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
-    with configured(spark, settings):
+    with configured(spark, UNUSUAL_SESSION):
         yield

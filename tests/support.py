@@ -1,8 +1,11 @@
 """Helpers for comparing results with SQL statements and with brute-force versions."""
 
+import io
 import math
 from collections import defaultdict
-from contextlib import contextmanager
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -20,6 +23,32 @@ LOG_SCHEMA = (
     "video_duration double"
 )
 
+# Every join is planned as it would be for tables too large to broadcast.
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# A time zone with daylight saving gaps, and lenient instead of ANSI arithmetic.
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": "false",
+}
+
+
+def run_selected_queries(spark, folder: str, request) -> dict[Callable, Future]:
+    """For a fixture: run the ``query`` of each selected test that uses it, a few at a time.
+
+    Small queries mostly wait for planning, so this is much faster than one after the other.
+    Each future holds a query's rows and plan, or raises its error in its own test.
+    """
+
+    def run(query):
+        result = query(spark, folder)
+        return result.toArrow(), physical_plan(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the Parquet tables of a folder."""
@@ -63,6 +92,13 @@ def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: describe(field.type) for field in table.schema}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of a table's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """A small table's rows as plain tuples, in sorted order with nulls last."""
     plain = (tuple(row) for row in rows.collect())
@@ -118,5 +154,6 @@ def plain_mean_metrics(candidates, select_by: str, rerank_by: str, k: int) -> li
         all_likes = sum(row["liked"] for row in rows) or math.inf
         precisions = likes.cumsum() / np.arange(1, len(likes) + 1)
         ndcg = dcg(gains) / (dcg(sorted(gains, reverse=True)) or math.inf)
-        measures.append([likes.mean(), likes.sum() / all_likes, ndcg, precisions @ likes / all_likes])
+        recall, average_precision = likes.sum() / all_likes, precisions @ likes / all_likes
+        measures.append([likes.mean(), recall, ndcg, average_precision])
     return list(np.mean(measures, axis=0))

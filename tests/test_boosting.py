@@ -13,7 +13,9 @@ from reelrank.settings import Settings, TreeSettings
 from tests.support import plain_auc
 
 # Large steps and tiny leaves overfit the noise within a few trees.
-OVERFITTING = TreeSettings(round_budget=8, patience=3, learning_rate=0.5, max_depth=3, min_leaf_rows=1)
+OVERFITTING = TreeSettings(
+    round_budget=8, patience=3, learning_rate=0.5, max_depth=3, min_leaf_rows=1
+)
 
 
 def held_out():
@@ -27,8 +29,9 @@ def rows(table):
     values = draw.random((400, 4)) * [0, 2, 1, 1]
     ratios = values[:, 1] + draw.normal(0, 0.6, 400)
     records = [(n, -1, int(ratios[n] > 1), ratios[n], values[n].tolist()) for n in range(400)]
-    schema = "row_id long, profile_row long, liked tinyint, watch_ratio_clipped double, x array<double>"
-    return checkpointed(table(schema, records).coalesce(2).withColumn("features", array_to_vector("x")))
+    known = "row_id long, profile_row long, liked tinyint, watch_ratio_clipped double"
+    arrays = table(f"{known}, x array<double>", records).coalesce(2)
+    return checkpointed(arrays.withColumn("features", array_to_vector("x")))
 
 
 @pytest.fixture(scope="module", params=BOTH_MODELS)
@@ -85,7 +88,12 @@ def test_a_single_class_keeps_one_tree(rows):
 
 @pytest.mark.parametrize(
     "changes",
-    [{"trees": {"round_budget": 1001}}, {"train_fraction": 0}, {"cutoffs": [5, 5]}, {"cutoffs": []}],
+    [
+        {"trees": {"round_budget": 1001}},
+        {"train_fraction": 0},
+        {"cutoffs": [5, 5]},
+        {"cutoffs": []},
+    ],
 )
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError, match="must"):

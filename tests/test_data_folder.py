@@ -67,7 +67,8 @@ def test_an_absent_log_or_column_is_a_clear_error(spark, tmp_path):
 
 
 def test_an_unreadable_id_in_a_log_stops_the_job(spark, tmp_path):
-    (tmp_path / "train_views.csv").write_text("user_id,video_id,watch_ratio,time,video_duration\nx,1,1,,\n")
+    header = "user_id,video_id,watch_ratio,time,video_duration"
+    (tmp_path / "train_views.csv").write_text(f"{header}\nx,1,1,,\n")
     with pytest.raises(PySparkException, match="unreadable user_id"):
         logs.user_activity(spark, str(tmp_path)).collect()
 

@@ -50,7 +50,10 @@ def test_a_stray_quote_spoils_no_other_record_and_long_fields_stay_whole(table):
 
 class TestIngest:
     def test_unusable_files_and_records_are_quarantined(self, spark, table, tmp_path):
-        bodies = [(1, VIEW_HEADER + "x,2,1,,\n\n1,2,0.5,,\nNA\n"), (2, "user_id,video_id,time\n1,2,\n")]
+        bodies = [
+            (1, VIEW_HEADER + "x,2,1,,\n\n1,2,0.5,,\nNA\n"),
+            (2, "user_id,video_id,time\n1,2,\n"),
+        ]
         loaded = FeedTable(spark, feeds.VIEWS, str(tmp_path))
         loaded.load(table(FILES_SCHEMA, bodies))
         assert tuples(loaded.records()) == [(1, 2, 1, 2, 0.5, None, None)]
@@ -63,12 +66,15 @@ class TestIngest:
         ]
 
     def test_reruns_stops_and_redeliveries_add_nothing(self, spark, table, tmp_path, capsys):
-        landing, loaded = str(tmp_path / "landing"), FeedTable(spark, feeds.VIEWS, str(tmp_path / "table"))
+        landing, folder = str(tmp_path / "landing"), str(tmp_path / "table")
+        loaded = FeedTable(spark, feeds.VIEWS, folder)
 
         def land(*file_ids):
             bodies = [(file_id, VIEW_HEADER + "1,2,3,,\n") for file_id in file_ids]
             deliveries.land_files(table(FILES_SCHEMA, bodies), landing)
 
+        land()
+        loaded.load_folder(landing)
         land(1, 1, 2**40)
         with stopped_before_commit():
             loaded.load_folder(landing)
@@ -78,8 +84,9 @@ class TestIngest:
         loaded.load_folder(landing)
         assert (loaded.store.last_batch(), loaded.records().count()) == (1, 2)
 
-        land(1, -3)
-        cli.main(["ingest", "--feed", "views", "--landing", landing, "--output", loaded.store.folder])
+        land(1)
+        (tmp_path / "landing" / "-3.csv").write_text(VIEW_HEADER + "4,5,6,,")
+        cli.main(["ingest", "--feed", "views", "--landing", landing, "--output", folder])
         assert tuples(loaded.records().select("file_id")) == [(-3,), (1,), (2**40,)]
         assert "has 3 rows" in capsys.readouterr().out
 
@@ -93,7 +100,9 @@ class TestIngest:
     ],
     ids=["views", "daily", "captions"],
 )
-def test_merging_in_overlapping_batches_with_a_stop(spark, awkward_folder, tmp_path, kind, source, statement):
+def test_merging_in_overlapping_batches_with_a_stop(
+    spark, awkward_folder, tmp_path, kind, source, statement
+):
     data = DataFolder(spark, awkward_folder)
     delivered = deliveries.feed_deliveries(data.csv_deliveries, kind.feed.name)
 

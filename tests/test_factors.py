@@ -55,7 +55,7 @@ def test_factors_tell_the_camps_apart_and_cold_rows_score_zero(table, factors):
 def test_errors_equal_those_of_the_dense_matrix(matrix, factors):
     dense = matrix.pairs.toPandas().pivot(index="user_id", columns="video_id", values="confidence")
     users, videos = dict(factors.users.collect()), dict(factors.videos.collect())
-    scores = np.array([users[u] for u in dense.index]) @ np.array([videos[v] for v in dense.columns]).T
+    scores = np.inner([users[u] for u in dense.index], [videos[v] for v in dense.columns])
     viewed, weight = dense.notna().to_numpy(), dense.fillna(1).to_numpy()
 
     def error(predicted):

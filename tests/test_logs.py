@@ -14,7 +14,11 @@ from tests.support import LOG_SCHEMA, run_sql, tuples
 @pytest.fixture(scope="module")
 def log_of(table):
     """A log of one user and one video with the given ratios."""
-    return lambda ratios: table(LOG_SCHEMA, [(n, 1, 2, r, None, None) for n, r in enumerate(ratios)])
+
+    def build(ratios):
+        return table(LOG_SCHEMA, [(n, 1, 2, ratio, None, None) for n, ratio in enumerate(ratios)])
+
+    return build
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +57,9 @@ def test_repeated_viewings_add_up_their_confidence(log_of):
 
 def test_narrowing_needs_strict_bounds_and_keeps_values(table):
     schema = "id long, a long, b long, c long, d long, e double, f double, g double, h string"
-    rows = table(schema, [(1, 0, 0, -(2**31), None, 0.5, 1e39, None, "x"), (2, 126, 127, 0, None, None, 0.0, None, "y")])
+    lowest = (1, 0, 0, -(2**31), None, 0.5, 0.0, None, "x")
+    highest = (2, 126, 127, 0, None, None, 1e39, None, "y")
+    rows = table(schema, [lowest, highest])
     narrowed = narrowing.narrow(rows, narrowing.choose_types(rows, keep=["id"]))
     kinds = "bigint tinyint smallint bigint bigint float double double string"
     assert [kind for _, kind in narrowed.dtypes] == kinds.split()
@@ -110,7 +116,7 @@ def test_estimated_distinct_counts(spark, small_folder, train):
 def test_frequent_videos_are_all_found(spark, small_folder, train):
     counts = train.video_id.value_counts().items()
     frequent = sorted((-views, video) for video, views in counts if views >= 0.001 * len(train))
-    expected = [(video, -views, n, len(train)) for n, (views, video) in enumerate(frequent, start=1)]
+    expected = [(video, -views, n + 1, len(train)) for n, (views, video) in enumerate(frequent)]
     assert tuples(logs.approx_top_videos(spark, small_folder)) == sorted(expected)
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result equals its SQL statement, on usual and on awkward data."""
 
+import re
+
 import pytest
 
 from reelrank.queries import (
@@ -14,7 +16,14 @@ from reelrank.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import (
+    NOTHING_IS_SMALL,
+    UNUSUAL_SESSION,
+    assert_same_rows,
+    configured,
+    run_selected_queries,
+    run_sql,
+)
 
 STATEMENTS = {
     logs.prepare_interactions: logs_sql.PREPARED_INTERACTIONS,
@@ -74,12 +83,25 @@ STATEMENTS = {
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def usual_results(spark, tiny_folder, request):
+    return run_selected_queries(spark, tiny_folder, request)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_folder, request):
+    with configured(spark, NOTHING_IS_SMALL | UNUSUAL_SESSION):
+        return run_selected_queries(spark, awkward_folder, request)
+
+
 @every_query
-def test_on_the_sample_tables(spark, tiny_folder, query):
-    assert_same_rows(query(spark, tiny_folder), run_sql(STATEMENTS[query], tiny_folder))
+def test_on_the_sample_tables(usual_results, tiny_folder, query):
+    rows, _ = usual_results[query].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[query], tiny_folder))
 
 
 @every_query
-@pytest.mark.usefixtures("nothing_is_small", "unusual_session")
-def test_on_awkward_tables_planned_as_if_they_were_large(spark, awkward_folder, query):
-    assert_same_rows(query(spark, awkward_folder), run_sql(STATEMENTS[query], awkward_folder))
+def test_on_awkward_tables_planned_as_if_they_were_large(awkward_results, awkward_folder, query):
+    rows, plan = awkward_results[query].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[query], awkward_folder))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)

@@ -74,7 +74,8 @@ def test_a_rerun_replaces_the_report(spark, worked_example, tmp_path):
 
 
 def test_the_first_of_equally_good_variants_wins(table):
-    schema = "k int, users long, " + ", ".join(f"{name} double" for name in metrics.METRICS.values())
+    measures = ", ".join(f"{name} double" for name in metrics.METRICS.values())
+    schema = f"k int, users long, {measures}"
     variants = {
         "old": table(schema, [(10, 5, 0.5, 0.5, 0.5, 0.5)]),
         "new": table(schema, [(10, 5, 0.5 + 1e-12, 0.5, 0.6, 0.4)]),
@@ -120,7 +121,8 @@ class TestAuc:
     def test_undefined_without_both_classes(self, table):
         one_class = table("liked tinyint, score double", [(1, 0.3)])
         assert tuples(validation.auc_by_scorer(one_class, ["score"])) == [("score", 1, 0, None)]
-        assert tuples(validation.auc_by_scorer(one_class.limit(0), ["score"])) == [("score", 0, 0, None)]
+        no_rows = one_class.limit(0)
+        assert tuples(validation.auc_by_scorer(no_rows, ["score"])) == [("score", 0, 0, None)]
         assert validation.estimate_auc(one_class, "score") == (1, 0, None, None, None)
 
     def test_the_estimate_on_the_logs_encloses_the_exact_value(self, spark, small_folder):

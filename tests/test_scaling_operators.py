@@ -21,7 +21,7 @@ def skewed(spark):
     """90,000 rows of which one key holds a third."""
     key = F.when(F.col("id") % 3 == 0, HOT_KEY).otherwise(F.col("id") % 2000)
     score = F.xxhash64("id") % 50
-    return spark.range(90_000).select(F.col("id").alias("row_id"), key.alias("key"), score.alias("score"))
+    return spark.range(90_000).select("id", key, score).toDF("row_id", "key", "score")
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -31,7 +31,8 @@ class TestHotKeys:
         assert list(hot) == [HOT_KEY] and hot[HOT_KEY] >= 5
 
     def test_salted_join_equals_the_plain_one(self, skewed, table):
-        names = table("key long, name string", [(HOT_KEY, "a"), (HOT_KEY, "b"), (5, "c"), (None, "d")])
+        entries = [(HOT_KEY, "a"), (HOT_KEY, "b"), (5, "c"), (None, "d")]
+        names = table("key long, name string", entries)
         sizes = table("key long, size long", [(HOT_KEY, 1), (7, 2)])
         joined = skew.star_join(skewed, ("key", names), ("key", sizes))
         assert_same_rows(joined, skewed.join(names, "key", "left").join(sizes, "key", "left"))
@@ -88,7 +89,13 @@ class TestExactQuantile:
 
     @pytest.mark.parametrize(
         ("numbers", "median"),
-        [([], None), ([None], None), ([4.0], 4.0), ([4.0, None, 1.0], 2.5), ([math.inf] * 2, math.inf)],
+        [
+            ([], None),
+            ([None], None),
+            ([4.0], 4.0),
+            ([4.0, None, 1.0], 2.5),
+            ([math.inf, math.inf], math.inf),
+        ],
     )
     def test_few_values(self, table, numbers, median):
         rows = table("x double", [(number,) for number in numbers])
@@ -100,7 +107,9 @@ class TestDraws:
     def ids(rows, mark):
         return set(rows.where(mark).toArrow()["row_id"].to_pylist())
 
-    @pytest.mark.parametrize(("size", "sampled", "held"), [(0, 0, 0), (1, 0, 1), (3, 1, 1), (20, 4, 3)])
+    @pytest.mark.parametrize(
+        ("size", "sampled", "held"), [(0, 0, 0), (1, 0, 1), (3, 1, 1), (20, 4, 3)]
+    )
     def test_sizes_are_exact(self, spark, size, sampled, held):
         rows = spark.range(size).toDF("row_id")
         assert sampling.sample_rows(rows, 0.2, 42).count() == sampled

@@ -89,5 +89,6 @@ def test_landing_files_are_loaded_once_and_stored_by_day(spark, awkward_folder,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.read().drop("view_day"), run_sql(deliveries_sql.VIEW_RECORDS, awkward_folder))
+    expected = run_sql(deliveries_sql.VIEW_RECORDS, awkward_folder)
+    assert_same_rows(job.read().drop("view_day"), expected)
     assert list((tmp_path / "table" / "records").glob("*/view_day=unknown"))

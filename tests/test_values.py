@@ -28,7 +28,8 @@ def test_numbers(apply):
     readable = {"1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "3.": 3.0, "15E-1": 1.5, "1e-999": 0.0}
     assert apply(values.as_number, readable) == list(readable.values())
 
-    unreadable = [None, "", " ", ".", "NaN", "inf", "1e999", "1,25", "1d", "0x1p3", "\t1", "1\n", "٣"]
+    unreadable = [None, "", " ", ".", "NaN", "inf", "1e999", "1,25", "1d", "0x1p3"]
+    unreadable += ["\t1", "1\n", "٣"]
     assert apply(values.as_number, unreadable) == [None] * len(unreadable)
 
 
@@ -100,7 +101,8 @@ def test_text_is_cleaned_by_unicode_rules(apply, texts):
     texts = [*texts, "a,b İstanbul ΟΔΟΣ ½½ [搞笑,日常] x\x1cyz 𠀀 𠀀𠀁"]
     cleaned = [re.sub(r"[^\w\s]", "", value.lower()) for value in texts]
     assert apply(text.normalize_text, texts) == cleaned
-    assert apply(text.words, cleaned) == [[w for w in line.split() if len(w) > 1] for line in cleaned]
+    long_words = [[word for word in line.split() if len(word) > 1] for line in cleaned]
+    assert apply(text.words, cleaned) == long_words
 
 
 @pytest.mark.parametrize("size", [1, 9, 100])
