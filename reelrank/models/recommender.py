@@ -27,6 +27,7 @@ from reelrank.settings import TreeSettings
 from reelrank.sources import files
 
 MANIFEST = "recommender.json"
+SUMMARY = "summary.json"
 
 IMPORTANCE_SCHEMA = (
     "model_name string, feature string, split_count long, importance_rank int, trees int"
@@ -161,15 +162,20 @@ class TrainingSet:
         self._layout = layout.within(fitted_rows)
         self._holdouts = dict(zip(kinds, holdouts, strict=True))
         vectors = tables.vectorise(fill_duration(train, self._duration), self._layout)
-        self.rows = checkpointed(vectors.select(*CANDIDATE_KEY, *TARGETS, "features"))
+
+        # Trees place their bins by sampling rows, so the order must not depend on file layout.
+        in_order = vectors.sortWithinPartitions(*CANDIDATE_KEY)
+        self.rows = checkpointed(in_order.select(*CANDIDATE_KEY, *TARGETS, "features"))
 
     def fit(self) -> Recommender:
-        """Fit all models side by side."""
+        """Fit all models side by side, and report how that went beside the feature tables."""
         fits = [
             partial(kind.fit, self.rows, held_out, self._settings)
             for kind, held_out in self._holdouts.items()
         ]
         models = together(self.rows.sparkSession, *fits)
+        summary = {model.name: model.summary() for model in models}
+        files.write_json(self.rows.sparkSession, f"{self._tables.folder}/{SUMMARY}", summary)
         return Recommender(self._tables, self._layout, models, self._duration, uuid.uuid4().hex)
 
     def held_out(self, model: BoostedTrees) -> DataFrame:

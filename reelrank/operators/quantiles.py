@@ -55,25 +55,34 @@ class _Search:
         """The values at zero-based ranks that ``bracket`` was drawn around.
 
         Ties with either end are only counted, so the sketch's error bounds what lies between.
+        Among few values, rounding can leave a rank one place outside the bracket.
         """
-        # Among few values the margin spans too few ranks to be trusted, and none is needed.
-        few = count < 2 * self.accuracy
-        low, high = (-math.inf, math.inf) if few else bracket
-        sortable = few or 8 * count / self.accuracy <= self.max_sorted
-
-        value = F.col("value")
+        (low, high), value = bracket, F.col("value")
         inside = (value > low) & (value < high)
-        start, size, in_order = values.agg(
-            F.count_if(value <= low),
-            F.count_if(inside),
-            F.sort_array(F.collect_list(F.when(inside, value))) if sortable else F.lit(None),
+        sortable = 8 * count / self.accuracy <= self.max_sorted
+        found = values.agg(
+            F.count_if(value < low).alias("below_low"),
+            F.count_if(value <= low).alias("up_to_low"),
+            F.count_if(inside).alias("between"),
+            F.count_if(value <= high).alias("up_to_high"),
+            F.max(F.when(value < low, value)).alias("before_low"),
+            F.min(F.when(value > high, value)).alias("after_high"),
+            F.sort_array(F.collect_list(F.when(inside & F.lit(sortable), value))).alias("in_order"),
         ).first()
 
-        places = [rank - start for rank in ranks if start <= rank < start + size]
-        if sortable or not places:
-            inner = {place: in_order[place] for place in places}
-        else:
-            rest = values.where(inside)
+        places = [rank - found.up_to_low for rank in ranks]
+        places = [place for place in places if 0 <= place < found.between]
+        inner = found.in_order
+        if places and not sortable:
+            rest, size = values.where(inside), found.between
             narrower = rest.agg(self.bracket(places[0] / size, places[-1] / size)).first()[0]
             inner = self.values_at(rest, size, places, narrower)
-        return {rank: inner.get(rank - start, low if rank < start else high) for rank in ranks}
+
+        def value_at(rank: int) -> float:
+            if rank < found.up_to_low:
+                return low if rank >= found.below_low else found.before_low
+            if rank < found.up_to_low + found.between:
+                return inner[rank - found.up_to_low]
+            return high if rank < found.up_to_high else found.after_high
+
+        return {rank: value_at(rank) for rank in ranks}

@@ -36,15 +36,16 @@ def is_broadcast(rows: DataFrame) -> bool:
     return estimate <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def fill_cores(rows: DataFrame, *spread_by: str, at_least: int = 1) -> DataFrame:
-    """Spread rows over all cores if their inputs are too small for a scan to do so.
+def underfills_cores(rows: DataFrame) -> bool:
+    """Whether the rows' inputs are too small to give every core a full scan partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _input_bytes(rows) < cores * _sql_settings(rows).filesMaxPartitionBytes()
 
-    Use it before costly per-row work. A large table is returned as it is, without a shuffle.
-    """
+
+def fill_cores(rows: DataFrame, *spread_by: str, at_least: int = 1) -> DataFrame:
+    """Before costly per-row work, spread a small table over all cores; leave a large one alone."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, at_least)
-    if _input_bytes(rows) >= tasks * _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(tasks, *spread_by)
+    return rows.repartition(tasks, *spread_by) if underfills_cores(rows) else rows
 
 
 def hot_keys(rows: DataFrame, key: str, spread_by: str = "row_id") -> dict[Any, int]:

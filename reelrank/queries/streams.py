@@ -1,7 +1,6 @@
 """The streaming jobs, run over a replay of the source tables until they have caught up."""
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,40 +17,40 @@ from reelrank.sources.deliveries import feed_deliveries, land_files
 from reelrank.sources.feeds import VIEWS
 from reelrank.streaming import aggregates, serving
 from reelrank.streaming.ingest import view_files_job
-from reelrank.streaming.job import REPLAY_BATCHES, StreamJob, replay
+from reelrank.streaming.job import REPLAY_BATCHES, backfill
 
 
 def stream_video_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Every video's views and exact distinct viewers, kept current as viewings arrive."""
-    return _backfill(DataFolder(spark, folder).train_views, aggregates.video_popularity_job)
+    return backfill(DataFolder(spark, folder).train_views, aggregates.video_popularity_job)
 
 
 def stream_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's activity counts and latest viewing time, kept current as viewings arrive."""
-    return _backfill(DataFolder(spark, folder).train_views, aggregates.user_activity_job)
+    return backfill(DataFolder(spark, folder).train_views, aggregates.user_activity_job)
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every video's author and mean daily counters, kept current as statistics arrive."""
-    return _backfill(DataFolder(spark, folder).video_daily, aggregates.daily_summary_job)
+    return backfill(DataFolder(spark, folder).video_daily, aggregates.daily_summary_job)
 
 
 def stream_hourly_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Viewings and like rate per hour of event time; late rows correct their past hours."""
-    return _backfill(DataFolder(spark, folder).train_views, aggregates.hourly_engagement_job)
+    return backfill(DataFolder(spark, folder).train_views, aggregates.hourly_engagement_job)
 
 
 def stream_confidence_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The training confidence matrix, with the test viewings folded in as they arrive."""
     data = DataFolder(spark, folder)
-    return _backfill(data.test_views, partial(serving.confidence_job, train_log=data.train_views))
+    return backfill(data.test_views, partial(serving.confidence_job, train_log=data.train_views))
 
 
 def stream_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's selected and reordered top ten, kept current as candidates arrive."""
     data = DataFolder(spark, folder)
     job = partial(serving.top_candidates_job, train_log=data.train_views)
-    lists = _backfill(data.test_views, job)
+    lists = backfill(data.test_views, job)
     return lists.select("user_id", "pos", "row_id", "video_id", "select_rank")
 
 
@@ -61,14 +60,14 @@ def stream_enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
     users, videos = store_side_features(data, QUICK)
     duration = median_duration(with_profile_rows(parse_views(data.train_views), users))
     job = partial(serving.enrichment_job, users=users, videos=videos, duration=duration)
-    return _backfill(data.test_views, job)
+    return backfill(data.test_views, job)
 
 
 def stream_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the three models, then score the test viewings as they arrive."""
     data, saved = DataFolder(spark, folder), new_work_folder(spark, "recommender")
     train_recommender(data, saved, QUICK)
-    return _backfill(data.test_views, partial(serving.scoring_job, model_folder=saved))
+    return backfill(data.test_views, partial(serving.scoring_job, model_folder=saved))
 
 
 def stream_ingest_view_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +83,3 @@ def stream_ingest_view_files(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.sum(like_label(F.col("watch_ratio"))).alias("liked_records"),
     )
-
-
-def _backfill(source: DataFrame, make_job: Callable[..., StreamJob]) -> DataFrame:
-    work = new_work_folder(source.sparkSession, "stream")
-    return make_job(replay(source, work), folder=f"{work}/table").catch_up()

@@ -31,7 +31,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_shared_folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -40,6 +40,19 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the number of shuffle partitions for a moment, such as while a stream starts."""
+    setting = "spark.sql.shuffle.partitions"
+    with _settings_lock:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints go there.
 
@@ -48,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    with _shared_folder_lock:
+    with _settings_lock:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(configured or single_machine_folder(context.master))
     return configured or context.getCheckpointDir()

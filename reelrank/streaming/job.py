@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.operators.skew import fill_cores
-from reelrank.session import write_table
+from reelrank.operators.skew import fill_cores, underfills_cores
+from reelrank.session import new_work_folder, shuffle_partitions, write_table
 from reelrank.sources.batch_store import BatchStore
 
 REPLAY_BATCHES = 3
@@ -58,8 +59,23 @@ def exactly_once(
 
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill: write a table as files in a folder and read them as a stream of a few batches."""
+    """Write a table as files in a folder and read them as a stream of a few batches."""
     arrivals = write_table(fill_cores(rows, "row_id", at_least=batches), folder, "arrivals")
     files_per_batch = math.ceil(len(arrivals.inputFiles()) / batches)
     reader = rows.sparkSession.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/arrivals")
+
+
+def backfill(rows: DataFrame, make_job: Callable[..., StreamJob]) -> DataFrame:
+    """Replay a table through a new job in a work folder, and return the job's table.
+
+    A stream commits every state partition in every batch, and never merges small ones. So a
+    small table gets one per core, however many shuffle partitions the session has.
+    """
+    spark = rows.sparkSession
+    work, cores = new_work_folder(spark, "stream"), spark.sparkContext.defaultParallelism
+    job = make_job(replay(rows, work), folder=f"{work}/table")
+    with shuffle_partitions(spark, cores) if underfills_cores(rows) else nullcontext():
+        query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return job.read()

@@ -6,6 +6,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,17 @@ class TestExactQuantile:
         expected = pytest.approx(np.quantile(rows.toArrow()["x"], quantile), rel=1e-12)
         assert quantiles.exact_quantile(rows, F.col("x"), quantile) == expected
 
+    @settings(max_examples=25, deadline=None, derandomize=True, database=None)
+    @given(
+        st.lists(st.integers(-50, 50).map(float), min_size=1, max_size=300),
+        st.floats(0, 1),
+        st.sampled_from([20, 10_000]),
+    )
+    def test_equals_sorting_for_any_few_values(self, table, numbers, quantile, accuracy):
+        rows = table("x double", [(number,) for number in numbers])
+        found = quantiles.exact_quantile(rows, F.col("x"), quantile, accuracy, max_sorted=4)
+        assert found == pytest.approx(np.quantile(numbers, quantile))
+
     def test_a_bracket_that_is_too_full_is_narrowed_again(self, spark):
         rows = spark.range(200_000).selectExpr("double(xxhash64(id) % 1000000) AS x")
         found = quantiles.exact_quantile(rows, F.col("x"), 0.37, accuracy=100, max_sorted=500)
