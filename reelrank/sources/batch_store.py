@@ -5,7 +5,7 @@ which lists the batches to read. Files of a stopped attempt are not listed, and
 overwrites them. A folder takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 from reelrank.session import checkpointed, small_table, together
 from reelrank.sources import files
 
-# A keyed table is rewritten whole once a reader would have to combine this many batches.
+# A table that every batch reads again is rewritten as one once it consists of this many batches.
 MAX_LIVE_BATCHES = 16
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
 
 class BatchStore:
     """Several append-only tables in one folder, which are committed together."""
@@ -41,20 +43,34 @@ class BatchStore:
             self._record({"batch": 0, "tables": empty})
 
     def commit(
-        self, batch: int, tables: Mapping[str, DataFrame], replacing: Collection[str] = ()
+        self,
+        batch: int,
+        tables: Mapping[str, DataFrame],
+        compactions: Mapping[str, Rewrite] | None = None,
     ) -> None:
-        """Add the rows to their tables; those named in ``replacing`` drop their earlier batches."""
+        """Add the rows to their tables.
+
+        A table's compaction, if it has one, turns its new rows into its whole content. It is
+        used whenever the table has too many batches.
+        """
         latest = self._latest_commit()
         if batch <= latest["batch"]:
             raise ValueError(f"Batch {batch} of {self.folder} is already committed.")
-        together(self.spark, *(partial(self._write, batch, *table) for table in tables.items()))
 
-        entries = latest["tables"]
+        entries, writes = latest["tables"], []
         for name, rows in tables.items():
-            earlier = entries[name]["batches"] if name in entries and name not in replacing else []
+            earlier = entries[name]["batches"] if name in entries else []
+            if name in (compactions or {}) and len(earlier) >= MAX_LIVE_BATCHES:
+                rows, earlier = compactions[name](rows), []
             entries[name] = _entry(rows.schema, [*earlier, batch])
+            writes.append(partial(self._write, batch, name, rows))
+        together(self.spark, *writes)
         self._record({"batch": batch, "tables": entries})
 
+    def appending(self, name: str) -> Rewrite:
+        """The compaction that keeps all of a table's rows."""
+        return lambda rows: rows.unionByName(self.read(name))
+
     def batches(self, name: str) -> list[int]:
         """The batches that make up a table."""
         return self._table(name)["batches"]
@@ -103,16 +119,9 @@ class KeyedTable:
     Superseded batches stay on disk for readers that began earlier.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        max_live_batches: int = MAX_LIVE_BATCHES,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
         self.store = BatchStore(spark, folder)
         self.key = list(key)
-        self._max_live_batches = max_live_batches
 
     def create(self, schema: StructType) -> None:
         """Begin with no rows, unless the table exists already."""
@@ -124,12 +133,8 @@ class KeyedTable:
 
     def upsert(self, batch: int, rows: DataFrame, **appended: DataFrame) -> None:
         """Replace all rows of the keys in ``rows``, and append to side tables, in one commit."""
-        replacing = []
-        if batch > 0 and len(self.store.batches("rows")) >= self._max_live_batches:
-            rows = checkpointed(rows)
-            untouched = self.read().join(rows, self.key, "left_anti")
-            rows, replacing = rows.unionByName(untouched), ["rows"]
-        self.store.commit(batch, {"rows": rows, **appended}, replacing)
+        compactions = {name: self.store.appending(name) for name in appended}
+        self.store.commit(batch, {"rows": rows, **appended}, {"rows": self._whole, **compactions})
 
     def fold(
         self,
@@ -142,6 +147,11 @@ class KeyedTable:
         touched = self.store.read("rows", with_batch=True).join(rows, self.key, "left_semi")
         self.upsert(batch, combine(self._latest(touched).unionByName(rows)), **appended)
 
+    def _whole(self, changed: DataFrame) -> DataFrame:
+        # Pinned first, since computing a stateful micro-batch twice would update its state twice.
+        changed = checkpointed(changed)
+        return changed.unionByName(self.read().join(changed, self.key, "left_anti"))
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         if len(self.store.batches("rows")) <= 1:
             return versions.drop("batch")

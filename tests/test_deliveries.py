@@ -11,8 +11,7 @@ from reelrank import cli
 from reelrank.plans.ingest import FeedTable
 from reelrank.plans.merges import CategoryMerge, DailyMerge, PopularityMerge
 from reelrank.queries import deliveries_sql
-from reelrank.sources import deliveries, feeds
-from reelrank.sources.batch_store import KeyedTable
+from reelrank.sources import batch_store, deliveries, feeds
 from reelrank.sources.data_folder import DataFolder
 from tests.support import assert_same_rows, run_sql, stopped_before_commit, tuples
 
@@ -119,12 +118,14 @@ def test_merging_in_overlapping_batches_with_a_stop(
     assert_same_rows(merge(delivered), run_sql(statement, awkward_folder))
 
 
-def test_a_keyed_table_replaces_whole_keys_and_compacts(spark, table, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["key"], max_live_batches=2)
+def test_a_keyed_table_replaces_whole_keys_and_compacts(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_store, "MAX_LIVE_BATCHES", 2)
+    keyed = batch_store.KeyedTable(spark, str(tmp_path), ["key"])
     batches = [[(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [(3, "e"), (3, "f")], [(2, "g")]]
     for number, rows in enumerate(batches):
-        keyed.upsert(number, table("key int, value string", rows))
-    assert keyed.store.batches("rows") == [2, 3]
+        keyed.upsert(number, table("key int, value string", rows), log=spark.range(1))
+    assert keyed.store.batches("rows") == keyed.store.batches("log") == [2, 3]
+    assert keyed.store.read("log").count() == len(batches)
 
     # A commit file that its writer never finished.
     (tmp_path / "_commits" / "4").write_text('{"batch": 4, "tab')

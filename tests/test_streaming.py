@@ -57,7 +57,8 @@ def survive_two_stops(make_job, deliver, rows, order):
     ],
     ids=["popularity", "activity", "daily", "hourly", "confidence", "top ten"],
 )
-def test_tables_survive_stops(spark, awkward_folder, tmp_path, job, source, statement):
+def test_tables_survive_stops(spark, awkward_folder, tmp_path, monkeypatch, job, source, statement):
+    monkeypatch.setattr("reelrank.sources.batch_store.MAX_LIVE_BATCHES", 2)
     data = DataFolder(spark, awkward_folder)
     rows, arrivals = getattr(data, source), str(tmp_path / "arrivals")
     if source == "test_views":
