@@ -127,8 +127,9 @@ def retrieval(result, joined):
     train, test = split(joined)
     served = set(train.user_id) & set(test.user_id)
     assert set(result.user_id) <= served
+    catalogue, seen = set(train.video_id), train.groupby("user_id").video_id.agg(set)
     for user in served:
-        eligible = set(train.video_id) - set(train[train.user_id == user].video_id)
+        eligible = catalogue - seen[user]
         listed = result[result.user_id == user].sort_values("pos")
         assert list(listed.pos) == list(range(1, min(10, len(eligible)) + 1))
         assert set(listed.video_id) <= eligible and listed.video_id.is_unique

@@ -15,6 +15,7 @@ from reelrank.sources import batch_store, deliveries, feeds
 from reelrank.sources.data_folder import DataFolder
 from tests.support import assert_same_rows, run_sql, stopped_before_commit, tuples
 
+# Every file body here is made up, and some are corrupted on purpose.
 FILES_SCHEMA = "file_id long, body string"
 VIEW_HEADER = "user_id,video_id,watch_ratio,time,video_duration\n"
 

@@ -1,4 +1,4 @@
-"""Reading numbers, ids, times and words from dirty text."""
+"""Reading numbers, ids, times and words from dirty text, all made up for the tests."""
 
 import datetime
 import math
