@@ -4,6 +4,9 @@ A document is a row with an integer ``doc_id`` and a ``text``. Operators read on
 columns, so other columns may have any name. Both may be null, and rows may repeat.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,17 +61,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def work_table(rows: DataFrame, name: str) -> DataFrame:
-    """Compute rows once into the shared folder, where they survive the loss of any executor.
-
-    Nothing will ask for the shuffle files behind them again, so Spark may drop those at once.
-    """
-    spark = rows.sparkSession
-    path = new_work_folder(spark, name)
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a write's shuffle files as soon as it ends; nothing reads them again."""
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def work_table(rows: DataFrame, name: str) -> DataFrame:
+    """Compute rows once into the shared folder, where they survive the loss of any executor."""
+    spark = rows.sparkSession
+    path = new_work_folder(spark, name)
+    with shuffles_dropped(spark):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
