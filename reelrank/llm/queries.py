@@ -8,7 +8,18 @@ in lower-case hex, so that two runs are easy to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, credentials, decontamination, simhash, toxicity
+from reelrank.llm import (
+    bpe,
+    credentials,
+    decontamination,
+    language_model,
+    licenses,
+    neighbours,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+)
 from reelrank.llm.linear import LinearModel
 from reelrank.llm.tables import in_fold, read_table
 
@@ -32,6 +43,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", in_fold(5, 0).alias("held_out"), "score", "predicted")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good prose, learnt without labels, and whether to keep it."""
+    documents = read_table(spark, folder, "documents")
+    return quality.score_quality(documents, quality.fit_quality(documents))
+
+
 def token_digests() -> list[Column]:
     """For a round trip: the token count, and digests of the ids and of the decoded bytes."""
     return [
@@ -48,12 +65,54 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     return coded.select("doc_id", *token_digests())
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth id, the 20 embeddings of largest inner product found among all."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where(F.col("vec_id") % 20 == 0), embeddings)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint as 16 hex digits, and the least id among its near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(7, 2)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in 35 that recur, and a digest of the other words."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeliest licence, all its confirmed families, and its numbers of notices."""
+    documents = read_table(spark, folder, "documents")
+    confirmed = F.filter("notices", lambda notice: notice.confirmed)
+    return licenses.scan_licenses(documents, licenses.fit_license_model(spark)).select(
+        "doc_id",
+        "license",
+        F.round(F.array_max(confirmed["probability"]), 6).alias("probability"),
+        F.array_join(F.array_sort(F.array_distinct(confirmed["family"])), ",").alias("families"),
+        F.size(confirmed).cast("long").alias("n_confirmed"),
+        F.size("notices").cast("long").alias("n_predicted"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document quote ten words of a benchmark item, and of which items."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
