@@ -1,6 +1,6 @@
 """Per-video tables that start from a source table and then take in delivered files.
 
-A merge stores the changed videos and the ids of the merged files in one commit. So it can be
+A merge stores its changes and the ids of the merged files in one commit. So it can be
 stopped and run again, and a redelivered file changes nothing.
 """
 
@@ -14,8 +14,7 @@ from reelrank.columns import CATEGORY_NAMES, DAILY_COUNTERS
 from reelrank.functions.engagement import share
 from reelrank.operators.cleaning import ensure_columns
 from reelrank.operators.dimensions import clean_daily, first_categories
-from reelrank.plans.ingest import new_files
-from reelrank.session import cached
+from reelrank.plans.ingest import unknown_files
 from reelrank.sources import feeds
 from reelrank.sources.batch_store import KeyedTable
 
@@ -26,38 +25,39 @@ class DeliveryMerge(ABC):
     feed: ClassVar[feeds.Feed]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, ["video_id"])
+        self.table = KeyedTable(spark, folder, self._combine)
 
     def start(self, source: DataFrame) -> None:
         """Write the starting rows from a source table, unless that was done before."""
         if self.table.store.last_batch() < 0:
-            self.table.upsert(0, **self._starting_tables(source))
+            self.table.upsert(0, self._combined(self._starting_parts(source)))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert the records of those files, given as ``file_id`` and ``body``, that are new."""
-        store = self.table.store
-        with cached(new_files(deliveries, store)) as files:
-            if not files.count():
-                return
-            with cached(self.feed.records(files)) as records:
-                tables = self._changed_tables(records) | {"files": files.select("file_id")}
-                self.table.fold(store.last_batch() + 1, combine=self._combine, **tables)
+        files = unknown_files(deliveries, self.table.store)
+        if not files.isEmpty():
+            changes = self._combined(self._changed_parts(self.feed.records(files)))
+            batch = self.table.store.last_batch() + 1
+            self.table.upsert(batch, changes, files=files.select("file_id").distinct())
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table after all merges so far."""
 
     @abstractmethod
-    def _starting_tables(self, source: DataFrame) -> dict[str, DataFrame]:
-        """The first ``rows``, one per video, and any side table."""
+    def _starting_parts(self, source: DataFrame) -> DataFrame:
+        """The source's rows in the shape of the stored ones."""
 
     @abstractmethod
-    def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
-        """The records summed up as ``rows``, one per video, and additions to side tables."""
+    def _changed_parts(self, records: DataFrame) -> DataFrame:
+        """Delivered records in the shape of the stored rows."""
 
     @abstractmethod
     def _combine(self, parts: DataFrame) -> DataFrame:
-        """Reduce stored rows and changes to one row per video, in whatever order they came."""
+        """Reduce such rows, each with the ``batch`` that brought it, to one per key."""
+
+    def _combined(self, parts: DataFrame) -> DataFrame:
+        return self._combine(parts.withColumn("batch", F.lit(0)))
 
 
 def _merge_action(total: str, delivered: str) -> Column:
@@ -80,37 +80,24 @@ def _sums(*names: str) -> list[Column]:
 
 
 class PopularityMerge(DeliveryMerge):
-    """Views and exact distinct viewers. A side table of known pairs tells who is new."""
+    """Views and exact distinct viewers, from counts that are stored per video and user."""
 
     feed = feeds.VIEWS
 
     def read(self) -> DataFrame:
-        return self.table.read().select("*", _merge_action("video_agg_views", "added_views"))
-
-    def _starting_tables(self, source: DataFrame) -> dict[str, DataFrame]:
-        pairs = source.groupBy("video_id", "user_id").count()
-        return self._tables(pairs.withColumn("is_new", F.lit(True)), added=F.lit(0))
+        views, added = _sums("video_agg_views", "added_views")
+        viewers = F.count("*").alias("video_agg_unique_users")
+        videos = self.table.read().groupBy("video_id").agg(views, viewers, added)
+        return videos.select("*", _merge_action("video_agg_views", "added_views"))
 
-    def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
-        pair = ["video_id", "user_id"]
-        delivered = records.groupBy(*pair).count()
-        returning = self.table.store.read("pairs").join(delivered, pair, "left_semi")
-        flagged = delivered.join(returning.withColumn("is_new", F.lit(False)), pair, "left")
-        return self._tables(flagged.fillna({"is_new": True}), added=F.col("count"))
+    def _starting_parts(self, source: DataFrame) -> DataFrame:
+        return source.selectExpr("video_id", "user_id", "1 AS video_agg_views", "0 AS added_views")
 
-    def _tables(self, pairs: DataFrame, added: Column) -> dict[str, DataFrame]:
-        parts = pairs.select(
-            "video_id",
-            F.col("count").alias("video_agg_views"),
-            F.col("is_new").cast("long").alias("video_agg_unique_users"),
-            added.alias("added_views"),
-        )
-        new_pairs = pairs.where("is_new").select("video_id", "user_id")
-        return {"rows": self._combine(parts), "pairs": new_pairs}
+    def _changed_parts(self, records: DataFrame) -> DataFrame:
+        return records.selectExpr("video_id", "user_id", "1 AS video_agg_views", "1 AS added_views")
 
     def _combine(self, parts: DataFrame) -> DataFrame:
-        counts = _sums("video_agg_views", "video_agg_unique_users", "added_views")
-        return parts.groupBy("video_id").agg(*counts)
+        return parts.groupBy("video_id", "user_id").agg(*_sums("video_agg_views", "added_views"))
 
 
 class DailyMerge(DeliveryMerge):
@@ -126,16 +113,16 @@ class DailyMerge(DeliveryMerge):
         action = _merge_action("daily_rows", "delivered_rows")
         return self.table.read().select("video_id", "author_id", "daily_rows", *means, action)
 
-    def _starting_tables(self, source: DataFrame) -> dict[str, DataFrame]:
+    def _starting_parts(self, source: DataFrame) -> DataFrame:
         days = ensure_columns(clean_daily(source), dict.fromkeys(DAILY_COUNTERS, F.lit(None)))
-        return {"rows": self._summarise(days, _origin(F.lit(None), F.col("row_id")), delivered=0)}
+        return self._parts(days, _origin(F.lit(None), F.col("row_id")), delivered=0)
 
-    def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
+    def _changed_parts(self, records: DataFrame) -> DataFrame:
         origin = _origin(F.col("file_id"), F.col("record_no"))
-        return {"rows": self._summarise(records, origin, delivered=1)}
+        return self._parts(records, origin, delivered=1)
 
-    def _summarise(self, days: DataFrame, origin: Column, delivered: int) -> DataFrame:
-        parts = days.select(
+    def _parts(self, days: DataFrame, origin: Column, delivered: int) -> DataFrame:
+        return days.select(
             "video_id",
             "author_id",
             origin,
@@ -144,10 +131,9 @@ class DailyMerge(DeliveryMerge):
             *(F.expr(f"double({name}) AS {name}_sum") for name in DAILY_COUNTERS),
             *(F.expr(f"int({name} IS NOT NULL) AS {name}_days") for name in DAILY_COUNTERS),
         )
-        return self._combine(parts)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
-        additive = parts.drop("video_id", "author_id", "origin").columns
+        additive = parts.drop("video_id", "author_id", "origin", "batch").columns
         return parts.groupBy("video_id").agg(
             F.min_by("author_id", "origin").alias("author_id"),
             F.min("origin").alias("origin"),
@@ -156,7 +142,7 @@ class DailyMerge(DeliveryMerge):
 
 
 class CategoryMerge(DeliveryMerge):
-    """Category names from each video's first row; later rows are only counted."""
+    """Category names from each video's first row. Once stored they stay; others are counted."""
 
     feed = feeds.CAPTIONS
 
@@ -170,18 +156,19 @@ class CategoryMerge(DeliveryMerge):
             ignored.alias("ignored_records"),
         )
 
-    def _starting_tables(self, source: DataFrame) -> dict[str, DataFrame]:
+    def _starting_parts(self, source: DataFrame) -> DataFrame:
         origin = _origin(F.lit(None), F.lit(0))
-        return {"rows": self._parts(first_categories(source), origin, delivered=0)}
+        return self._parts(first_categories(source), origin, delivered=0)
 
-    def _changed_tables(self, records: DataFrame) -> dict[str, DataFrame]:
+    def _changed_parts(self, records: DataFrame) -> DataFrame:
         origin = _origin(F.col("file_id"), F.col("record_no"))
-        return {"rows": self._combine(self._parts(records, origin, delivered=1))}
+        return self._parts(records, origin, delivered=1)
 
     def _parts(self, rows: DataFrame, origin: Column, delivered: int) -> DataFrame:
         count = F.lit(delivered).cast("long").alias("delivered_records")
         return rows.select("video_id", *CATEGORY_NAMES, origin, count)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
-        first = (F.min_by(name, "origin").alias(name) for name in (*CATEGORY_NAMES, "origin"))
+        arrival = F.struct("batch", "origin")
+        first = (F.min_by(name, arrival).alias(name) for name in (*CATEGORY_NAMES, "origin"))
         return parts.groupBy("video_id").agg(*first, *_sums("delivered_records"))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelrank.operators import tfidf
 from reelrank.plans.ingest import FeedTable
 from reelrank.plans.merges import CategoryMerge, DailyMerge, DeliveryMerge, PopularityMerge
-from reelrank.session import new_work_folder, write_table
+from reelrank.session import output_folder, write_table
 from reelrank.sources import feeds
 from reelrank.sources.data_folder import DataFolder
-from reelrank.sources.deliveries import distinct_files, feed_deliveries, land_files
+from reelrank.sources.deliveries import feed_deliveries, land_files
 
 
 def audit_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,69 +20,77 @@ def audit_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def infer_user_file_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and types of the open user schema, from all delivered user files."""
     deliveries = feed_deliveries(DataFolder(spark, folder).csv_deliveries, feeds.USERS.name)
-    return feeds.infer_columns(distinct_files(deliveries), feeds.USERS)
+    return feeds.infer_columns(deliveries, feeds.USERS)
 
 
-def ingest_view_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_view_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the viewing files into a typed table, setting aside unusable files and records."""
-    return _ingest(DataFolder(spark, folder), feeds.VIEWS)
+    return _ingest(DataFolder(spark, folder), feeds.VIEWS, output)
 
 
-def ingest_caption_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_caption_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the caption files into a typed table, keeping multi-line Unicode text intact."""
-    return _ingest(DataFolder(spark, folder), feeds.CAPTIONS)
+    return _ingest(DataFolder(spark, folder), feeds.CAPTIONS, output)
 
 
-def ingest_user_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_user_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the user files into a table of attributes, so that no unknown column is lost."""
-    return _ingest(DataFolder(spark, folder), feeds.USERS)
+    return _ingest(DataFolder(spark, folder), feeds.USERS, output)
 
 
-def ingest_daily_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_daily_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the daily counter files into a typed table, tolerating absent columns."""
-    return _ingest(DataFolder(spark, folder), feeds.DAILY)
+    return _ingest(DataFolder(spark, folder), feeds.DAILY, output)
 
 
-def merge_view_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def merge_view_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert delivered viewings into stored popularity counts, keeping distinct viewers exact."""
     data = DataFolder(spark, folder)
-    return _merge(data, PopularityMerge, data.train_views)
+    return _merge(data, PopularityMerge, data.train_views, output)
 
 
-def merge_daily_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def merge_daily_deliveries(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Upsert delivered daily counters into the stored authors and daily means."""
     data = DataFolder(spark, folder)
-    return _merge(data, DailyMerge, data.video_daily)
+    return _merge(data, DailyMerge, data.video_daily, output)
 
 
-def merge_caption_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def merge_caption_deliveries(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Add delivered videos to the stored category table, where a video's first row wins."""
     data = DataFolder(spark, folder)
-    return _merge(data, CategoryMerge, data.video_captions)
+    return _merge(data, CategoryMerge, data.video_captions, output)
 
 
-def text_features_for_new_captions(spark: SparkSession, folder: str) -> DataFrame:
+def text_features_for_new_captions(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Vectorise delivered captions with the stored vocabulary, so that trained models fit them."""
     data = DataFolder(spark, folder)
     learned = tfidf.top_vocabulary(tfidf.caption_documents(data.video_captions), data.stop_words)
-    idf = tfidf.term_weights(write_table(learned, new_work_folder(spark, "text"), "vocabulary"))
+    idf = tfidf.term_weights(write_table(learned, output_folder(spark, output), "vocabulary"))
 
-    files = distinct_files(feed_deliveries(data.csv_deliveries, feeds.CAPTIONS.name))
+    files = feed_deliveries(data.csv_deliveries, feeds.CAPTIONS.name)
     captions = feeds.with_row_id(feeds.CAPTIONS.records(files).where("id_valid"))
     vectors = tfidf.video_text_vectors(tfidf.caption_documents(captions), idf)
     return vectors.select("video_id", "documents", F.array(*tfidf.tfidf_columns()).alias("tfidf"))
 
 
-def _ingest(data: DataFolder, feed: feeds.Feed) -> DataFrame:
-    work = new_work_folder(data.spark, f"ingest-{feed.name}")
+def _ingest(data: DataFolder, feed: feeds.Feed, output: str | None) -> DataFrame:
+    work = output_folder(data.spark, output)
     land_files(feed_deliveries(data.csv_deliveries, feed.name), f"{work}/landing")
     table = FeedTable(data.spark, feed, f"{work}/table")
     table.load_folder(f"{work}/landing")
     return table.records()
 
 
-def _merge(data: DataFolder, kind: type[DeliveryMerge], source: DataFrame) -> DataFrame:
-    table = kind(data.spark, new_work_folder(data.spark, f"merge-{kind.feed.name}"))
+def _merge(
+    data: DataFolder, kind: type[DeliveryMerge], source: DataFrame, output: str | None
+) -> DataFrame:
+    table = kind(data.spark, output_folder(data.spark, output))
     table.start(source)
     table.merge(feed_deliveries(data.csv_deliveries, kind.feed.name))
     return table.read()

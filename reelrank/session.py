@@ -35,7 +35,7 @@ _settings_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The jobs give the same results in any other session."""
+    """Start or reuse a session. These settings only help speed; the jobs run in any session."""
     builder = SparkSession.builder.appName("reelrank").config(map=SESSION_DEFAULTS | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -81,6 +81,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job stores its results: in the given folder, or else in a new work folder."""
+    return output.rstrip("/") if output else new_work_folder(spark, "output")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Pin the rows, their partitions and their order in the shared folder."""
     shared_folder(rows.sparkSession)

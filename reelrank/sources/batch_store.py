@@ -3,6 +3,9 @@
 A batch writes ``<folder>/<table>/batch=<n>`` for each of its tables and then ``_commits/<n>``,
 which lists the batches to read. Files of a stopped attempt are not listed, and the retry
 overwrites them. A folder takes one writer at a time.
+
+A commit costs what its batch costs: changes are appended and combined on reading, and only
+batches of like size are compacted together, so a large old batch is rarely touched.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,15 +16,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.session import checkpointed, small_table, together
+from reelrank.session import small_table, together
 from reelrank.sources import files
 
-# A table that every batch reads again is rewritten as one once it consists of this many batches.
+# Once a table consists of this many batches, its newest are rewritten as one. An older batch
+# joins them if it is at most so many times as large as they are together.
 MAX_LIVE_BATCHES = 16
+SIZE_RATIO = 2
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The compaction of a table whose rows never replace each other."""
+    return rows.drop("batch")
+
+
 class BatchStore:
     """Several append-only tables in one folder, which are committed together."""
 
@@ -40,7 +50,7 @@ class BatchStore:
         """Commit empty tables as batch 0, unless the store exists already."""
         if self.last_batch() < 0:
             empty = {name: _entry(schema, []) for name, schema in schemas.items()}
-            self._record({"batch": 0, "tables": empty})
+            self._record({"batch": 0, "tables": empty}, after=-1)
 
     def commit(
         self,
@@ -50,8 +60,8 @@ class BatchStore:
     ) -> None:
         """Add the rows to their tables.
 
-        A table's compaction, if it has one, turns its new rows into its whole content. It is
-        used whenever the table has too many batches.
+        A table's compaction, if it has one, turns the rows of its newest batches, each with its
+        ``batch``, into those that stand for them. It is used when the table has too many batches.
         """
         latest = self._latest_commit()
         if batch <= latest["batch"]:
@@ -61,15 +71,13 @@ class BatchStore:
         for name, rows in tables.items():
             earlier = entries[name]["batches"] if name in entries else []
             if name in (compactions or {}) and len(earlier) >= MAX_LIVE_BATCHES:
-                rows, earlier = compactions[name](rows), []
+                earlier, newest = self._split_by_size(name, earlier)
+                stored = self._read(name, entries[name] | {"batches": newest})
+                rows = compactions[name](rows.withColumn("batch", F.lit(batch)).unionByName(stored))
             entries[name] = _entry(rows.schema, [*earlier, batch])
             writes.append(partial(self._write, batch, name, rows))
         together(self.spark, *writes)
-        self._record({"batch": batch, "tables": entries})
-
-    def appending(self, name: str) -> Rewrite:
-        """The compaction that keeps all of a table's rows."""
-        return lambda rows: rows.unionByName(self.read(name))
+        self._record({"batch": batch, "tables": entries}, after=latest["batch"])
 
     def batches(self, name: str) -> list[int]:
         """The batches that make up a table."""
@@ -77,19 +85,39 @@ class BatchStore:
 
     def read(self, name: str, with_batch: bool = False) -> DataFrame:
         """A table's committed rows, on request with the ``batch`` that brought each."""
-        entry = self._table(name)
+        rows = self._read(name, self._table(name))
+        return rows if with_batch else rows.drop("batch")
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table that may be expired once earlier readers have finished."""
+        live = self.batches(name)
+        found = (int(entry.removeprefix("batch=")) for entry in self._list(name))
+        return [self._path(name, n) for n in sorted(found) if n < max(live) and n not in live]
+
+    def _path(self, name: str, batch: int) -> str:
+        return f"{self.folder}/{name}/batch={batch}"
+
+    def _list(self, name: str) -> list[str]:
+        return files.list_names(self.spark, f"{self.folder}/{name}")
+
+    def _split_by_size(self, name: str, batches: list[int]) -> tuple[list[int], list[int]]:
+        sizes = [files.total_bytes(self.spark, self._path(name, batch)) for batch in batches]
+        first = len(batches) - 1
+        while first and sizes[first - 1] <= SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        return batches[:first], batches[first:]
+
+    def _read(self, name: str, entry: Mapping[str, Any]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add("batch", "long")
-        base = f"{self.folder}/{name}"
-        if paths := [f"{base}/batch={batch}" for batch in entry["batches"]]:
-            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        else:
-            rows = small_table(self.spark, [], schema.toDDL())
-        return rows.select(*(schema.names if with_batch else schema.names[:-1]))
+        if paths := [self._path(name, batch) for batch in entry["batches"]]:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
+            return reader.parquet(*paths).select(*schema.names)
+        return small_table(self.spark, [], schema.toDDL())
 
     def _write(self, batch: int, name: str, rows: DataFrame) -> None:
         column = self._partition_by.get(name)
         writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
-        path = f"{self.folder}/{name}/batch={batch}"
+        path = self._path(name, batch)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
     def _table(self, name: str) -> dict[str, Any]:
@@ -98,13 +126,17 @@ class BatchStore:
             raise LookupError(f"No table {name} has been committed in {self.folder}.")
         return tables[name]
 
-    def _record(self, commit: Mapping[str, Any]) -> None:
+    def _record(self, commit: Mapping[str, Any], after: int) -> None:
+        """The pointer comes first and names both commits, so it is right wherever a writer stops."""
+        files.write_json(self.spark, f"{self.folder}/_commits/latest", [commit["batch"], after])
         files.write_json(self.spark, f"{self.folder}/_commits/{commit['batch']}", commit)
 
     def _latest_commit(self) -> dict[str, Any]:
-        names = filter(str.isdigit, files.list_names(self.spark, f"{self.folder}/_commits"))
-        for name in sorted(names, key=int, reverse=True):
-            if commit := files.read_json(self.spark, f"{self.folder}/_commits/{name}"):
+        numbers = files.read_json(self.spark, f"{self.folder}/_commits/latest")
+        if numbers is None:
+            numbers = sorted(map(int, filter(str.isdigit, self._list("_commits"))), reverse=True)
+        for number in numbers:
+            if commit := files.read_json(self.spark, f"{self.folder}/_commits/{number}"):
                 return commit
         return {"batch": -1, "tables": {}}
 
@@ -114,14 +146,15 @@ def _entry(schema: StructType, batches: Sequence[int]) -> dict[str, Any]:
 
 
 class KeyedTable:
-    """A table with upserts: a batch stores only the keys it changed, and the latest batch wins.
+    """A table with upserts, none of which reads the stored rows.
 
-    Superseded batches stay on disk for readers that began earlier.
+    ``combine`` reduces the rows of any consecutive batches, each with its ``batch``, to the rows
+    that stand for them: it may add them up, keep the best, or let the latest win.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, combine: Rewrite) -> None:
         self.store = BatchStore(spark, folder)
-        self.key = list(key)
+        self._combine = combine
 
     def create(self, schema: StructType) -> None:
         """Begin with no rows, unless the table exists already."""
@@ -129,31 +162,20 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        return self._latest(self.store.read("rows", with_batch=True))
+        rows = self.store.read("rows", with_batch=True)
+        return self._combine(rows) if len(self.store.batches("rows")) > 1 else keep_all(rows)
 
     def upsert(self, batch: int, rows: DataFrame, **appended: DataFrame) -> None:
-        """Replace all rows of the keys in ``rows``, and append to side tables, in one commit."""
-        compactions = {name: self.store.appending(name) for name in appended}
-        self.store.commit(batch, {"rows": rows, **appended}, {"rows": self._whole, **compactions})
+        """Take in rows that are combined among themselves, and append to side tables, at once."""
+        compactions = dict.fromkeys(appended, keep_all) | {"rows": self._combine}
+        self.store.commit(batch, {"rows": rows, **appended}, compactions)
 
-    def fold(
-        self,
-        batch: int,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        **appended: DataFrame,
-    ) -> None:
-        """Upsert what ``combine`` makes of new rows and the stored rows of the same keys."""
-        touched = self.store.read("rows", with_batch=True).join(rows, self.key, "left_semi")
-        self.upsert(batch, combine(self._latest(touched).unionByName(rows)), **appended)
-
-    def _whole(self, changed: DataFrame) -> DataFrame:
-        # Pinned first, since computing a stateful micro-batch twice would update its state twice.
-        changed = checkpointed(changed)
-        return changed.unionByName(self.read().join(changed, self.key, "left_anti"))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        if len(self.store.batches("rows")) <= 1:
-            return versions.drop("batch")
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+
+def latest_wins(key: Sequence[str]) -> Rewrite:
+    """The way to combine in which a batch replaces all earlier rows of its keys."""
+
+    def combine(versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
         return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch")
+
+    return combine

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.values import inferred_type, named, unless_missing
-from reelrank.session import small_table, stored
+from reelrank.session import stored
 
 
 def read_csv_table(
@@ -35,13 +35,13 @@ def read_csv_table(
 
 def _number_records(placed: DataFrame) -> DataFrame:
     """Shift the positions within each file split by the number of records in earlier splits."""
-    splits = placed.groupBy("_file", "_block").agg(F.min("_place"), F.count("*"))
-    shifts, records_before = [], 0
-    for file, block, first_place, size in sorted(splits.collect()):
-        shifts.append((file, block, records_before + 1 - first_place))
-        records_before += size
-    table = small_table(placed.sparkSession, shifts, "_file string, _block long, _shift long")
-    return placed.join(table, ["_file", "_block"]).withColumn("row_id", F.expr("_place + _shift"))
+    splits = placed.groupBy("_file", "_block").agg(
+        F.min("_place").alias("first_place"), F.count("*").alias("size")
+    )
+    in_order = Window.partitionBy(F.lit(0)).orderBy("_file", "_block")
+    shift = F.sum("size").over(in_order) - F.col("size") + 1 - F.col("first_place")
+    shifts = stored(splits.select("_file", "_block", shift.alias("_shift")), "splits")
+    return placed.join(shifts, ["_file", "_block"]).withColumn("row_id", F.expr("_place + _shift"))
 
 
 def with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -35,6 +35,12 @@ def total_bytes(spark: SparkSession, path: str) -> int | None:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing its earlier content."""
     file_system, location = _locate(spark, path)

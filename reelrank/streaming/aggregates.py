@@ -4,20 +4,18 @@ None of them sets a watermark: a row counts however late it comes, and corrects
 A batch costs in proportion to its own rows, since the stored table is never read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.engagement import day_of_week, hour_of_day, hour_start
 from reelrank.operators.dimensions import daily_summary
 from reelrank.operators.interactions import parse_views
-from reelrank.sources.batch_store import KeyedTable
+from reelrank.sources.batch_store import KeyedTable, latest_wins
 from reelrank.streaming.job import StreamJob, exactly_once
 
-# The viewings of one user and video are spread over at most this many tasks.
-REPEAT_SALTS = 256
-
 
 def video_popularity_job(views: DataFrame, folder: str) -> StreamJob:
     """Keep each video's number of viewings and exact number of distinct viewers."""
@@ -75,17 +73,21 @@ def _with_first_meetings(views: DataFrame) -> DataFrame:
 
     Streams have no exact distinct count. Counting these rows gives one, with state spread over
     pairs instead of one growing set for a popular video. Streams do not drop duplicates before
-    shuffling, so a salted first step keeps an endlessly repeated pair from filling one task.
+    shuffling, so each task first does, without state, lest one repeated pair fill a task.
     """
-    salt = F.pmod(F.xxhash64("row_id"), F.lit(REPEAT_SALTS)).alias("salt")
-    thinned = views.select("user_id", "video_id", salt).dropDuplicates()
-    meetings = thinned.drop("salt").dropDuplicates()
+
+    def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    pairs = views.select("user_id", "video_id")
+    meetings = pairs.mapInArrow(distinct_pairs, pairs.schema).dropDuplicates()
     return views.withColumn("first_meeting", F.lit(False)).unionByName(
         meetings.withColumn("first_meeting", F.lit(True)), allowMissingColumns=True
     )
 
 
 def _upserting(aggregate: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
-    table = KeyedTable(aggregate.sparkSession, folder, key)
+    table = KeyedTable(aggregate.sparkSession, folder, latest_wins(key))
     table.create(aggregate.schema)
     return StreamJob(exactly_once(aggregate, table.store, table.upsert), table.read)

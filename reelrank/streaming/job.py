@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.operators.skew import fill_cores, underfills_cores
 from reelrank.session import new_work_folder, shuffle_partitions, write_table
+from reelrank.sources import files
 from reelrank.sources.batch_store import BatchStore
 
 REPLAY_BATCHES = 3
@@ -60,8 +61,9 @@ def exactly_once(
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Write a table as files in a folder and read them as a stream of a few batches."""
-    arrivals = write_table(fill_cores(rows, "row_id", at_least=batches), folder, "arrivals")
-    files_per_batch = math.ceil(len(arrivals.inputFiles()) / batches)
+    write_table(fill_cores(rows, "row_id", at_least=batches), folder, "arrivals")
+    data_files = files.file_count(rows.sparkSession, f"{folder}/arrivals") - 1
+    files_per_batch = max(math.ceil(data_files / batches), 1)
     reader = rows.sparkSession.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/arrivals")
 

@@ -36,7 +36,12 @@ def confidence_job(views: DataFrame, train_log: DataFrame, folder: str) -> Strea
     The log's ratio cap is stored with the starting matrix and holds for all later viewings.
     """
     spark, pair = views.sparkSession, ["user_id", "video_id"]
-    table = KeyedTable(spark, folder, pair)
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        measures = ("views", "new_views", "confidence")
+        return parts.groupBy(*pair).agg(*(F.sum(name).alias(name) for name in measures))
+
+    table = KeyedTable(spark, folder, add_up)
     if table.store.last_batch() < 0:
         cap = ratio_cap(parse_views(train_log))
         matrix = pair_confidence(prepare_log(train_log, cap))
@@ -45,12 +50,8 @@ def confidence_job(views: DataFrame, train_log: DataFrame, folder: str) -> Strea
     else:
         cap = table.store.read("cap").first().cap
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        measures = ("views", "new_views", "confidence")
-        return parts.groupBy(*pair).agg(*(F.sum(name).alias(name) for name in measures))
-
     def commit(batch: int, rows: DataFrame) -> None:
-        table.fold(batch, pair_confidence(rows).withColumn("new_views", F.col("views")), add_up)
+        table.upsert(batch, add_up(pair_confidence(rows).withColumn("new_views", F.col("views"))))
 
     arrivals = prepare_log(views, cap).select(*pair, "watch_ratio_clipped")
     return StreamJob(exactly_once(arrivals, table.store, commit), table.read)
@@ -65,7 +66,12 @@ def top_candidates_job(
     are all the state there is.
     """
     spark = candidates.sparkSession
-    table = KeyedTable(spark, folder, ["user_id"])
+
+    def best_lists(scored: DataFrame) -> DataFrame:
+        lists = rerank(select_top(scored, "select_score", count), "rerank_score", ["user_id"])
+        return lists.select(*StructType.fromDDL(_LIST_SCHEMA).names)
+
+    table = KeyedTable(spark, folder, best_lists)
     if table.store.last_batch() < 0:
         learned = score_table(
             prepare_log(train_log), "video_id", select_score=view_count(), rerank_score=mean_ratio()
@@ -73,12 +79,8 @@ def top_candidates_job(
         table.upsert(0, small_table(spark, [], _LIST_SCHEMA), scores=learned)
     scores = table.store.read("scores")
 
-    def best_lists(scored: DataFrame) -> DataFrame:
-        lists = rerank(select_top(scored, "select_score", count), "rerank_score", ["user_id"])
-        return lists.select(*StructType.fromDDL(_LIST_SCHEMA).names)
-
     def commit(batch: int, rows: DataFrame) -> None:
-        table.fold(batch, best_lists(with_scores(rows, scores)), best_lists)
+        table.upsert(batch, best_lists(with_scores(rows, scores)))
 
     arrivals = candidates.select("row_id", "user_id", "video_id")
     return StreamJob(exactly_once(arrivals, table.store, commit), table.read)

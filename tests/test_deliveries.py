@@ -2,10 +2,12 @@
 
 import csv
 import io
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelrank import cli
 from reelrank.plans.ingest import FeedTable
@@ -13,6 +15,7 @@ from reelrank.plans.merges import CategoryMerge, DailyMerge, PopularityMerge
 from reelrank.queries import deliveries_sql
 from reelrank.sources import batch_store, deliveries, feeds
 from reelrank.sources.data_folder import DataFolder
+from reelrank.sources.deliveries import ParsedFiles
 from tests.support import assert_same_rows, run_sql, stopped_before_commit, tuples
 
 # Every file body here is made up, and some are corrupted on purpose.
@@ -20,8 +23,13 @@ FILES_SCHEMA = "file_id long, body string"
 VIEW_HEADER = "user_id,video_id,watch_ratio,time,video_duration\n"
 
 fields = st.text(' ,"\\\n\r\t\0#\'a搞😀 \x85', max_size=5)
+
+# A carriage return that ends a record's only field counts as part of the line end.
+lines = st.lists(fields, min_size=1, max_size=4).filter(
+    lambda line: len(line) > 1 or not line[0].endswith("\r")
+)
 files = st.tuples(
-    st.lists(st.lists(fields, min_size=1, max_size=4), min_size=1, max_size=5),
+    st.lists(lines, min_size=1, max_size=5),
     st.sampled_from(["\n", "\r\n", "\n\r\n"]),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
@@ -36,16 +44,17 @@ def test_whatever_a_csv_writer_writes_is_read_back(table, specifications):
         csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(lines)
         bodies.append((file_id, text.getvalue()))
         expected += [(file_id, lines[0], n, line) for n, line in enumerate(lines[1:], start=1)]
-    records = deliveries.split_records(deliveries.with_header(table(FILES_SCHEMA, bodies)))
+    records = ParsedFiles.of_deliveries(table(FILES_SCHEMA, bodies)).records()
     assert tuples(records) == expected
 
 
 def test_a_stray_quote_spoils_no_other_record_and_long_fields_stay_whole(table):
     long_text = 'a "quoted" line,\n' * 100_000
     escaped = long_text.replace('"', '""')
-    body = f'id,text\n1,5" screen\n2,"{escaped}"\n3,"unclosed\n4,last'
-    records = deliveries.split_records(table(FILES_SCHEMA, [(1, body)])).collect()
-    assert [row.fields[1] for row in records] == ['5" screen', long_text, '"unclosed', "last"]
+    body = f'id,text\n1,5" screen\n2,"{escaped}"\n3,"closed" early\n4,last\n5,"unclosed'
+    records = tuples(ParsedFiles.of_deliveries(table(FILES_SCHEMA, [(1, body)])).records())
+    assert [fields[0] for *_, fields in records] == ["1", "2", "3", "4", "5"]
+    assert [records[place][-1][1] for place in (0, 1, 3)] == ['5" screen', long_text, "last"]
 
 
 class TestIngest:
@@ -54,12 +63,15 @@ class TestIngest:
             (1, VIEW_HEADER + "x,2,1,,\n\n1,2,0.5,,\nNA\n"),
             (2, "user_id,video_id,time\n1,2,\n"),
         ]
-        loaded = FeedTable(spark, feeds.VIEWS, str(tmp_path))
-        loaded.load(table(FILES_SCHEMA, bodies))
+        deliveries.land_files(table(FILES_SCHEMA, bodies), str(tmp_path / "landing zone"))
+        loaded = FeedTable(spark, feeds.VIEWS, str(tmp_path / "table"))
+        with mock.patch("reelrank.plans.ingest.FILES_PER_COMMIT", 1):
+            loaded.load_folder(str(tmp_path / "landing zone"))
         assert tuples(loaded.records()) == [(1, 2, 1, 2, 0.5, None, None)]
-        assert tuples(loaded.rejected_files()) == [
-            (2, "missing columns: video_duration,watch_ratio", bodies[1][1])
+        assert tuples(loaded.rejected_files().drop("path")) == [
+            (2, "missing columns: video_duration,watch_ratio")
         ]
+        assert tuples(loaded.rejected_lines()) == [(2, 0, "user_id,video_id,time"), (2, 1, "1,2,")]
         assert tuples(loaded.rejected_records().drop("header")) == [
             (1, 1, "unreadable keys: user_id", ["x", "2", "1", "", ""]),
             (1, 3, "unreadable keys: user_id,video_id", ["NA"]),
@@ -112,24 +124,65 @@ def test_merging_in_overlapping_batches_with_a_stop(
         merged.merge(batch)
         return merged.read()
 
-    merge(delivered.where("file_id >= 60"))
+    # Sums do not depend on the order of merges, but the first stored categories stay.
+    merge(delivered.where("file_id < 60" if kind is CategoryMerge else "file_id >= 60"))
     with stopped_before_commit():
         merge(delivered)
     merge(delivered)
     assert_same_rows(merge(delivered), run_sql(statement, awkward_folder))
 
 
+def test_a_stored_video_is_not_changed_by_a_lower_file_merged_later(spark, table, tmp_path):
+    header = ",".join(feeds.CAPTIONS.keys + feeds.CAPTIONS.required_values)
+    merged = CategoryMerge(spark, str(tmp_path / "table"))
+    merged.start(DataFolder(spark, str(tmp_path)).video_captions)
+    merged.merge(table(FILES_SCHEMA, [(20, f"{header}\n7,,,,pets,cats,")]))
+    merged.merge(table(FILES_SCHEMA, [(10, f"{header}\n7,,,,food,soup,hot")]))
+    assert tuples(merged.read()) == [(7, "pets", "cats", None, 20, 1)]
+
+
 def test_a_keyed_table_replaces_whole_keys_and_compacts(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_store, "MAX_LIVE_BATCHES", 2)
-    keyed = batch_store.KeyedTable(spark, str(tmp_path), ["key"])
+    keyed = batch_store.KeyedTable(spark, str(tmp_path), batch_store.latest_wins(["key"]))
     batches = [[(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [(3, "e"), (3, "f")], [(2, "g")]]
     for number, rows in enumerate(batches):
-        keyed.upsert(number, table("key int, value string", rows), log=spark.range(1))
+        of_like_size = table("key int, value string", rows).coalesce(1)
+        keyed.upsert(number, of_like_size, log=spark.range(1))
     assert keyed.store.batches("rows") == keyed.store.batches("log") == [2, 3]
     assert keyed.store.read("log").count() == len(batches)
 
     # A commit file that its writer never finished.
+    (tmp_path / "_commits" / ".latest.crc").unlink()
+    (tmp_path / "_commits" / "latest").write_text("[4, 3]")
     (tmp_path / "_commits" / "4").write_text('{"batch": 4, "tab')
     assert tuples(keyed.read()) == [(1, "d"), (2, "g"), (3, "e"), (3, "f")]
     with pytest.raises(ValueError, match="already committed"):
         keyed.upsert(3, table("key int, value string", []))
+
+    # A pointer that its writer never finished.
+    (tmp_path / "_commits" / "latest").write_text("[4")
+    assert keyed.store.last_batch() == 3
+    assert keyed.store.superseded("rows") == [f"{tmp_path}/rows/batch={n}" for n in (0, 1)]
+
+
+def test_small_batches_neither_read_the_large_table_nor_list_the_history(
+    spark, tmp_path, monkeypatch
+):
+    def add_up(parts):
+        return parts.groupBy("key").agg(F.sum("views").alias("views"))
+
+    def counts(keys):
+        return spark.range(keys).selectExpr("xxhash64(id) AS key", "1L AS views")
+
+    monkeypatch.setattr(batch_store, "MAX_LIVE_BATCHES", 3)
+    keyed = batch_store.KeyedTable(spark, str(tmp_path), add_up)
+    keyed.upsert(0, counts(50_000))
+    with (
+        mock.patch.object(batch_store.files, "list_names", side_effect=AssertionError),
+        mock.patch.object(keyed.store, "_read", wraps=keyed.store._read) as read,
+    ):
+        for number in range(1, 6):
+            keyed.upsert(number, counts(1))
+        assert keyed.store.last_batch() == 5
+    assert [call.args[1]["batches"] for call in read.call_args_list] == [[1, 2], [3, 4]]
+    assert tuples(keyed.read().groupBy("views").count()) == [(1, 49_999), (6, 1)]

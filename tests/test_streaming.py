@@ -14,7 +14,8 @@ from reelrank.sources.data_folder import DataFolder
 from reelrank.sources.deliveries import feed_deliveries, land_files
 from reelrank.streaming import aggregates, serving
 from reelrank.streaming.ingest import view_files_job
-from tests.support import assert_same_rows, configured, run_sql, stopped_before_commit
+from reelrank.streaming.job import replay
+from tests.support import assert_same_rows, configured, run_sql, stopped_before_commit, tuples
 
 
 @contextmanager
@@ -77,6 +78,15 @@ def test_tables_survive_stops(spark, awkward_folder, tmp_path, monkeypatch, job,
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
+def test_the_state_has_one_row_per_pair_and_one_per_video(spark, tmp_path):
+    views = spark.range(3000).selectExpr("id AS row_id", "id % 5 AS user_id", "id % 2 AS video_id")
+    job = aggregates.video_popularity_job(replay(views, str(tmp_path)), str(tmp_path / "table"))
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [2, 10]
+    assert tuples(job.read()) == [(0, 1500, 5), (1, 1500, 5)]
+
+
 def test_landing_files_are_loaded_once_and_stored_by_day(spark, awkward_folder, tmp_path):
     delivered = feed_deliveries(DataFolder(spark, awkward_folder).csv_deliveries, "views")
     landing = str(tmp_path / "landing")
