@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # The sketch misplaces a value by at most one in this many ranks.
 SKETCH_ACCURACY = 10_000
 
+# One task merges all sketches, so their number follows the cluster and not the data.
+SKETCHES_PER_CORE = 4
+
 # The most values that are ever sorted in one place.
 MAX_SORTED_VALUES = 100_000
 
@@ -27,7 +30,9 @@ def exact_quantile(
     max_sorted: int = MAX_SORTED_VALUES,
 ) -> float | None:
     """The linearly interpolated quantile of the non-null values, or None if there are none."""
-    values, search = rows.select(value.cast("double").alias("value")), _Search(accuracy, max_sorted)
+    tasks = SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    values = rows.select(value.cast("double").alias("value")).coalesce(tasks)
+    search = _Search(accuracy, max_sorted)
     count, bracket = values.agg(F.count("value"), search.bracket(quantile, quantile)).first()
     if count == 0:
         return None

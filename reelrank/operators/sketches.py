@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelrank.operators.interactions import CAP_QUANTILE, RATIO_CEILING, stack_named
 from reelrank.operators.quantiles import SKETCH_ACCURACY
 
-# 2^14 registers give a standard error of 0.8%. Small sets are stored sparsely and near exactly.
-HLL_PRECISION = 14
+# 2^12 registers give a standard error of 1.6%. Small sets are stored sparsely and near exactly.
+HLL_PRECISION = 12
 
 
 def approx_log_limits(views: DataFrame) -> DataFrame:
@@ -39,24 +39,18 @@ def approx_partner_counts(views: DataFrame) -> DataFrame:
 
 
 def frequent_videos(views: DataFrame, one_in: int = 1000) -> DataFrame:
-    """Rank the videos that hold at least one in ``one_in`` rows, without counting all videos.
+    """Rank the videos that hold at least one in ``one_in`` rows, in one pass over one column.
 
-    A Misra-Gries summary names a bounded set of suspects that is sure to hold them. A second
-    pass counts only the suspects, so the reported counts are in fact exact.
+    There are at most ``one_in`` of them, so each task hands on only that many counts. The total
+    is counted along and leads the list. The reported counts are in fact exact.
     """
-    suspects = views.freqItems(["video_id"], 1 / (2 * one_in)).first()[0]
-    total = views.count()
-    is_suspect = F.expr(f"video_id IN ({', '.join(map(str, suspects)) or 'NULL'})")
-    leaders = views.where(is_suspect).groupBy("video_id").count()
+    counts = views.rollup("video_id").count()
+    leaders = counts.orderBy(F.desc("count"), "video_id").limit(one_in + 1)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("count"), "video_id", "count")))
+    total = F.get("entries", 0)["count"].alias("total_rows")
     return (
-        leaders.where(F.col("count") * one_in >= total)
-        .agg(in_order.alias("entries"))
-        .select(F.posexplode("entries").alias("place", "entry"))
-        .select(
-            "entry.video_id",
-            F.col("entry.count").alias("approx_views"),
-            (F.col("place") + 1).alias("popularity_rank"),
-            F.lit(total).cast("long").alias("total_rows"),
-        )
+        leaders.agg(in_order.alias("entries"))
+        .select(F.posexplode("entries").alias("popularity_rank", "entry"), total)
+        .where(f"popularity_rank > 0 AND entry.count * {one_in} >= total_rows")
+        .selectExpr("entry.video_id", "entry.count AS approx_views", "popularity_rank", "total_rows")
     )
