@@ -14,7 +14,7 @@ from reelrank.plans.ingest import FeedTable
 from reelrank.plans.training import score_saved, train_recommender
 from reelrank.queries import deliveries, factors, features, logs, ranking, runs, streams, trees
 from reelrank.session import build_session, write_table
-from reelrank.settings import LOW_COST, Settings
+from reelrank.settings import LOW_COST, Settings, default_settings
 from reelrank.sources.data_folder import DataFolder, SourceError, read_log
 from reelrank.sources.feeds import FEEDS
 
@@ -76,9 +76,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or store the result of a ready-made query."""
-    result = named_queries()[options.name](spark, options.data)
+    query, offered = named_queries()[options.name], vars(options)
+    taken = inspect.signature(query).parameters.keys() & {"settings", "output"}
+    if options.settings and "settings" not in taken:
+        raise SystemExit(f"reelrank: {options.name} has no settings.")
+    result = query(spark, options.data, **{name: offered[name] for name in taken})
     if options.output:
-        write_table(result, options.output, options.name)
+        write_table(result, f"{options.output}/results", options.name)
     else:
         result.show(truncate=False)
 
@@ -88,7 +92,8 @@ def _data(spark: SparkSession, options: argparse.Namespace) -> DataFolder:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return options.settings.changed(LOW_COST) if options.low_cost else options.settings
+    settings = options.settings or default_settings()
+    return settings.changed(LOW_COST) if options.low_cost else settings
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -100,7 +105,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _changed_settings(text: str) -> Settings:
     try:
-        return Settings().changed(json.loads(text))
+        return default_settings().changed(json.loads(text))
     except (TypeError, ValueError, AttributeError) as problem:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
@@ -121,16 +126,15 @@ def _parser() -> argparse.ArgumentParser:
     run, train, query = add("run", _run), add("train", _train), add("query", _query)
     for sub in (run, train, query):
         sub.add_argument("--data", required=True, help="folder with the source tables")
-    for sub in (run, train):
-        sub.add_argument("--table", **assignments, help="another path for a table; empty if absent")
-        sub.add_argument("--low-cost", action="store_true", help="use samples of both logs")
         sub.add_argument(
             "--settings",
             type=_changed_settings,
-            default=Settings(),
             metavar="JSON",
             help='changes to the defaults, such as {"trees": {"round_budget": 100}}',
         )
+    for sub in (run, train):
+        sub.add_argument("--table", **assignments, help="another path for a table; empty if absent")
+        sub.add_argument("--low-cost", action="store_true", help="use samples of both logs")
     run.add_argument("--stop-after", choices=STAGES, default="metrics", help="last stage to do")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
 

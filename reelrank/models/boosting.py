@@ -1,37 +1,47 @@
 """The like classifier and the engagement regressor: boosted trees with early stopping.
 
-Spark ML can neither wait out a patience nor continue a fit. So the whole budget is fitted, every
-round is judged on the holdout, and the trees after the round that early stopping keeps are cut.
+A model starts from the best constant. Each round, Spark ML's tree learner fits one weighted tree
+to the Newton steps of the loss at the current margin, and the tree is added at the learning rate.
+Spark's own boosting cannot do this: it gives its first tree full weight, and has no patience.
 """
 
 import logging
-import re
+import math
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any, ClassVar, Self
 
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.columns import CANDIDATE_KEY
-from reelrank.functions.values import array_literal
+from reelrank.operators.quantiles import exact_quantile
 from reelrank.operators.sampling import in_holdout
 from reelrank.operators.validation import roc_auc
-from reelrank.session import shared_folder
+from reelrank.session import checkpointed
 from reelrank.settings import TreeSettings
 from reelrank.sources import files
 
 logger = logging.getLogger(__name__)
 
-Ensemble = GBTClassificationModel | GBTRegressionModel
+Tree = DecisionTreeRegressionModel
 
-_OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
+# One pass over the holdout judges at most this many rounds.
+ROUNDS_PER_PASS = 10
+
+# The rows' margins are stored again once this many trees have been added to them.
+ROUNDS_PER_CHECKPOINT = 40
+
+# Keeps the steps of rows that are nearly certain from growing without bound.
+MIN_CURVATURE = 0.01
 
 
 def best_rounds(curve: Sequence[float], patience: int, higher_is_better: bool) -> list[int]:
@@ -47,11 +57,21 @@ def best_rounds(curve: Sequence[float], patience: int, higher_is_better: bool) -
     return history
 
 
+@dataclass(frozen=True)
+class Loss:
+    """A loss's best constant, and its negative gradient and curvature at a row's ``margin``."""
+
+    start: float
+    gradient: Column
+    curvature: Column
+
+
 @dataclass(frozen=True)
 class BoostedTrees(ABC):
-    """The kept trees of one model, with its holdout ``curve`` up to where training stopped."""
+    """The constant and the kept trees of one model, and its holdout value in every fitted round."""
 
-    ensemble: Ensemble
+    start: float
+    ensemble: GBTRegressionModel
     curve: Sequence[float]
     best_so_far: Sequence[int]
     round_budget: int
@@ -60,45 +80,53 @@ class BoostedTrees(ABC):
     target: ClassVar[str]
     metric: ClassVar[str]
     higher_is_better: ClassVar[bool]
-    ensemble_type: ClassVar[type[Ensemble]]
 
     @staticmethod
     @abstractmethod
     def holdout(rows: DataFrame, settings: TreeSettings) -> Column:
         """Mark this model's validation rows among the joined training rows."""
 
-    @staticmethod
+    @classmethod
     @abstractmethod
-    def _learner(settings: TreeSettings) -> GBTClassifier | GBTRegressor:
-        """The estimator with this model's loss and seed."""
+    def _loss(cls, rows: DataFrame) -> Loss:
+        """This model's loss on the rows that it is fitted to."""
 
-    @staticmethod
+    @classmethod
     @abstractmethod
-    def _holdout_curve(ensemble: Ensemble, held_out: DataFrame) -> list[float]:
-        """The metric of the first tree, of the first two, and so on."""
+    def _judge(cls, held_out: DataFrame, margins: Sequence[Column]) -> list[float]:
+        """The holdout metric of each margin."""
 
+    @staticmethod
     @abstractmethod
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add this model's ``<name>_score`` to rows with ``features``."""
+    def _prediction(margin: Column) -> Column:
+        """What a margin predicts."""
 
     @classmethod
     def fit(cls, rows: DataFrame, held_out: Column, settings: TreeSettings) -> Self:
-        """Fit on the rows outside the holdout, and keep the round that is best inside it."""
-        shared_folder(rows.sparkSession)
-        learner = cls._learner(settings).setParams(
-            labelCol=cls.target,
-            maxIter=settings.round_budget,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(float(settings.feature_fraction)),
+        """Fit on the rows outside the holdout until the patience or the budget runs out.
+
+        Rounds are judged a few at a time, but never more than are due in any case.
+        """
+        loss, rate = cls._loss(rows.where(~held_out)), settings.learning_rate
+        seed = getattr(settings, f"{cls.name}_seed")
+        rows = rows.select(
+            cls.target, "features", held_out.alias("held_out"), F.lit(loss.start).alias("margin")
         )
-        ensemble = learner.fit(rows.where(~held_out))
-        curve = cls._holdout_curve(ensemble, rows.where(held_out))
-        history = best_rounds(curve, settings.patience, cls.higher_is_better)
-        kept = _first_trees(ensemble, history[-1], rows.sparkSession.sparkContext)
-        model = cls(kept, curve[: len(history)], history, settings.round_budget)
+        trees, curve, history, stored = [], [], [1], 0
+        while due := min(history[-1] + settings.patience, settings.round_budget) - len(trees):
+            if len(trees) - stored >= ROUNDS_PER_CHECKPOINT:
+                rows, stored = checkpointed(_advance(rows, trees[stored:], rate)), len(trees)
+            for _ in range(min(due, ROUNDS_PER_PASS)):
+                fitting = _advance(rows.where("not held_out"), trees[stored:], rate)
+                trees.append(_fit_tree(fitting, loss, settings, seed + len(trees)))
+
+            judged = _advance(rows.where("held_out"), trees[stored : len(curve)], rate)
+            curve += cls._judge(*_margins_by_round(judged, trees[len(curve) :], rate))
+            history = best_rounds(curve, settings.patience, cls.higher_is_better)
+            logger.info("%s, round %d: %s %.6f", cls.name, len(curve), cls.metric, curve[-1])
+
+        kept = _ensemble(rows.sparkSession, trees[: history[-1]], rate)
+        model = cls(loss.start, kept, curve, history, settings.round_budget)
         logger.info("Fitted the %s: %s", cls.name, model.summary())
         return model
 
@@ -107,30 +135,43 @@ class BoostedTrees(ABC):
         """The number of kept trees."""
         return self.best_so_far[-1]
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add this model's ``<name>_score`` to rows with ``features``."""
+        name = f"{self.name}_score"
+        scored = self.ensemble.transform(rows, {self.ensemble.predictionCol: name})
+        return scored.withColumn(name, self._prediction(F.col(name) + self.start))
+
     def summary(self) -> dict[str, Any]:
-        """The round budget, the best round and the holdout metric at that round."""
+        """The round budget, the rounds fitted, the best one and its holdout metric."""
         return {
             "round_budget": self.round_budget,
+            "rounds_fitted": len(self.curve),
             "best_round": self.best_round,
             self.metric: self.curve[self.best_round - 1],
         }
 
-    def split_counts(self) -> Counter[int]:
-        """How often the kept trees split on each feature, by its place in the vector."""
-        return Counter(map(int, re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString)))
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees and their training record into the folder, under the model's name."""
         self.ensemble.write().overwrite().save(f"{folder}/{self.name}")
-        record = {"curve": self.curve, "best_so_far": self.best_so_far} | self.summary()
-        files.write_json(spark, f"{folder}/{self.name}.json", record)
+        record = {name: getattr(self, name) for name in _RECORDED}
+        files.write_json(spark, f"{folder}/{self.name}.json", record | self.summary())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` wrote."""
-        ensemble = cls.ensemble_type.load(f"{folder}/{cls.name}")
+        ensemble = GBTRegressionModel.load(f"{folder}/{cls.name}")
         record = files.read_json(spark, f"{folder}/{cls.name}.json")
-        return cls(ensemble, record["curve"], record["best_so_far"], record["round_budget"])
+        return cls(ensemble=ensemble, **{name: record[name] for name in _RECORDED})
+
+    @classmethod
+    def split_counts(cls, spark: SparkSession, folder: str) -> Counter[int]:
+        """How often the trees saved in a folder split on each place of the feature vector."""
+        nodes = spark.read.parquet(f"{folder}/{cls.name}/data")
+        inner = nodes.where(F.col("nodeData.leftChild") >= 0)
+        return Counter(dict(inner.groupBy("nodeData.split.featureIndex").count().collect()))
+
+
+_RECORDED = ("start", "curve", "best_so_far", "round_budget")
 
 
 class LikeClassifier(BoostedTrees):
@@ -140,41 +181,30 @@ class LikeClassifier(BoostedTrees):
     target = "liked"
     metric = "holdout_auc"
     higher_is_better = True
-    ensemble_type = GBTClassificationModel
 
     @staticmethod
     def holdout(rows: DataFrame, settings: TreeSettings) -> Column:
         fraction, seed = settings.holdout_fraction, settings.classifier_seed
         return in_holdout(rows, CANDIDATE_KEY, fraction, seed, label="liked")
 
-    @staticmethod
-    def _learner(settings: TreeSettings) -> GBTClassifier:
-        return GBTClassifier(lossType="logistic", seed=settings.classifier_seed)
-
-    @staticmethod
-    def _holdout_curve(ensemble: Ensemble, held_out: DataFrame) -> list[float]:
-        """Exact AUCs from one pass: a row's margin is the running sum of the leaves it falls in.
+    @classmethod
+    def _loss(cls, rows: DataFrame) -> Loss:
+        likes, total = rows.agg(F.count_if(F.col(cls.target) == 1), F.count("*")).first()
+        chance = cls._prediction(F.col("margin"))
+        curvature = F.greatest(chance * (1 - chance), F.lit(MIN_CURVATURE))
+        log_odds = math.log((likes + 0.5) / (total - likes + 0.5))
+        return Loss(log_odds, F.col(cls.target) - chance, curvature)
 
-        A holdout of a single class cannot tell rounds apart, and counts as 0.5 throughout.
-        """
-        leaf_values = array_literal(_weighted_leaves(ensemble), "array<double>")
-        step = leaf_values[F.col("tree")][F.col("leaf").cast("int")]
-        so_far = Window.partitionBy(*CANDIDATE_KEY).orderBy("tree")
-        margins = (
-            _with_outputs(ensemble, leafCol="leaves")
-            .transform(held_out)
-            .select(*CANDIDATE_KEY, "liked", vector_to_array("leaves", "float32").alias("leaves"))
-            .repartition(*CANDIDATE_KEY)
-            .select(*CANDIDATE_KEY, "liked", F.posexplode_outer("leaves").alias("tree", "leaf"))
-            .select("tree", "liked", F.sum(step).over(so_far).alias("margin"))
-        )
-        aucs = roc_auc(margins, "margin", "tree").dropna().select("tree", "auc")
-        by_tree = dict(aucs.collect())
-        return [by_tree.get(tree, 0.5) for tree in range(ensemble.getNumTrees)]
+    @classmethod
+    def _judge(cls, held_out: DataFrame, margins: Sequence[Column]) -> list[float]:
+        """Exact AUCs. A holdout of a single class cannot tell rounds apart, and counts as 0.5."""
+        by_round = held_out.select("liked", F.posexplode(F.array(*margins)).alias("round", "margin"))
+        aucs = dict(roc_auc(by_round, "margin", "round").dropna().select("round", "auc").collect())
+        return [aucs.get(number, 0.5) for number in range(len(margins))]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        scored = _with_outputs(self.ensemble, probabilityCol="classifier_score").transform(rows)
-        return scored.withColumn("classifier_score", vector_to_array("classifier_score")[1])
+    @staticmethod
+    def _prediction(margin: Column) -> Column:
+        return 1 / (1 + F.exp(-margin))
 
 
 class EngagementRegressor(BoostedTrees):
@@ -184,48 +214,76 @@ class EngagementRegressor(BoostedTrees):
     target = "watch_ratio_clipped"
     metric = "holdout_mae"
     higher_is_better = False
-    ensemble_type = GBTRegressionModel
 
     @staticmethod
     def holdout(rows: DataFrame, settings: TreeSettings) -> Column:
         return in_holdout(rows, CANDIDATE_KEY, settings.holdout_fraction, settings.regressor_seed)
 
-    @staticmethod
-    def _learner(settings: TreeSettings) -> GBTRegressor:
-        return GBTRegressor(lossType="absolute", seed=settings.regressor_seed)
-
-    @staticmethod
-    def _holdout_curve(ensemble: Ensemble, held_out: DataFrame) -> list[float]:
-        return list(ensemble.evaluateEachIteration(held_out, "absolute"))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        return _with_outputs(self.ensemble, predictionCol="regressor_score").transform(rows)
-
-
-BOTH_MODELS = (LikeClassifier, EngagementRegressor)
-
-
-def _with_outputs(ensemble: Ensemble, **columns: str) -> Ensemble:
-    """A copy of the ensemble that computes the named output columns and no others."""
-    outputs = filter(ensemble.hasParam, _OUTPUT_PARAMS)
-    return ensemble.copy({ensemble.getParam(name): columns.get(name, "") for name in outputs})
-
+    @classmethod
+    def _loss(cls, rows: DataFrame) -> Loss:
+        """Absolute loss has no curvature, so take that of a parabola that lies above it.
 
-def _weighted_leaves(ensemble: Ensemble) -> list[list[float]]:
-    """What each leaf of each tree adds to the margin, in the order in which Spark numbers them."""
-    trees = re.split(r"Tree \d+ \(weight", ensemble.toDebugString)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, ensemble.treeWeights, strict=True)
-    ]
+        A leaf then moves towards the median of its residuals, the faster the farther they are.
+        """
+        target = F.col(cls.target)
+        median = exact_quantile(rows, target, 0.5)
+        spread = rows.agg(F.avg(F.abs(target - median)).cast("float")).first()[0] or 1.0
+        residual = target - F.col("margin")
+        return Loss(median, F.signum(residual), 1 / F.greatest(F.abs(residual), F.lit(spread)))
 
+    @classmethod
+    def _judge(cls, held_out: DataFrame, margins: Sequence[Column]) -> list[float]:
+        errors = (F.avg(F.abs(F.col(cls.target) - margin)) for margin in margins)
+        return list(held_out.agg(*errors).first())
 
-def _first_trees(ensemble: Ensemble, count: int, context: SparkContext) -> Ensemble:
-    """The ensemble cut after ``count`` trees. Only the JVM side has a constructor for that."""
-    if count == ensemble.getNumTrees:
-        return ensemble
-    whole = ensemble._java_obj
-    parts = [whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()]
-    if isinstance(ensemble, GBTClassificationModel):
-        parts.append(whole.numClasses())
-    return type(ensemble)(getattr(context._jvm, whole.getClass().getName())(*parts))
+    @staticmethod
+    def _prediction(margin: Column) -> Column:
+        return margin
+
+
+MODELS = {kind.name: kind for kind in (LikeClassifier, EngagementRegressor)}
+
+
+def _fit_tree(rows: DataFrame, loss: Loss, settings: TreeSettings, seed: int) -> Tree:
+    """Weighted least squares makes each leaf its rows' summed gradient over summed curvature."""
+    step = (loss.gradient / loss.curvature).alias("label")
+    learner = RandomForestRegressor(
+        weightCol="weight",
+        numTrees=1,
+        bootstrap=False,
+        featureSubsetStrategy=str(float(settings.feature_fraction)),
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=seed,
+    )
+    return learner.fit(rows.select(step, loss.curvature.alias("weight"), "features")).trees[0]
+
+
+def _advance(rows: DataFrame, trees: Sequence[Tree], rate: float) -> DataFrame:
+    """Add the trees' steps to the rows' ``margin``."""
+    if not trees:
+        return rows
+    stepped = _ensemble(rows.sparkSession, trees, rate).transform(rows)
+    return stepped.withColumn("margin", F.expr("margin + prediction")).drop("prediction")
+
+
+def _margins_by_round(
+    rows: DataFrame, trees: Sequence[Tree], rate: float
+) -> tuple[DataFrame, list[Column]]:
+    """The rows with each tree's step, and their margin after each tree."""
+    for number, tree in enumerate(trees):
+        rows = tree.transform(rows).withColumnRenamed("prediction", f"step_{number}")
+    steps = (rate * F.col(f"step_{number}") for number in range(len(trees)))
+    return rows, list(accumulate(steps, initial=F.col("margin")))[1:]
+
+
+def _ensemble(spark: SparkSession, trees: Sequence[Tree], rate: float) -> GBTRegressionModel:
+    """The trees as one model, by a public JVM constructor that has no Python wrapper."""
+    gateway = spark.sparkContext._gateway
+    package = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for place, tree in enumerate(trees):
+        members[place], weights[place] = tree._java_obj, float(rate)
+    return GBTRegressionModel(package.GBTRegressionModel("boosted_trees", members, weights))

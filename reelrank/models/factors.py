@@ -6,20 +6,27 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot_product, is_complete
-from reelrank.operators.interactions import index_ids, pair_confidence, stack_named
+from reelrank.operators.interactions import pair_confidence, stack_named
 from reelrank.operators.skew import star_join
-from reelrank.session import checkpointed, small_table, together, write_table
+from reelrank.session import small_table, stored, together, write_table
 from reelrank.settings import FactorSettings
 
-# ALS gets a block per core, and more where a block would hold more pairs than this.
-PAIRS_PER_BLOCK = 2_000_000
+# ALS cuts the matrix into blocks x blocks tiles, so the blocks grow with the root of the pairs,
+# unless the ids of one block would then be too many to hold their vectors in a task.
+PAIRS_PER_TILE = 100_000
+IDS_PER_BLOCK = 500_000
+
+# Ids are numbered within this many hash buckets.
+ID_BUCKETS = 1021
 
 CHECKPOINT_INTERVAL = 5
 
+SIDES = ("user", "video")
+
 # Spark weighs a pair by 1 + rating, but counts a rating of 0 as never viewed.
 SMALLEST_RATING = 1e-6
 
@@ -78,20 +85,23 @@ class Factors:
 class ConfidenceMatrix:
     """A training log as the matrix that ALS factorises, built once for any number of fits.
 
-    Spark's ALS takes 32-bit ids only, so rows and columns are the ids' dense indexes.
+    Spark's ALS takes 32-bit ids only, so rows and columns are indexes that the ids are given.
     """
 
     def __init__(self, interactions: DataFrame) -> None:
         self.spark = interactions.sparkSession
-        self._ids = index_ids(interactions)
-        indexed = star_join(
-            pair_confidence(interactions).withColumn("pair", F.xxhash64("user_id", "video_id")),
-            ("user_id", self._index("user")),
-            ("video_id", self._index("video")),
-            spread_by="pair",
+        pairs = stored(pair_confidence(interactions).drop("views"), "pairs")
+        self.pairs = pairs.withColumn("pair", F.xxhash64("user_id", "video_id"))
+        self.pair_count, *indexes = together(
+            self.spark, pairs.count, *(partial(_index_ids, pairs, side) for side in SIDES)
         )
-        self.pairs = checkpointed(indexed.drop("views"))
-        self.pair_count = self.pairs.count()
+        self._indexes = dict(zip(SIDES, indexes, strict=True))
+
+    def block_count(self, settings: FactorSettings) -> int:
+        """Into how many blocks ALS cuts the users, and likewise the videos."""
+        ids = max(together(self.spark, *(index.count for index in self._indexes.values())))
+        needed = max(math.sqrt(self.pair_count / PAIRS_PER_TILE), ids / IDS_PER_BLOCK)
+        return max(settings.min_blocks, math.ceil(needed))
 
     def factorise(self, settings: FactorSettings) -> Factors:
         """Fit the factors. Equal seeds start from equal vectors; an empty matrix gives none."""
@@ -99,8 +109,9 @@ class ConfidenceMatrix:
             none = small_table(self.spark, [], "id int, features array<float>")
             return self._with_original_ids(none, none, settings.factor_count)
 
-        cores = self.spark.sparkContext.defaultParallelism
-        blocks = max(cores, math.ceil(self.pair_count / PAIRS_PER_BLOCK))
+        blocks = self.block_count(settings)
+        indexes = ((f"{side}_id", index) for side, index in self._indexes.items())
+        indexed = star_join(self.pairs, *indexes, spread_by="pair")
         rating = F.greatest(F.col("confidence") - 1, F.lit(SMALLEST_RATING))
         model = ALS(
             implicitPrefs=True,
@@ -114,7 +125,7 @@ class ConfidenceMatrix:
             checkpointInterval=CHECKPOINT_INTERVAL,
             userCol="user_index",
             itemCol="video_index",
-        ).fit(self.pairs.withColumn("rating", rating))
+        ).fit(indexed.withColumn("rating", rating))
         return self._with_original_ids(model.userFactors, model.itemFactors, settings.factor_count)
 
     def weighted_error(self, factors: Factors) -> float:
@@ -127,8 +138,8 @@ class ConfidenceMatrix:
         correction = F.sum(F.col("confidence") * (1 - score) ** 2 - score**2)
         user_gram, video_gram, viewed = together(
             self.spark,
-            partial(_gram_matrix, factors.users, "user_factors", factors.size),
-            partial(_gram_matrix, factors.videos, "video_factors", factors.size),
+            partial(gram_matrix, factors.users, "user_factors", factors.size),
+            partial(gram_matrix, factors.videos, "video_factors", factors.size),
             factors.score(self.pairs, spread_by="pair").agg(correction).first,
         )
         return max(float(np.vdot(user_gram, video_gram)) + (viewed[0] or 0.0), 0.0)
@@ -136,7 +147,7 @@ class ConfidenceMatrix:
     def plain_errors(self) -> tuple[float, float]:
         """The errors of scoring everything 0, and of the best single score for each video."""
         total = F.col("total")
-        absent_users = self._index("user").count() - F.col("viewers")
+        absent_users = self._indexes["user"].count() - F.col("viewers")
         zero, baseline = (
             self.pairs.groupBy("video_id")
             .agg(F.sum("confidence").alias("total"), F.count("*").alias("viewers"))
@@ -145,21 +156,25 @@ class ConfidenceMatrix:
         )
         return zero or 0.0, baseline or 0.0
 
-    def _index(self, side: str) -> DataFrame:
-        too_many = F.raise_error(f"ALS takes at most 2^31 distinct {side}s.")
-        index = F.coalesce(F.col("dense_index").try_cast("int"), too_many)
-        ids = self._ids.where(F.col("side") == side)
-        return ids.select(F.col("entity_id").alias(f"{side}_id"), index.alias(f"{side}_index"))
-
     def _with_original_ids(self, users: DataFrame, videos: DataFrame, size: int) -> Factors:
         def table(side: str, fitted: DataFrame) -> DataFrame:
             vectors = fitted.toDF(f"{side}_index", f"{side}_factors")
-            return self._index(side).join(vectors, f"{side}_index").drop(f"{side}_index")
+            return self._indexes[side].join(vectors, f"{side}_index").drop(f"{side}_index")
 
         return Factors(table("user", users), table("video", videos), size)
 
 
-def _gram_matrix(table: DataFrame, vector: str, size: int) -> np.ndarray:
+def _index_ids(pairs: DataFrame, side: str) -> DataFrame:
+    """Give each id of a side a small index that depends only on which ids there are."""
+    key = f"{side}_id"
+    bucket = F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(key)).cast("long") - 1
+    too_many = F.raise_error(f"ALS takes at most about 2^31 distinct {side}s.")
+    index = F.coalesce((place * ID_BUCKETS + bucket).try_cast("int"), too_many)
+    return stored(pairs.select(key).distinct().withColumn(f"{side}_index", index), "index")
+
+
+def gram_matrix(table: DataFrame, vector: str, size: int) -> np.ndarray:
     """The sum of each vector's outer product with itself."""
     products = ", ".join(f"sum(double(value) * {vector}[{place}])" for place in range(size))
     elements = table.select(vector, F.posexplode(vector).alias("place", "value"))

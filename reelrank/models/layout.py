@@ -1,4 +1,10 @@
-"""The order and encoding of the trees' features, learned once and shared by all scoring."""
+"""The order and encoding of the trees' features, learned once and shared by all scoring.
+
+A Spark tree takes no more levels of an unordered feature than it has bins. A *wide* feature, which
+has more, reaches the trees as a number instead: how far its level's smoothed like rate lies from
+the overall rate. Those numbers are a table, so there may be any number of levels. Only levels with
+too few training rows are pooled with the unseen ones.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from reelrank.functions.engagement import UNKNOWN_TIME_PART
-from reelrank.functions.values import quoted
+from reelrank.functions.values import named, quoted
 from reelrank.operators.encoding import place_among
 from reelrank.operators.enrichment import select_features, unordered_side_features
-from reelrank.operators.levels import gap_levels, melt_levels
-from reelrank.operators.skew import top_per_key
+from reelrank.operators.levels import PRIOR_ROWS, gap_levels, melt_levels
+from reelrank.operators.skew import star_join
 
 TIME_LEVELS = {
     "hour_of_day": [str(hour) for hour in range(UNKNOWN_TIME_PART, 24)],
@@ -22,46 +28,94 @@ TIME_LEVELS = {
 }
 
 
+def level_lifts(
+    evidence: DataFrame, users: DataFrame, videos: DataFrame, like_rate: float, min_rows: int
+) -> DataFrame:
+    """Per unordered side ``feature`` and ``level_value``: its ``rows`` and, unless rare, ``lift``.
+
+    The evidence has ``profile_row``, ``video_id`` and ``liked``, and should hold no holdout row.
+    """
+
+    def side(key: str, table: DataFrame) -> DataFrame:
+        names = unordered_side_features(table)
+        totals = evidence.groupBy(key).agg(F.count("*").alias("rows"), F.sum("liked").alias("likes"))
+        described = totals.join(table.selectExpr(key, *map(quoted, names)), key, "left")
+        return melt_levels(described, names, "rows", "likes")
+
+    rows = F.col("rows")
+    lift = (F.col("likes") - like_rate * rows) / (rows + PRIOR_ROWS)
+    return (
+        side("profile_row", users.withColumnRenamed("row_id", "profile_row"))
+        .unionByName(side("video_id", videos))
+        .groupBy("feature", "level_value")
+        .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"))
+        .withColumn("lift", F.when(rows >= min_rows, lift))
+    )
+
+
 @dataclass(frozen=True)
 class FeatureLayout:
-    """Feature ``names`` in vector order, and the kept ``levels`` of the unordered ones.
+    """Feature ``names`` in vector order, and how the unordered ones become numbers.
 
-    Kept levels are numbered from 1. Rare and unseen levels share the number 0, since a Spark
-    tree takes no more levels than it has bins. That also keeps the layout small.
+    The ``levels`` of a narrow feature are numbered from 1, and the others share 0. ``wide`` gives
+    each wide feature's lift for an unlisted user or video. ``pooled_shares`` reports how many of
+    each side feature's training rows have a rare level.
     """
 
     names: Sequence[str]
     levels: Mapping[str, Sequence[str]]
+    wide: Mapping[str, float]
+    pooled_shares: Mapping[str, float]
 
     @classmethod
-    def learn(cls, users: DataFrame, videos: DataFrame, max_bins: int) -> "FeatureLayout":
-        """Keep the levels with most training rows, as told by the feature tables' own counts."""
-        levels = (
-            TIME_LEVELS
-            | _commonest_levels(users, "user_agg_interactions", max_bins)
-            | _commonest_levels(videos, "video_agg_views", max_bins)
+    def learn(
+        cls, users: DataFrame, videos: DataFrame, lifts: DataFrame, bins: int
+    ) -> "FeatureLayout":
+        """Tell narrow features from wide ones, for trees with so many bins."""
+        gaps, common = gap_levels(users) | gap_levels(videos), F.col("lift").isNotNull()
+        gap_of = F.create_map(*(F.lit(part) for entry in gaps.items() for part in entry))
+        is_gap = F.col("level_value") == gap_of[F.col("feature")]
+        features = lifts.groupBy("feature").agg(
+            F.count_if(common & ~is_gap).alias("levels"),
+            F.coalesce(F.max(F.when(is_gap, F.col("lift"))), F.lit(0.0)).alias("gap_lift"),
+            (F.sum(F.when(common, 0).otherwise(F.col("rows"))) / F.sum("rows")).alias("pooled"),
         )
-        return cls([*select_features(users, videos), "als_score"], levels).within(max_bins)
+        features = sorted(features.collect())
+        wide = {row.feature: row.gap_lift for row in features if row.levels + 2 > bins}
 
-    def within(self, bins: int) -> "FeatureLayout":
-        """The same layout with no feature needing more than ``bins`` numbers."""
-        levels = {name: kept[: bins - 1] for name, kept in self.levels.items()}
-        return FeatureLayout(self.names, levels)
+        levels = {name: kept for name, kept in TIME_LEVELS.items() if len(kept) < bins}
+        levels |= {name: [gap] for name, gap in gaps.items() if name not in wide}
+        listed = lifts.where(common & ~is_gap & F.col("feature").isin(list(levels)))
+        for name, level in sorted(listed.select("feature", "level_value").collect()):
+            levels[name].append(level)
+        pooled_shares = {row.feature: row.pooled for row in features}
+        return cls([*select_features(users, videos), "als_score"], levels, wide, pooled_shares)
 
     def encode(self, table: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Turn the named features of a table into finite numbers."""
+        """Turn the named features of a table, but for wide ones, into finite numbers."""
         numbers = {}
         for name in names:
             data_type = table.schema[name].dataType
             if name in self.levels:
                 numbers[name] = place_among(self.levels[name], name, data_type)
-            elif isinstance(data_type, FractionalType):
+            elif isinstance(data_type, FractionalType) and name not in self.wide:
                 numbers[name] = F.expr("if(abs({0}) < double('inf'), {0}, 0)".format(quoted(name)))
         return table.withColumns(numbers)
 
-    def gaps(self) -> dict[str, int]:
-        """The numbers of an unlisted user's or video's levels, which are always kept first."""
-        return dict.fromkeys(self.levels, 1)
+    def encode_wide(self, table: DataFrame, lifts: DataFrame, key: str) -> DataFrame:
+        """Replace the wide features of a table with a unique key by their levels' lifts."""
+        levels, pages, numbers = {}, {}, {}
+        for place, name in enumerate(name for name in self.wide if name in table.columns):
+            level, lift = f"_level_{place}", f"_lift_{place}"
+            page = lifts.where(F.col("feature") == name)
+            pages[level] = page.selectExpr(f"level_value AS {level}", f"lift AS {lift}")
+            levels[level], numbers[name] = named(name).cast("string"), F.coalesce(lift, F.lit(0.0))
+        joined = star_join(table.withColumns(levels), *pages.items(), spread_by=key)
+        return joined.withColumns(numbers).selectExpr(*map(quoted, table.columns))
+
+    def gaps(self) -> dict[str, float]:
+        """The numbers of an unlisted user's or video's levels; a narrow feature lists it first."""
+        return dict.fromkeys(self.levels, 1) | dict(self.wide)
 
     def as_vector(self, array: Column) -> Column:
         """Encoded features as a vector, marked so that trees know the unordered ones."""
@@ -75,20 +129,3 @@ class FeatureLayout:
             else:
                 numeric.append({"idx": index, "name": name})
         return {"num_attrs": len(self.names), "attrs": {"nominal": nominal, "numeric": numeric}}
-
-
-def _commonest_levels(table: DataFrame, weight: str, limit: int) -> dict[str, list[str]]:
-    """Per unordered feature, the level of a missing row and then the heaviest other ones."""
-    weighed = (
-        melt_levels(table.where(F.col(weight) > 0), unordered_side_features(table), weight)
-        .groupBy("feature", "level_value")
-        .agg(F.sum(weight).alias("rows"))
-    )
-    order = [F.desc("rows"), "level_value"]
-    heaviest = top_per_key(weighed, "feature", order, limit, "place", spread_by="level_value")
-
-    levels = {name: [level] for name, level in gap_levels(table).items()}
-    for _, name, level in sorted(heaviest.select("place", "feature", "level_value").collect()):
-        if level != levels[name][0]:
-            levels[name].append(level)
-    return levels

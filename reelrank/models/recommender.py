@@ -1,17 +1,19 @@
 """Everything that a training run learns, as one object that can score, be saved and be loaded."""
 
+import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.columns import CANDIDATE_KEY, TARGETS
-from reelrank.models.boosting import BOTH_MODELS, BoostedTrees
+from reelrank.models.boosting import MODELS, BoostedTrees
 from reelrank.models.factors import Factors
-from reelrank.models.layout import FeatureLayout
+from reelrank.models.layout import FeatureLayout, level_lifts
 from reelrank.operators.enrichment import (
     VIEW_FEATURES,
     fill_duration,
@@ -22,13 +24,21 @@ from reelrank.operators.enrichment import (
     with_profile_rows,
 )
 from reelrank.operators.interactions import median_duration
-from reelrank.session import checkpointed, small_table, together
+from reelrank.session import checkpointed, small_table, together, write_table
 from reelrank.settings import TreeSettings
 from reelrank.sources import files
 
 MANIFEST = "recommender.json"
 SUMMARY = "summary.json"
 
+# The feature tables as they are built, and as the trees read them.
+PLAIN_TABLES = ("user_features", "video_features")
+ENCODED_TABLES = ("models/user_inputs", "models/video_inputs")
+
+# Training rows are dealt into a partition per so many rows, and into a few even if they are few.
+ROWS_PER_PARTITION = 200_000
+FEW_ROWS, FEW_PARTITIONS = 10_000, 8
+
 IMPORTANCE_SCHEMA = (
     "model_name string, feature string, split_count long, importance_rank int, trees int"
 )
@@ -44,18 +54,30 @@ class FeatureTables:
     factors: Factors
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, factor_count: int) -> "FeatureTables":
+    def load(
+        cls, spark: SparkSession, folder: str, factor_count: int, names: Sequence[str] = PLAIN_TABLES
+    ) -> "FeatureTables":
         """Open the four tables in a folder."""
-        users = spark.read.parquet(f"{folder}/user_features")
-        videos = spark.read.parquet(f"{folder}/video_features")
+        users, videos = (spark.read.parquet(f"{folder}/{name}") for name in names)
         return cls(folder, users, videos, Factors.load(spark, folder, factor_count))
 
+    def encoded(self, layout: FeatureLayout, lifts: DataFrame) -> "FeatureTables":
+        """Store and return the tables with every feature turned into its number."""
+
+        def store(table: DataFrame, key: str, name: str) -> DataFrame:
+            numbers = layout.encode(filled_features(table), side_features(table))
+            return write_table(layout.encode_wide(numbers, lifts, key), self.folder, name)
+
+        sides = zip((self.users, self.videos), ("row_id", "video_id"), ENCODED_TABLES, strict=True)
+        users, videos = together(lifts.sparkSession, *(partial(store, *side) for side in sides))
+        return replace(self, users=users, videos=videos)
+
     def vectorise(self, views: DataFrame, layout: FeatureLayout) -> DataFrame:
-        """Add ``profile_row``, ``cold``, ``als_score`` and ``features`` to parsed views."""
+        """From encoded tables, add ``profile_row``, ``cold``, ``als_score`` and ``features``."""
         joined = join_feature_arrays(
             layout.encode(views, VIEW_FEATURES),
-            layout.encode(filled_features(self.users), side_features(self.users)),
-            layout.encode(filled_features(self.videos), side_features(self.videos)),
+            self.users,
+            self.videos,
             layout.gaps(),
             user_extras=[self.factors.users],
             video_extras=[self.factors.videos],
@@ -67,7 +89,7 @@ class FeatureTables:
 
 @dataclass(frozen=True)
 class Recommender:
-    """Feature tables, layout and tree models. Every training gives a new ``version``."""
+    """Encoded feature tables, layout and tree models. Every training gives a new ``version``."""
 
     tables: FeatureTables
     layout: FeatureLayout
@@ -75,6 +97,11 @@ class Recommender:
     training_duration: float | None
     version: str
 
+    @property
+    def score_columns(self) -> list[str]:
+        """The columns that scoring adds."""
+        return ["als_score", *(f"{model.name}_score" for model in self.models)]
+
     def score_log(self, views: DataFrame) -> DataFrame:
         """Score a whole parsed log; missing durations take that log's own median."""
         return self._score(impute_duration(views, self.tables.users))
@@ -91,18 +118,17 @@ class Recommender:
 
     def feature_importance(self) -> DataFrame:
         """Every model's features ranked by their number of splits, unused ones included."""
-        rows = []
+        spark, rows = self.tables.users.sparkSession, []
         for model in self.models:
-            counts = model.split_counts()
+            counts = model.split_counts(spark, f"{self.tables.folder}/models")
             ranked = sorted((-counts[place], name) for place, name in enumerate(self.layout.names))
             for rank, (negated, name) in enumerate(ranked, start=1):
                 rows.append((model.name, name, -negated, rank, model.best_round))
-        return small_table(self.tables.users.sparkSession, rows, IMPORTANCE_SCHEMA)
+        return small_table(spark, rows, IMPORTANCE_SCHEMA)
 
     def save(self) -> None:
         """Write the models and the layout beside the feature tables; the manifest comes last."""
         spark, folder = self.tables.users.sparkSession, self.tables.folder
-        self.withdraw(spark, folder)
         together(spark, *(partial(model.save, spark, f"{folder}/models") for model in self.models))
         manifest = {
             "version": self.version,
@@ -125,11 +151,10 @@ class Recommender:
         manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
         if manifest is None:
             raise FileNotFoundError(f"{folder} holds no completely saved recommender.")
-        kinds = [kind for kind in BOTH_MODELS if kind.name in manifest["models"]]
         tables, *models = together(
             spark,
-            partial(FeatureTables.load, spark, folder, manifest["factor_count"]),
-            *(partial(kind.load, spark, f"{folder}/models") for kind in kinds),
+            partial(FeatureTables.load, spark, folder, manifest["factor_count"], ENCODED_TABLES),
+            *(partial(MODELS[name].load, spark, f"{folder}/models") for name in manifest["models"]),
         )
         layout = FeatureLayout(**manifest["layout"])
         return cls(tables, layout, models, manifest["training_duration"], manifest["version"])
@@ -138,45 +163,56 @@ class Recommender:
 class TrainingSet:
     """The joined training rows as feature vectors, pinned once for all models that fit on them."""
 
-    def __init__(
-        self,
-        train: DataFrame,
-        tables: FeatureTables,
-        settings: TreeSettings,
-        kinds: Sequence[type[BoostedTrees]] = BOTH_MODELS,
-    ) -> None:
-        self._tables, self._settings = tables, settings
-        joined = with_profile_rows(train, tables.users)
-        row_count, self._duration, layout, *holdouts = together(
-            train.sparkSession,
+    def __init__(self, train: DataFrame, tables: FeatureTables, settings: TreeSettings) -> None:
+        spark, joined = train.sparkSession, with_profile_rows(train, tables.users)
+        row_count, duration, *holdouts = together(
+            spark,
             joined.count,
             partial(median_duration, joined),
-            partial(FeatureLayout.learn, tables.users, tables.videos, settings.max_bins),
-            *(partial(kind.holdout, joined, settings) for kind in kinds),
+            *(partial(kind.holdout, joined, settings) for kind in MODELS.values()),
         )
         fitted_rows = int(row_count * (1 - settings.holdout_fraction))
         if fitted_rows < 2:
             raise ValueError(f"Trees cannot be fitted and validated on {row_count} training rows.")
+        self._settings, self._duration = settings, duration
+        self._holdouts = dict(zip(MODELS.values(), holdouts, strict=True))
 
-        # Spark gives a tree no more bins than it has rows.
-        self._layout = layout.within(fitted_rows)
-        self._holdouts = dict(zip(kinds, holdouts, strict=True))
-        vectors = tables.vectorise(fill_duration(train, self._duration), self._layout)
+        Recommender.withdraw(spark, tables.folder)
+        sides, evidence = (tables.users, tables.videos), joined.where(~reduce(or_, holdouts))
+        like_rate = evidence.agg(F.avg("liked")).first()[0] or 0.0
+        lifts = level_lifts(evidence, *sides, like_rate, settings.min_level_rows)
+        lifts = write_table(lifts, tables.folder, "models/level_lifts")
 
-        # Trees place their bins by sampling rows, so the order must not depend on file layout.
-        in_order = vectors.sortWithinPartitions(*CANDIDATE_KEY)
-        self.rows = checkpointed(in_order.select(*CANDIDATE_KEY, *TARGETS, "features"))
+        # Spark gives a tree no more bins than it has rows.
+        self._layout = FeatureLayout.learn(*sides, lifts, min(settings.max_bins, fitted_rows))
+        self._tables = tables.encoded(self._layout, lifts)
+        vectors = self._tables.vectorise(fill_duration(train, duration), self._layout)
+
+        # Trees place their bins by sampling each partition. So the rows' keys and number alone
+        # decide their partition and order, whatever the files, the joins and the cluster are like.
+        few = min(math.ceil(row_count / FEW_ROWS), FEW_PARTITIONS)
+        dealt = vectors.select(*CANDIDATE_KEY, *TARGETS, "features").repartition(
+            max(math.ceil(row_count / ROWS_PER_PARTITION), few), *CANDIDATE_KEY
+        )
+        self.rows = checkpointed(dealt.sortWithinPartitions(*CANDIDATE_KEY))
 
     def fit(self) -> Recommender:
-        """Fit all models side by side, and report how that went beside the feature tables."""
+        """Fit the chosen models side by side, and save them with a report on how that went."""
+        spark, settings = self.rows.sparkSession, self._settings
         fits = [
-            partial(kind.fit, self.rows, held_out, self._settings)
+            partial(kind.fit, self.rows, held_out, settings)
             for kind, held_out in self._holdouts.items()
+            if kind.name in settings.models
         ]
-        models = together(self.rows.sparkSession, *fits)
+        models = together(spark, *fits)
         summary = {model.name: model.summary() for model in models}
-        files.write_json(self.rows.sparkSession, f"{self._tables.folder}/{SUMMARY}", summary)
-        return Recommender(self._tables, self._layout, models, self._duration, uuid.uuid4().hex)
+        pooling = {"min_level_rows": settings.min_level_rows, "shares": self._layout.pooled_shares}
+        files.write_json(spark, f"{self._tables.folder}/{SUMMARY}", summary | {"pooling": pooling})
+
+        version = uuid.uuid4().hex
+        recommender = Recommender(self._tables, self._layout, models, self._duration, version)
+        recommender.save()
+        return recommender
 
     def held_out(self, model: BoostedTrees) -> DataFrame:
         """The rows that a model was validated on."""

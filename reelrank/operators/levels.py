@@ -19,6 +19,9 @@ from reelrank.operators.enrichment import (
 from reelrank.operators.numbering import number_rows
 from reelrank.session import checkpointed
 
+# A level's mean is drawn towards the overall one, as if it had this many more average rows.
+PRIOR_ROWS = 10
+
 
 def melt_levels(rows: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
     """One row per row and named ``feature``, with its gap-filled ``level_value`` as text."""

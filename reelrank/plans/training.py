@@ -1,11 +1,9 @@
 """Training a recommender from a data folder, and scoring new viewings with a saved one."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelrank.models.boosting import BOTH_MODELS, BoostedTrees
 from reelrank.models.factors import ConfidenceMatrix, Factors
 from reelrank.models.recommender import FeatureTables, Recommender, TrainingSet
 from reelrank.operators.dimensions import user_features, video_features
@@ -15,8 +13,6 @@ from reelrank.session import new_work_folder, together, write_table
 from reelrank.settings import Settings
 from reelrank.sources.data_folder import DataFolder
 
-SCORE_COLUMNS = ("als_score", "classifier_score", "regressor_score")
-
 
 def store_interactions(
     data: DataFolder, log_name: str, folder: str, settings: Settings
@@ -58,12 +54,7 @@ def store_factors(train: DataFrame, folder: str, settings: Settings) -> Factors:
     return ConfidenceMatrix(train).factorise(settings.factors).save(folder)
 
 
-def build_training_set(
-    data: DataFolder,
-    folder: str,
-    settings: Settings,
-    kinds: Sequence[type[BoostedTrees]] = BOTH_MODELS,
-) -> TrainingSet:
+def build_training_set(data: DataFolder, folder: str, settings: Settings) -> TrainingSet:
     """Store all feature tables in the folder and join the training log to them."""
     Recommender.withdraw(data.spark, folder)
     train = store_interactions(data, "train", folder, settings)
@@ -73,18 +64,17 @@ def build_training_set(
         partial(store_video_features, data, train, folder, settings),
         partial(store_factors, train, folder, settings),
     )
-    return TrainingSet(train, FeatureTables(folder, *tables), settings.trees, kinds)
+    return TrainingSet(train, FeatureTables(folder, *tables), settings.trees)
 
 
 def train_recommender(data: DataFolder, folder: str, settings: Settings) -> Recommender:
-    """Fit all three models, without reading the test log, and save them in the folder."""
-    recommender = build_training_set(data, folder, settings).fit()
-    recommender.save()
-    return recommender
+    """Fit the factors and trees, without reading the test log, and save them in the folder."""
+    return build_training_set(data, folder, settings).fit()
 
 
 def score_saved(model_folder: str, log: DataFrame, output_folder: str) -> DataFrame:
     """Score a raw log with nothing but a saved recommender, and store the result."""
-    scored = Recommender.load(log.sparkSession, model_folder).score_log(parse_views(log))
-    columns = ("row_id", "profile_row", "user_id", "video_id", "cold", *SCORE_COLUMNS)
+    recommender = Recommender.load(log.sparkSession, model_folder)
+    scored = recommender.score_log(parse_views(log))
+    columns = ("row_id", "profile_row", "user_id", "video_id", "cold", *recommender.score_columns)
     return write_table(scored.select(*columns), output_folder, "scored_views")

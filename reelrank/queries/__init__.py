@@ -1,5 +1,8 @@
 """Ready-made queries. Each takes a session and a data folder, and returns a DataFrame.
 
-A query that stores tables puts them in a new folder below ``spark.checkpoint.dir``. A module's
-``_sql`` neighbour states the same results in DuckDB SQL, which the tests compare them with.
+Where they matter, a query also takes ``settings`` and an ``output`` folder. Run again with the same
+folder, it replaces its tables there or, if it loads deliveries, adds only what is new. Without one
+it uses a new work folder below ``spark.checkpoint.dir``.
+
+A module's ``_sql`` neighbour states the same results in DuckDB SQL, for the tests to compare with.
 """

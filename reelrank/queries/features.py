@@ -3,18 +3,23 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.columns import CANDIDATE_KEY, CATEGORY_NAMES, TARGETS, USER_LABELS
 from reelrank.functions.values import quoted
 from reelrank.operators import dimensions, enrichment, levels, tfidf
 from reelrank.operators.cleaning import sentinel_keys
 from reelrank.operators.encoding import label_book
-from reelrank.operators.interactions import parse_views, prepare_log, stack_named
+from reelrank.operators.interactions import parse_views, prepare_log, prepare_logs, stack_named
+from reelrank.operators.target_encoding import FOLDS, LATER, encode_levels, level_means
 from reelrank.plans.training import store_side_features, store_user_features, store_video_features
-from reelrank.session import new_work_folder, together, write_table
-from reelrank.settings import QUICK
+from reelrank.session import output_folder, stored, together, write_table
+from reelrank.settings import Settings, default_settings
 from reelrank.sources.data_folder import DataFolder
 
+# The user features and the video features that have most levels.
+WIDE_FEATURES = (("onehot_feat3", "onehot_feat8"), ("author_id", "third_level_category_name"))
+
 
 def caption_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each caption row's cleaned text and its tokens without stop words."""
@@ -28,11 +33,11 @@ def caption_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf.top_vocabulary(tfidf.caption_documents(data.video_captions), data.stop_words)
 
 
-def build_text_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_text_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return 50 TF-IDF features per video."""
     data = DataFolder(spark, folder)
     features = tfidf.text_features(data.video_captions, data.stop_words)
-    return write_table(features, new_work_folder(spark, "features"), "text_features")
+    return write_table(features, output_folder(spark, output), "text_features")
 
 
 def category_code_books(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,22 +62,28 @@ def video_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.daily_summary(DataFolder(spark, folder).video_daily)
 
 
-def build_user_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_user_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return the user table: encoded profile attributes and training activity."""
     data = DataFolder(spark, folder)
-    return store_user_features(data, data.train_views, new_work_folder(spark, "features"))
+    return store_user_features(data, data.train_views, output_folder(spark, output))
 
 
-def build_video_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_video_features(
+    spark: SparkSession, folder: str, settings: Settings | None = None, output: str | None = None
+) -> DataFrame:
     """Store and return the video table: categories, text, author, daily means and popularity."""
     data = DataFolder(spark, folder)
-    return store_video_features(data, data.train_views, new_work_folder(spark, "features"), QUICK)
+    settings, output = settings or default_settings(), output_folder(spark, output)
+    return store_video_features(data, data.train_views, output, settings)
 
 
-def video_features_without_daily(spark: SparkSession, folder: str) -> DataFrame:
+def video_features_without_daily(
+    spark: SparkSession, folder: str, settings: Settings | None = None, output: str | None = None
+) -> DataFrame:
     """The video table as it is built when the daily statistics are absent."""
     data = DataFolder(spark, folder).without("video_daily")
-    return store_video_features(data, data.train_views, new_work_folder(spark, "features"), QUICK)
+    settings, output = settings or default_settings(), output_folder(spark, output)
+    return store_video_features(data, data.train_views, output, settings)
 
 
 def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +118,26 @@ def engagement_by_feature_level(spark: SparkSession, folder: str) -> DataFrame:
     return levels.level_engagement(train, *sides)
 
 
+def encode_wide_categoricals(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Four features of many levels as out-of-fold mean likes and ratios, from a stored table."""
+    data, (user_names, video_names) = DataFolder(spark, folder), WIDE_FEATURES
+    logs, (users, videos) = together(
+        spark, partial(prepare_logs, data.logs), partial(_categorical_sides, data)
+    )
+    sides = users.select("row_id", "user_id", *user_names), videos.select("video_id", *video_names)
+    in_training, names = F.col("log_name") == "train", sorted(user_names + video_names)
+    fold = F.when(in_training, F.pmod("row_id", F.lit(FOLDS))).otherwise(LATER).cast("int")
+    joined = enrichment.join_features(stack_named(logs), *sides).withColumn("fold", fold)
+    joined = stored(joined.select("log_name", *CANDIDATE_KEY, "fold", *names, *TARGETS), "joined")
+
+    targets = {"like": "liked", "ratio": "watch_ratio_clipped"}
+    means = level_means(joined.where(in_training), names, targets)
+    means = write_table(means, output_folder(spark, output), "level_means")
+    return encode_levels(joined.drop(*TARGETS), names, means)
+
+
 def _logs_and_sides(data: DataFolder) -> list[DataFrame]:
     """Both logs, each with its own cap and median duration, then the user and video tables."""
     users = sentinel_keys(data.user_profiles, "user_id")
@@ -118,7 +149,7 @@ def _logs_and_sides(data: DataFolder) -> list[DataFrame]:
         data.spark,
         partial(prepared, data.train_views),
         partial(prepared, data.test_views),
-        partial(store_side_features, data, QUICK),
+        partial(store_side_features, data, default_settings()),
     )
     return [stack_named({"train": train, "test": test}), *sides]
 

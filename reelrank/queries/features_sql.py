@@ -200,3 +200,23 @@ LEVEL_ENGAGEMENT = f"""
 WITH train AS MATERIALIZED (SELECT * FROM ({ENRICHED_INTERACTIONS}) WHERE log_name = 'train')
 {each(_ENGAGEMENT, _UNORDERED, " UNION ALL ")}
 """
+
+_OUT_OF_FOLD_MEANS = ", ".join(
+    f"""
+    (sum({target}) OVER (PARTITION BY {name}) - sum({target}) OVER (PARTITION BY {name}, fold)
+     + 10 * coalesce((sum({target}) OVER () - sum({target}) OVER (PARTITION BY fold))
+                     / nullif(sum(seen) OVER () - sum(seen) OVER (PARTITION BY fold), 0), 0))
+    / (sum(seen) OVER (PARTITION BY {name}) - sum(seen) OVER (PARTITION BY {name}, fold) + 10)
+    AS {name}_{short}"""
+    for name in ("author_id", "onehot_feat3", "onehot_feat8", "third_level_category_name")
+    for short, target in (("like", "seen * liked"), ("ratio", "seen * watch_ratio_clipped"))
+)
+
+WIDE_LEVEL_MEANS = f"""
+SELECT log_name, row_id, profile_row, fold, {_OUT_OF_FOLD_MEANS}
+FROM (
+    SELECT *, (log_name = 'train')::INT AS seen,
+           CASE WHEN log_name = 'train' THEN (row_id % 5 + 5) % 5 ELSE -1 END::INT AS fold
+    FROM ({ENRICHED_INTERACTIONS})
+)
+"""

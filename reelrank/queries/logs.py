@@ -7,15 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import interactions, narrowing, quality, sampling, sketches
 from reelrank.operators.interactions import parse_views, stack_named
 from reelrank.plans.training import store_interactions
-from reelrank.session import new_work_folder, small_table, together, write_table
-from reelrank.settings import LOW_COST_TEST_FRACTION, LOW_COST_TRAIN_FRACTION, QUICK
+from reelrank.session import output_folder, small_table, together, write_table
+from reelrank.settings import (
+    LOW_COST_TEST_FRACTION,
+    LOW_COST_TRAIN_FRACTION,
+    Settings,
+    default_settings,
+)
 from reelrank.sources.data_folder import DataFolder
 
 
-def prepare_interactions(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_interactions(
+    spark: SparkSession, folder: str, settings: Settings | None = None, output: str | None = None
+) -> DataFrame:
     """Store both logs with time features, like label and capped ratio, and return their rows."""
-    data, output = DataFolder(spark, folder), new_work_folder(spark, "interactions")
-    jobs = [partial(store_interactions, data, name, output, QUICK) for name in data.logs]
+    data, output = DataFolder(spark, folder), output_folder(spark, output)
+    settings = settings or default_settings()
+    jobs = [partial(store_interactions, data, name, output, settings) for name in data.logs]
     return stack_named(dict(zip(data.logs, together(spark, *jobs), strict=True)))
 
 
@@ -47,9 +55,9 @@ def cold_start_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def narrow_numeric_types(spark: SparkSession, folder: str) -> DataFrame:
+def narrow_numeric_types(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the logs and profiles in the smallest numeric types, and list the types chosen."""
-    data, output = DataFolder(spark, folder), new_work_folder(spark, "narrowed")
+    data, output = DataFolder(spark, folder), output_folder(spark, output)
 
     def rewrite(name: str, table: DataFrame, *keys: str) -> list[tuple]:
         choices = narrowing.choose_types(table, keep=keys)
@@ -90,9 +98,11 @@ def confidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return interactions.pair_confidence(train)
 
 
-def sample_interactions(spark: SparkSession, folder: str) -> DataFrame:
+def sample_interactions(
+    spark: SparkSession, folder: str, settings: Settings | None = None
+) -> DataFrame:
     """The exact-size samples of a low-cost run: 20% of the training and 40% of the test rows."""
-    data, seed = DataFolder(spark, folder), QUICK.sample_seed
+    data, seed = DataFolder(spark, folder), (settings or default_settings()).sample_seed
     train, test = together(
         spark,
         partial(sampling.sample_rows, data.train_views, LOW_COST_TRAIN_FRACTION, seed),
@@ -101,24 +111,29 @@ def sample_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return stack_named({"train": train, "test": test})
 
 
-def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_holdout(
+    spark: SparkSession, folder: str, settings: Settings | None = None
+) -> DataFrame:
     """Mark exactly 15% of the training rows for validation, preserving the share of likes."""
-    views, trees = parse_views(DataFolder(spark, folder).train_views), QUICK.trees
+    views = parse_views(DataFolder(spark, folder).train_views)
+    trees = (settings or default_settings()).trees
     fraction, seed = trees.holdout_fraction, trees.classifier_seed
     held = sampling.in_holdout(views, ["row_id"], fraction, seed, label="liked")
     return views.select("row_id", "liked", held.alias("in_holdout"))
 
 
-def random_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def random_holdout(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Mark a second, independent and unstratified 15% of the training rows."""
-    log, trees = DataFolder(spark, folder).train_views, QUICK.trees
+    log, trees = DataFolder(spark, folder).train_views, (settings or default_settings()).trees
     held = sampling.in_holdout(log, ["row_id"], trees.holdout_fraction, trees.regressor_seed)
     return log.select("row_id", "user_id", "video_id", held.alias("in_holdout"))
 
 
-def approx_stable_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def approx_stable_holdout(
+    spark: SparkSession, folder: str, settings: Settings | None = None
+) -> DataFrame:
     """Mark about 15% of the training rows per model, so that marks survive the log's growth."""
-    trees = QUICK.trees
+    trees = (settings or default_settings()).trees
     held = partial(sampling.by_chance, ["row_id"], trees.holdout_fraction)
     return parse_views(DataFolder(spark, folder).train_views).select(
         "row_id",

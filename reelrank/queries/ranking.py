@@ -13,8 +13,8 @@ from reelrank.operators.quantiles import exact_quantile
 from reelrank.operators.ranking import mean_ratio, score_table, view_count, with_scores
 from reelrank.operators.sampling import in_sample
 from reelrank.plans.reports import store_metrics_report
-from reelrank.session import checkpointed, new_work_folder, small_table, together
-from reelrank.settings import CUTOFFS, LOW_COST_TEST_FRACTION, QUICK
+from reelrank.session import checkpointed, output_folder, small_table, together
+from reelrank.settings import CUTOFFS, LOW_COST_TEST_FRACTION, default_settings
 from reelrank.sources.data_folder import DataFolder
 
 
@@ -44,10 +44,10 @@ def evaluate_two_stage_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.mean_metrics(user_ranking_metrics(spark, folder))
 
 
-def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store and return the evaluation as a report with one line per metric and cut-off."""
     means = evaluate_two_stage_ranking(spark, folder)
-    return store_metrics_report(means, CUTOFFS, new_work_folder(spark, "report"))
+    return store_metrics_report(means, CUTOFFS, output_folder(spark, output))
 
 
 def popularity_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,12 +80,12 @@ def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The mean metrics estimated from 40% of the test users, each with all their candidates."""
-    data = DataFolder(spark, folder)
+    data, seed = DataFolder(spark, folder), default_settings().sample_seed
     users = checkpointed(data.test_views.select("user_id").distinct())
     scored, drawn, user_count = together(
         spark,
         lambda: _with_both_scores(data),
-        lambda: in_sample(users, ["user_id"], LOW_COST_TEST_FRACTION, QUICK.sample_seed, math.ceil),
+        lambda: in_sample(users, ["user_id"], LOW_COST_TEST_FRACTION, seed, math.ceil),
         users.count,
     )
     return metrics.mean_metrics(_judge_two_stages(scored.where(drawn))).select(

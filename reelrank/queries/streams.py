@@ -10,8 +10,8 @@ from reelrank.functions.engagement import like_label
 from reelrank.operators.enrichment import with_profile_rows
 from reelrank.operators.interactions import median_duration, parse_views
 from reelrank.plans.training import store_side_features, train_recommender
-from reelrank.session import new_work_folder
-from reelrank.settings import QUICK
+from reelrank.session import output_folder
+from reelrank.settings import Settings, default_settings
 from reelrank.sources.data_folder import DataFolder
 from reelrank.sources.deliveries import feed_deliveries, land_files
 from reelrank.sources.feeds import VIEWS
@@ -54,26 +54,32 @@ def stream_top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return lists.select("user_id", "pos", "row_id", "video_id", "select_rank")
 
 
-def stream_enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_enrich_interactions(
+    spark: SparkSession, folder: str, settings: Settings | None = None
+) -> DataFrame:
     """Arriving test viewings joined to all features, with the training median for durations."""
     data = DataFolder(spark, folder)
-    users, videos = store_side_features(data, QUICK)
+    users, videos = store_side_features(data, settings or default_settings())
     duration = median_duration(with_profile_rows(parse_views(data.train_views), users))
     job = partial(serving.enrichment_job, users=users, videos=videos, duration=duration)
     return backfill(data.test_views, job)
 
 
-def stream_score_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_candidates(
+    spark: SparkSession, folder: str, settings: Settings | None = None, output: str | None = None
+) -> DataFrame:
     """Train and save the three models, then score the test viewings as they arrive."""
-    data, saved = DataFolder(spark, folder), new_work_folder(spark, "recommender")
-    train_recommender(data, saved, QUICK)
+    data, saved = DataFolder(spark, folder), output_folder(spark, output)
+    train_recommender(data, saved, settings or default_settings())
     return backfill(data.test_views, partial(serving.scoring_job, model_folder=saved))
 
 
-def stream_ingest_view_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_view_files(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Load viewing files as they land, and summarise the loaded table by viewing day."""
     deliveries = feed_deliveries(DataFolder(spark, folder).csv_deliveries, VIEWS.name)
-    work = new_work_folder(spark, "stream")
+    work = output_folder(spark, output)
     land_files(deliveries, f"{work}/landing")
     files_per_batch = max(math.ceil(deliveries.count() / REPLAY_BATCHES), 1)
     records = view_files_job(spark, f"{work}/landing", f"{work}/table", files_per_batch).catch_up()

@@ -1,5 +1,7 @@
 """Settings of a run. The defaults are the full-size configuration."""
 
+import json
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, is_dataclass, replace
 from typing import Any
@@ -9,6 +11,11 @@ CUTOFFS = (10, 20, 50, 100, 200, 500, 1000)
 
 TERM_COUNT = 50
 
+MODEL_NAMES = ("classifier", "regressor")
+
+# This environment variable may hold changes to the defaults, as JSON.
+SETTINGS_VARIABLE = "REELRANK_SETTINGS"
+
 # The shares of the two logs that a low-cost run uses.
 LOW_COST_TRAIN_FRACTION = 0.2
 LOW_COST_TEST_FRACTION = 0.4
@@ -17,30 +24,43 @@ LOW_COST = {"train_fraction": LOW_COST_TRAIN_FRACTION, "test_fraction": LOW_COST
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """Implicit-feedback ALS. Spark scales the regularisation by each id's number of pairs."""
+    """Implicit-feedback ALS. Spark scales the regularisation by each id's number of pairs.
+
+    Starting vectors are seeded per block, so the number of blocks follows from ``min_blocks`` and
+    the data, never from the cluster.
+    """
 
     factor_count: int = 64
     regularisation: float = 0.1
     iterations: int = 20
     seed: int = 42
+    min_blocks: int = 8
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Both boosted models. Depth 5 is the deepest at which a tree stays within 41 leaves."""
+    """The boosted ``models``. Depth 5 is the deepest at which a tree stays within 41 leaves.
 
+    Levels of an unordered feature with fewer than ``min_level_rows`` rows outside the holdouts
+    are pooled.
+    """
+
+    models: tuple[str, ...] = MODEL_NAMES
     round_budget: int = 1000
     patience: int = 100
     learning_rate: float = 0.03
     max_depth: int = 5
     feature_fraction: float = 0.7
     min_leaf_rows: int = 100
+    min_level_rows: int = 5
     max_bins: int = 128
     holdout_fraction: float = 0.15
     classifier_seed: int = 42
     regressor_seed: int = 123
 
     def __post_init__(self) -> None:
+        if not self.models or not set(self.models) <= set(MODEL_NAMES):
+            raise ValueError(f"models must be some of {MODEL_NAMES}, not {self.models}.")
         if not 1 <= self.round_budget <= 1000:
             raise ValueError(f"round_budget must lie in 1..1000, not {self.round_budget}.")
         if self.patience < 1:
@@ -49,6 +69,15 @@ class TreeSettings:
             raise ValueError(f"holdout_fraction must lie in (0, 1), not {self.holdout_fraction}.")
 
 
+@dataclass(frozen=True)
+class FeedSettings:
+    """The moment that feeds are made for, the candidates scored per user, and those kept."""
+
+    request_time: str = "2024-06-03 20:00:00"
+    candidates: int = 100
+    length: int = 10
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that shapes a run's results. A fraction below 1 samples that log first."""
@@ -61,6 +90,7 @@ class Settings:
     top_features: int = 15
     factors: FactorSettings = FactorSettings()
     trees: TreeSettings = TreeSettings()
+    feeds: FeedSettings = FeedSettings()
 
     def __post_init__(self) -> None:
         if not (0 < self.train_fraction <= 1 and 0 < self.test_fraction <= 1):
@@ -70,13 +100,18 @@ class Settings:
 
     def changed(self, changes: Mapping[str, Any]) -> "Settings":
         """A copy with nested changes applied, such as ``{"trees": {"round_budget": 50}}``."""
-        values = {}
-        for name, value in changes.items():
-            if is_dataclass(getattr(self, name, None)):
-                value = replace(getattr(self, name), **value)
-            values[name] = tuple(value) if isinstance(value, list) else value
-        return replace(self, **values)
+        return _changed(self, changes)
+
+
+def default_settings() -> Settings:
+    """The full-size configuration, with any changes that the environment asks for."""
+    return Settings().changed(json.loads(os.environ.get(SETTINGS_VARIABLE) or "{}"))
 
 
-# For ad-hoc queries: the full configuration with a short boosting budget.
-QUICK = Settings(trees=TreeSettings(round_budget=15))
+def _changed(settings: Any, changes: Mapping[str, Any]) -> Any:
+    values = {}
+    for name, value in changes.items():
+        if is_dataclass(getattr(settings, name, None)):
+            value = _changed(getattr(settings, name), value)
+        values[name] = tuple(value) if isinstance(value, list) else value
+    return replace(settings, **values)

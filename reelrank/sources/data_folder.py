@@ -104,7 +104,7 @@ class DataFolder:
         return self._read("csv_deliveries", names, names)
 
     def _log(self, table: str) -> DataFrame:
-        return read_log(self.spark, self._require(table))
+        return read_log(self.spark, self.require(table))
 
     def _side(
         self, table: str, schema: str, wanted: Sequence[str] | None = None, multi_line: bool = False
@@ -121,12 +121,13 @@ class DataFolder:
         wanted: Sequence[str] | None,
         multi_line: bool = False,
     ) -> DataFrame:
-        path = self._require(table)
+        path = self.require(table)
         rows = _read_columns(self.spark, path, wanted, multi_line)
-        _require_columns(rows, required, path)
+        require_columns(rows, required, path)
         return rows
 
-    def _require(self, table: str) -> str:
+    def require(self, table: str) -> str:
+        """Where a table lies that must not be absent."""
         path = self.locate(table)
         if path is None:
             place = self._paths.get(table) or self.folder
@@ -143,7 +144,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     log = _read_columns(spark, path, (*LOG_COLUMNS, "time"))
     if "view_time" not in log.columns:
         log = log.withColumnRenamed("time", "view_time")
-    _require_columns(log, LOG_COLUMNS, path)
+    require_columns(log, LOG_COLUMNS, path)
 
     types = dict(log.dtypes)
     repairs = {
@@ -170,6 +171,7 @@ def _read_columns(
     return rows.drop(*unwanted)
 
 
-def _require_columns(rows: DataFrame, required: Sequence[str], path: str) -> None:
+def require_columns(rows: DataFrame, required: Sequence[str], path: str) -> None:
+    """Stop with a clear error unless the table read from the path has these columns."""
     if absent := [name for name in required if name not in rows.columns]:
         raise SourceError(f"{path} lacks the required columns: {', '.join(absent)}.")

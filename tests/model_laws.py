@@ -46,6 +46,14 @@ def metrics_without_sides(result, joined):
     assert (result.candidates == split(joined)[1].row_id.nunique()).all()
 
 
+def single_models(result, joined):
+    assert set(result.model_name) == {"classifier", "regressor"}
+    for _, rows in result.groupby("model_name"):
+        mean_metrics(rows, joined)
+        assert (rows[["best_round", "rounds_fitted", "holdout_value"]].nunique() == 1).all()
+        assert rows.rounds_fitted.between(rows.best_round, rows.best_round + 100).all()
+
+
 def variants(result, joined):
     names = ["classifier_only", "regressor_only", "hybrid"]
     for name in names:
@@ -136,6 +144,24 @@ def retrieval(result, joined):
         assert listed.als_score.is_monotonic_decreasing
 
 
+def feeds(result, joined):
+    train = split(joined)[0]
+    scores(result, joined)
+    catalogue, seen = set(train.video_id), train.groupby("user_id").video_id.agg(set)
+    assert {user for user in seen.index if catalogue - seen[user]} <= set(result.user_id)
+    for user, rows in result.groupby("user_id"):
+        eligible = catalogue - seen.get(user, set())
+        listed = rows.sort_values(["regressor_score", "video_id"], ascending=[False, True])
+        assert list(listed.pos) == list(range(1, min(10, len(eligible)) + 1))
+        assert set(listed.video_id) <= eligible and listed.video_id.is_unique
+
+
+def refreshed_factors(result, joined):
+    is_new = (result.side == "user") & ~result.entity_id.isin(split(joined)[0].user_id)
+    factor_tables(result[~is_new], joined)
+    assert result.new_views[is_new].all() and not result.new_views[result.side == "video"].any()
+
+
 def fitted_rows(result, joined):
     train = split(joined)[0]
     assert keys(result, KEY) == keys(train, KEY)
@@ -164,6 +190,7 @@ LAWS = {
     factors.tune_als_settings: tuning,
     factors.recommend_from_catalog_als: retrieval,
     factors.approx_catalog_retrieval: retrieval,
+    factors.refresh_user_factors: refreshed_factors,
     trees.train_like_classifier: fitted_rows,
     trees.train_engagement_regressor: fitted_rows,
     trees.classifier_early_stopping: curve,
@@ -174,6 +201,8 @@ LAWS = {
     runs.hybrid_recommender_run: mean_metrics,
     runs.hybrid_sampled_run: sampled_metrics,
     runs.hybrid_run_without_side_tables: metrics_without_sides,
+    runs.publish_hybrid_feeds: feeds,
+    runs.single_model_run: single_models,
     runs.score_test_candidates: candidate_scores,
     runs.hybrid_top_k_lists: lists,
     runs.compare_ranking_variants: variants,

@@ -1,5 +1,6 @@
 """Helpers for comparing results with SQL statements and with brute-force versions."""
 
+import inspect
 import io
 import math
 from collections import defaultdict
@@ -33,15 +34,20 @@ UNUSUAL_SESSION = {
 }
 
 
-def run_selected_queries(spark, folder: str, request) -> dict[Callable, Future]:
+def run_selected_queries(
+    spark, folder: str, request, settings=None, outputs: Path | None = None
+) -> dict[Callable, Future]:
     """For a fixture: run the ``query`` of each selected test that uses it, a few at a time.
 
     Small queries mostly wait for planning, so this is much faster than one after the other.
-    Each future holds a query's rows and plan, or raises its error in its own test.
+    Each future holds a query's rows and plan, or raises its error in its own test. Queries
+    that store tables do so under their name in ``outputs``.
     """
 
     def run(query):
-        result = query(spark, folder)
+        offered = {"settings": settings, "output": outputs and str(outputs / query.__name__)}
+        taken = offered.keys() & inspect.signature(query).parameters
+        result = query(spark, folder, **{name: offered[name] for name in taken})
         return result.toArrow(), physical_plan(result)
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]

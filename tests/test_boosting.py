@@ -1,20 +1,22 @@
-"""Boosted trees: holdout curves, early stopping, cutting and saving."""
+"""Boosted trees: holdout curves, early stopping, the size of steps, and saving."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from reelrank.models.boosting import BOTH_MODELS, LikeClassifier, best_rounds
+from reelrank.models import boosting
+from reelrank.models.boosting import MODELS, LikeClassifier, best_rounds
 from reelrank.session import checkpointed
-from reelrank.settings import Settings, TreeSettings
+from reelrank.settings import SETTINGS_VARIABLE, Settings, TreeSettings, default_settings
 from tests.support import plain_auc
 
 # Large steps and tiny leaves overfit the noise within a few trees.
 OVERFITTING = TreeSettings(
-    round_budget=8, patience=3, learning_rate=0.5, max_depth=3, min_leaf_rows=1
+    round_budget=1000, patience=3, learning_rate=0.5, max_depth=3, min_leaf_rows=1
 )
 
 
@@ -34,9 +36,20 @@ def rows(table):
     return checkpointed(arrays.withColumn("features", array_to_vector("x")))
 
 
-@pytest.fixture(scope="module", params=BOTH_MODELS)
-def model(request, rows):
-    return request.param.fit(rows, held_out(), OVERFITTING)
+@pytest.fixture(scope="module", params=MODELS.values())
+def fitted(request, rows):
+    """A model, and how many trees were fitted for it."""
+    with (
+        mock.patch.object(boosting, "ROUNDS_PER_CHECKPOINT", 2),
+        mock.patch.object(boosting, "ROUNDS_PER_PASS", 2),
+        mock.patch.object(boosting, "_fit_tree", wraps=boosting._fit_tree) as fit_tree,
+    ):
+        return request.param.fit(rows, held_out(), OVERFITTING), fit_tree.call_count
+
+
+@pytest.fixture(scope="module")
+def model(fitted):
+    return fitted[0]
 
 
 def holdout_metric(model, rows):
@@ -67,8 +80,31 @@ def test_the_model_predicts_with_its_best_round(model, rows):
     assert holdout_metric(model, rows) == pytest.approx(best) == model.summary()[model.metric]
 
 
-def test_split_counts_add_up_to_the_inner_nodes(model):
-    counts = model.split_counts()
+def test_the_patience_ends_the_fit_long_before_the_budget(fitted):
+    model, trees_fitted = fitted
+    assert trees_fitted == len(model.curve) == model.best_round + OVERFITTING.patience < 30
+
+
+@pytest.mark.parametrize("kind", MODELS.values())
+def test_the_first_tree_moves_a_constant_at_the_learning_rate(rows, kind):
+    def first_steps(rate):
+        model = kind.fit(rows, held_out(), replace(OVERFITTING, round_budget=1, learning_rate=rate))
+        scored = model.score(rows.where(~held_out())).drop("features").toPandas()
+        target, score = scored[kind.target], scored[f"{kind.name}_score"]
+        if kind is LikeClassifier:
+            assert 1 / (1 + np.exp(-model.start)) == pytest.approx(target.mean(), abs=0.01)
+            return np.log(score / (1 - score)) - model.start
+        assert model.start == pytest.approx(target.median())
+        return score - model.start
+
+    whole_steps = first_steps(1.0)
+    assert whole_steps.abs().max() > 0.1
+    np.testing.assert_allclose(first_steps(0.03), 0.03 * whole_steps, atol=1e-12)
+
+
+def test_split_counts_add_up_to_the_inner_nodes(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    counts = model.split_counts(spark, str(tmp_path))
     assert counts.total() == sum(tree.numNodes // 2 for tree in model.ensemble.trees)
     assert counts[0] == 0 < counts[1]
 
@@ -90,6 +126,7 @@ def test_a_single_class_keeps_one_tree(rows):
     "changes",
     [
         {"trees": {"round_budget": 1001}},
+        {"trees": {"models": ["ranker"]}},
         {"train_fraction": 0},
         {"cutoffs": [5, 5]},
         {"cutoffs": []},
@@ -98,3 +135,10 @@ def test_a_single_class_keeps_one_tree(rows):
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError, match="must"):
         Settings().changed(changes)
+
+
+def test_the_defaults_are_full_size_unless_the_environment_changes_them(monkeypatch):
+    monkeypatch.delenv(SETTINGS_VARIABLE, raising=False)
+    assert default_settings().trees.round_budget == 1000
+    monkeypatch.setenv(SETTINGS_VARIABLE, '{"trees": {"round_budget": 7, "models": ["regressor"]}}')
+    assert default_settings() == Settings(trees=TreeSettings(("regressor",), round_budget=7))

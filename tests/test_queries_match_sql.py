@@ -47,6 +47,7 @@ STATEMENTS = {
     features.enrich_interactions: features_sql.ENRICHED_INTERACTIONS,
     features.assemble_feature_vectors: features_sql.FEATURE_VECTORS,
     features.index_model_categoricals: features_sql.CATEGORICAL_LEVELS,
+    features.encode_wide_categoricals: features_sql.WIDE_LEVEL_MEANS,
     features.engagement_by_feature_level: features_sql.LEVEL_ENGAGEMENT,
     ranking.select_top_candidates: ranking_sql.SELECTED_CANDIDATES,
     ranking.rerank_top_candidates: ranking_sql.RERANKED_CANDIDATES,
