@@ -27,7 +27,8 @@ PAIR_DISTANCES = (1, 2)
 # Most pairs occur once. A lower value makes the penalty ask more evidence of them than of words.
 PAIR_VALUE = 0.3
 
-# Values shrink with the root of a text's length, and are 1 at this many words.
+# Values are 1 at this many words. They shrink only with the fourth root of a text's length, so that
+# a toxic passage still counts in a long text.
 TYPICAL_WORDS = 100
 
 THRESHOLD = 0.5
@@ -46,7 +47,7 @@ def ngram_features(batch: pa.Array, wanted: np.ndarray | None) -> Features:
         slots.append(slots_of(pairs[within_text], PAIR_BITS) + (1 << WORD_BITS))
 
     found = tally(np.concatenate(owners), np.concatenate(slots), wanted)
-    scale = np.sqrt(2 * TYPICAL_WORDS / (words.counts + TYPICAL_WORDS))
+    scale = (2 * TYPICAL_WORDS / (words.counts + TYPICAL_WORDS)) ** 0.25
     values = scale[found.owners] * np.where(found.slots >> WORD_BITS, PAIR_VALUE, 1.0)
     return found._replace(values=values)
 
