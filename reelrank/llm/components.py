@@ -43,5 +43,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("has_parent"), F.count("*").alias("n"))
-    return degrees.where((F.col("has_parent") == 1) & (F.col("n") > 1)).isEmpty()
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()

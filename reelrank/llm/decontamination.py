@@ -230,13 +230,14 @@ def _verify(
     tiles = tiled.groupBy("key", "tile").agg(in_order.alias("hits"))
     shared = F.filter("hits", lambda hit: F.array_contains("shingles", hit.shingle))
     last_start = F.col("start") + F.size("shingles") - 1
+    held = F.filter("shared", lambda hit: hit.place.between(F.col("start"), last_start))
     windows = (
         candidates.join(tiles, ["key", "tile"])
         .join(probes, "probe")
         .withColumn("shared", shared)
         .withColumn("start", F.explode("shared.place"))
         .where(F.floor(F.col("start") / tile_words) == F.col("tile"))
-        .withColumn("held", F.filter("shared", lambda s: s.place.between(F.col("start"), last_start)))
+        .withColumn("held", held)
         .withColumn("overlap", F.size(F.array_distinct("held.shingle")))
         .where(F.col("overlap") >= F.col("needed"))
     )

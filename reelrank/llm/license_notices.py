@@ -102,7 +102,7 @@ _OPENINGS = {
 
 # Every template as a family and a wording.
 TEMPLATES = (
-    *((f, frame.format(name)) for f, names in _NAMES.items() for name in names for frame in _FRAMES),
+    *((f, frame.format(name)) for f in _NAMES for name in _NAMES[f] for frame in _FRAMES),
     *((f, f"SPDX-License-Identifier: {name}") for f, ids in _IDENTIFIERS.items() for name in ids),
     *((f, opening) for f, openings in _OPENINGS.items() for opening in openings),
 )

@@ -183,11 +183,13 @@ def _paragraph_ngrams(documents: DataFrame, model: LicenseModel) -> DataFrame:
 def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """The paragraphs that likely hold a notice, with their best family."""
     weights = [{"feature": number, "weights": row} for number, row in enumerate(model.weights)]
-    weights = _literal_table(paragraphs.sparkSession, weights, "feature: int, weights: array<double>")
+    fields = "feature: int, weights: array<double>"
+    weights = _literal_table(paragraphs.sparkSession, weights, fields)
     sums = (F.sum(F.col("weights")[n]) + intercept for n, intercept in enumerate(model.intercepts))
 
     margins, classes, (slope, offset) = F.col("margins"), len(model.classes), model.calibration
     families = F.slice(margins, 2, classes - 1)
+    best = F.array_position(families, F.array_max(families))
     family_share = F.exp(F.array_max(families) - margins[0] - F.col("known"))
     return (
         paragraphs.select("key", "paragraph", F.explode("features").alias("feature"))
@@ -198,7 +200,7 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
         .withColumn("unknown_probability", 1 / (1 + F.exp(slope * F.col("known") + offset)))
         .where(1 - F.col("unknown_probability") >= MIN_PROBABILITY)
         .withColumn("probability", (1 - F.col("unknown_probability")) * family_share)
-        .withColumn("family", F.lit(model.classes)[F.array_position(families, F.array_max(families))])
+        .withColumn("family", F.lit(model.classes)[best])
     )
 
 

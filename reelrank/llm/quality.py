@@ -113,7 +113,8 @@ class Prose:
             return np.bincount(self.owners[flags], minlength=len(counts)) / words
 
         trigrams = combine(self.before(combine(self.before(self.hashes), self.hashes)), self.hashes)
-        distinct_trigrams = tally(self.owners, slots_of(trigrams, 32), None).owners
+        trigrams = tally(self.owners, slots_of(trigrams, 32), None)
+        distinct_trigrams = np.bincount(trigrams.owners, minlength=len(counts))
         vocabulary = tally(self.owners, slots_of(self.hashes, 32), None)
         most_repeats = np.zeros(len(counts), dtype=np.int64)
         np.maximum.at(most_repeats, vocabulary.owners, vocabulary.values - 1)
@@ -131,7 +132,7 @@ class Prose:
             "capital_characters": characters(self.kinds == CAPITAL) / length,
             "capital_words": share(self.first == CAPITAL),
             "repeated_neighbours": share(self.repeats),
-            "repeated_trigrams": (counts - np.bincount(distinct_trigrams, None, len(counts))) / words,
+            "repeated_trigrams": (counts - distinct_trigrams) / words,
             "commonest_word": most_repeats / words,
         }
 
@@ -238,7 +239,7 @@ def fit_quality(documents: DataFrame, settings: FtrlSettings = SETTINGS) -> Qual
 def score_quality(
     documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``score`` (the chance that it is good) and whether to ``keep`` it."""
+    """Per row: ``doc_id``, the chance that it is good as ``score``, and whether to ``keep``."""
     score = model.scorer.probability(documents.sparkSession, F.col("text"))
     score = F.when(F.col("text").rlike(NOT_SPACE), score).otherwise(0.0)
     scored = texts(documents).select("doc_id", score.alias("score"))

@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's chance of being good prose, learnt without labels, and whether to keep it."""
+    """Every document's chance of being good prose, learnt without labels, and its verdict."""
     documents = read_table(spark, folder, "documents")
     return quality.score_quality(documents, quality.fit_quality(documents))
 
@@ -96,11 +96,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in 35 that recur, and a digest of the other words."""
     cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    kept = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's likeliest licence, all its confirmed families, and its numbers of notices."""
+    """Every document's likeliest licence, its confirmed families, and its numbers of notices."""
     documents = read_table(spark, folder, "documents")
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
     return licenses.scan_licenses(documents, licenses.fit_license_model(spark)).select(

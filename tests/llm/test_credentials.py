@@ -31,7 +31,8 @@ def reported(documents, texts: list[str]) -> list[list[str]]:
 
 
 def test_strong_matches_in_random_and_odd_texts(documents):
-    pieces = "token|ToKeN|api_key|ſecret|=|: |'|\"| |\n|😀|é|abc|0123456789ab|AKIA|MADEUP42".split("|")
+    pieces = ["token", "ToKeN", "api_key", "ſecret", "abc", "0123456789ab", "AKIA", "MADEUP42"]
+    pieces += [": ", *"='\" \n😀é"]
     draw = random.Random(0)
     rows = [(number, "".join(draw.choices(pieces, k=150))) for number in range(300)]
     rows += [(500, "token: token: abcdefgh"), (501, prose(1, 9000) + " passwd=abcdef " * 2000)]

@@ -44,7 +44,8 @@ def test_recall_over_several_shards_when_lengths_differ(table):
     vectors = draw.standard_normal((3000, 24)) * draw.lognormal(0, 0.5, (3000, 1))
     rows = table(VECTORS, enumerate(vectors.tolist()))
     search = Search(sample_queries=40, task_rows=1000)
-    assert recall(nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, search), vectors, 20) > 0.9
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, search)
+    assert recall(found, vectors, 20) > 0.9
 
 
 def test_clustered_vectors_give_few_candidates(table):

@@ -11,7 +11,8 @@ from reelrank.llm.arrays import text_chunks
 from reelrank.llm.words import ALPHANUMERIC, NOT_SPACE, Words
 from tests.llm.corpus import lower_ascii
 
-TEXTS = st.lists(st.none() | st.text("aAZ09_-` \t\n\r\x00\x1f\x7f\x85é😀", max_size=30), max_size=6)
+TEXT = st.text("aAZ09_-` \t\n\r\x00\x1f\x7f\x85é😀", max_size=30)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 
 
 @settings(deadline=None)
