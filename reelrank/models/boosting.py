@@ -198,7 +198,8 @@ class LikeClassifier(BoostedTrees):
     @classmethod
     def _judge(cls, held_out: DataFrame, margins: Sequence[Column]) -> list[float]:
         """Exact AUCs. A holdout of a single class cannot tell rounds apart, and counts as 0.5."""
-        by_round = held_out.select("liked", F.posexplode(F.array(*margins)).alias("round", "margin"))
+        each = F.posexplode(F.array(*margins)).alias("round", "margin")
+        by_round = held_out.select("liked", each)
         aucs = dict(roc_auc(by_round, "margin", "round").dropna().select("round", "auc").collect())
         return [aucs.get(number, 0.5) for number in range(len(margins))]
 

@@ -38,7 +38,9 @@ def level_lifts(
 
     def side(key: str, table: DataFrame) -> DataFrame:
         names = unordered_side_features(table)
-        totals = evidence.groupBy(key).agg(F.count("*").alias("rows"), F.sum("liked").alias("likes"))
+        totals = evidence.groupBy(key).agg(
+            F.count("*").alias("rows"), F.sum("liked").alias("likes")
+        )
         described = totals.join(table.selectExpr(key, *map(quoted, names)), key, "left")
         return melt_levels(described, names, "rows", "likes")
 

@@ -55,7 +55,11 @@ class FeatureTables:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, folder: str, factor_count: int, names: Sequence[str] = PLAIN_TABLES
+        cls,
+        spark: SparkSession,
+        folder: str,
+        factor_count: int,
+        names: Sequence[str] = PLAIN_TABLES,
     ) -> "FeatureTables":
         """Open the four tables in a folder."""
         users, videos = (spark.read.parquet(f"{folder}/{name}") for name in names)

@@ -52,5 +52,6 @@ def frequent_videos(views: DataFrame, one_in: int = 1000) -> DataFrame:
         leaders.agg(in_order.alias("entries"))
         .select(F.posexplode("entries").alias("popularity_rank", "entry"), total)
         .where(f"popularity_rank > 0 AND entry.count * {one_in} >= total_rows")
-        .selectExpr("entry.video_id", "entry.count AS approx_views", "popularity_rank", "total_rows")
+        .select("entry.video_id", "entry.count", "popularity_rank", "total_rows")
+        .withColumnRenamed("count", "approx_views")
     )

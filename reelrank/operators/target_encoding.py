@@ -47,7 +47,7 @@ def level_means(train: DataFrame, names: Sequence[str], targets: Mapping[str, st
 
 
 def encode_levels(rows: DataFrame, names: Sequence[str], means: DataFrame) -> DataFrame:
-    """Replace each named feature of rows with a ``fold`` by one ``<feature>_<target>`` per target."""
+    """In rows with a ``fold``, replace each named feature by its ``<feature>_<target>`` means."""
     priors = means.where(F.col("feature").isNull()).drop("feature", "level_value").first().asDict()
     pages, encoded = {}, {}
     for name in names:

@@ -15,6 +15,7 @@ from reelrank.functions.text import combine_text, normalize_text, words
 from reelrank.functions.values import array_literal, computed_once
 from reelrank.operators.cleaning import drop_invalid_keys
 from reelrank.operators.skew import fill_cores, star_join
+from reelrank.session import stored
 from reelrank.settings import TERM_COUNT
 
 # A stop list of at most this many words is applied as a constant instead of by a join.
@@ -134,7 +135,7 @@ def text_features(
     captions: DataFrame, stop_words: DataFrame, term_count: int = TERM_COUNT
 ) -> DataFrame:
     """One text vector per video from the captions' own vocabulary; no rows if that is empty."""
-    documents = caption_documents(captions)
+    documents = stored(caption_documents(captions).select("video_id", "tokens"), "tokens")
     idf = term_weights(top_vocabulary(documents, stop_words, term_count))
     vectors = video_text_vectors(documents if idf else documents.limit(0), idf, term_count)
     return vectors.drop("documents")

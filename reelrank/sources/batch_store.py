@@ -127,7 +127,7 @@ class BatchStore:
         return tables[name]
 
     def _record(self, commit: Mapping[str, Any], after: int) -> None:
-        """The pointer comes first and names both commits, so it is right wherever a writer stops."""
+        """The pointer comes first and names both commits, so a stop leaves it right."""
         files.write_json(self.spark, f"{self.folder}/_commits/latest", [commit["batch"], after])
         files.write_json(self.spark, f"{self.folder}/_commits/{commit['batch']}", commit)
 

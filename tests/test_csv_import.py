@@ -11,7 +11,8 @@ HEADER = "time,user_id,video_id,watch_ratio,video_duration\n"
 
 
 def test_every_record_is_typed_numbered_and_described(spark, tmp_path):
-    (tmp_path / "train_views.csv").write_text(HEADER + "2024-04-01 07:00:00,1,2.0,-0,NA\nx,1,3,0,5\n")
+    viewings = "2024-04-01 07:00:00,1,2.0,-0,NA\nx,1,3,0,5\n"
+    (tmp_path / "train_views.csv").write_text(HEADER + viewings)
     (tmp_path / "test_views.csv").write_text(HEADER)
     (tmp_path / "user_profiles.csv").write_text('user_id,motto\n1,"a\n""😀"""\nid2,\n')
     tables = import_sources(DataFolder(spark, str(tmp_path)), str(tmp_path / "typed"))
@@ -22,7 +23,8 @@ def test_every_record_is_typed_numbered_and_described(spark, tmp_path):
         ("motto", 2, 1, 2, 1, None, 5),
         ("user_id", 2, 1, 2, 1, 1.0, None),
     ]
-    assert ("watch_ratio", 2, 0, None, 1, 0.0, None) in tuples(describe_columns(tables["train_views"]))
+    both_zeros = ("watch_ratio", 2, 0, None, 1, 0.0, None)
+    assert both_zeros in tuples(describe_columns(tables["train_views"]))
     assert ("time", 0, 0, None, 0, None, None) in tuples(describe_columns(tables["test_views"]))
 
     views = parse_views(DataFolder(spark, str(tmp_path / "typed")).train_views)

@@ -16,6 +16,7 @@ from tests.support import LOG_SCHEMA, tuples
 
 NOON = "2024-04-01 12:00:00"
 SECOND_PLACE = 1 / math.log2(3)
+CAPTION_COLUMNS = ("video_id", *TEXT_FIELDS, *CATEGORY_NAMES)
 
 TRAIN = [
     (1, 1, 1, "0.5", NOON, 10.0),
@@ -39,7 +40,7 @@ TABLES = {
         [(2, 1, "low"), (1, 1, "high"), (3, 3, None), (4, None, "low")],
     ),
     "video_captions": (
-        ", ".join(["row_id long", *(f"{n} string" for n in ("video_id", *TEXT_FIELDS, *CATEGORY_NAMES))]),
+        ", ".join(["row_id long", *(f"{name} string" for name in CAPTION_COLUMNS)]),
         [(n, video, *[None] * 6) for n, video in enumerate(["1", " 1.0", "2", "two"])],
     ),
     "video_daily": (

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.models.factors import Factors
+from reelrank.models.factors import SIDES, Factors
 from reelrank.models.recommender import FeatureTables, TrainingSet
 from reelrank.operators.interactions import prepare_log
 from reelrank.session import write_table
@@ -36,7 +36,7 @@ def train(spark):
 def fit(spark, table, tmp_path_factory):
     users = table("row_id long, user_id long", [])
     videos = spark.range(AUTHORS).selectExpr("id AS video_id", f"id * 7 % {AUTHORS} AS author_id")
-    sides = (table(f"{side}_id long, {side}_factors array<float>", []) for side in ("user", "video"))
+    sides = (table(f"{side}_id long, {side}_factors array<float>", []) for side in SIDES)
     factors = Factors(*sides, size=1)
 
     def fit_on(rows):
