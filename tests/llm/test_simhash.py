@@ -112,7 +112,9 @@ def test_copies_near_copies_and_odd_rows(documents):
     assert found == in_order((i, signed(value), least) for i, value, least in expected)
 
     kept = simhash.drop_near_duplicates(documents(rows))
-    assert tuples(kept.select("doc_id")) == in_order({(least,) for *_, least in expected})
+    leader = {value: least for _, value, least in expected}
+    one_each = [(leader[min(group)],) for group in plain_groups(leader, 4)]
+    assert tuples(kept.select("doc_id")) == in_order(one_each)
     assert set(tuples(kept)) <= set(tuples(documents(rows)))
 
 
