@@ -34,7 +34,7 @@ def train(spark):
 
 @pytest.fixture
 def fit(spark, table, tmp_path_factory):
-    users = table("row_id long, user_id long", [])
+    users = table("row_id long, user_id long, onehot_feat0 long", [])
     videos = spark.range(AUTHORS).selectExpr("id AS video_id", f"id * 7 % {AUTHORS} AS author_id")
     sides = (table(f"{side}_id long, {side}_factors array<float>", []) for side in SIDES)
     factors = Factors(*sides, size=1)
@@ -48,7 +48,7 @@ def fit(spark, table, tmp_path_factory):
 
 def test_a_signal_in_the_500th_most_common_author_is_learnt(fit, train):
     recommender = fit(train)
-    assert recommender.layout.pooled_shares == {"author_id": 0}
+    assert recommender.layout.pooled_shares == {"author_id": 0, "onehot_feat0": 0}
     means = dict(recommender.score_log(train).groupBy("video_id").avg("classifier_score").collect())
     assert means[PLANTED] > 1.5 * sorted(means.values())[-10]
 
