@@ -1,25 +1,23 @@
 """Byte-level BPE encoding and decoding with a given file of ranks.
 
-A pattern splits each text into pre-tokens, which are looked up in two tiers. A minimal perfect
+Each text is split into pre-tokens, which are looked up in two tiers. A minimal perfect
 hash resolves those that are tokens themselves. For the others, a heap over a linked list of their
 bytes merges the neighbours of lowest rank first, leftmost on ties, in n log n steps.
 
 Both directions are one pass without a shuffle. A null text is empty and has no tokens; null ids
 decode to no bytes. Every row is kept, also a repeated one or one without an id. Names of special
-tokens are ordinary text. Decoding an id that is not in the vocabulary is an error.
+tokens are ordinary text, and malformed UTF-8 reads as U+FFFD. Decoding an id that is not in the
+vocabulary is an error.
 """
 
 import base64
 import os
 from array import array
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +31,16 @@ from reelrank.llm.arrays import (
     text_chunks,
 )
 from reelrank.llm.perfect_hash import PerfectHash
+from reelrank.llm.pretokens import Splitter
 from reelrank.llm.tables import texts
 
-# The pre-token pattern that the rank files were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A task remembers the merges of this many recent pre-tokens, if they are no longer than this.
-REMEMBERED_PIECES = 400_000
+# A worker remembers the merges of about this many pre-tokens, if they are no longer than this.
+REMEMBERED_PIECES = 600_000
 REMEMBERED_BYTES = 32
 
+# Pre-tokens are looked up once in so much text.
+BATCH_BYTES = 2 << 20
+
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     """Read lines of a base64 token and its rank. The folder defaults to ``$TOKENIZER_DIR``."""
@@ -84,30 +83,25 @@ def merge_bytes(piece: bytes, rank_of: Callable[[bytes], int | None]) -> list[in
 
 
 class BatchCodec:
-    """Encodes and decodes Arrow batches inside one task."""
+    """Encodes and decodes Arrow batches inside one worker."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         ids = np.fromiter(ranks.values(), np.int32)
         tokens = pa.array(ranks, pa.binary())
         self.whole_tokens = PerfectHash(tokens, ids)
-        self.split = regex.compile(pattern).findall
+        self.splitter, self.rank_of, self.remembered = Splitter(), ranks.get, {}
 
         places = np.full(ids.max() + 1, -1)
         places[ids] = np.arange(len(ids))
         self.token_bytes = tokens.take(pa.array(places, mask=places < 0))
 
-        rank_of = ranks.get
-        self.merge = lambda piece: array("i", merge_bytes(piece, rank_of)).tobytes()
-        self.merge_again = lru_cache(REMEMBERED_PIECES)(self.merge)
-
     def encode(self, batch: pa.Array) -> pa.Array:
         """Each text's list of token ids."""
-        split = [self.split(text or "") for text in batch.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        pieces, first_pieces = self.splitter.split(batch)
+        pieces = pieces.dictionary_encode()
         ids, starts, lengths = self._look_up(pieces.dictionary)
 
         codes = pieces.indices.to_numpy()
-        first_pieces = offsets_of(np.fromiter(map(len, split), np.int64))
         in_order = ids[ranges(starts[codes], lengths[codes])]
         return list_array(in_order, offsets_of(lengths[codes])[first_pieces])
 
@@ -115,15 +109,25 @@ class BatchCodec:
         """A pool of ids, and the start and length of each distinct pre-token's ids in it."""
         direct = self.whole_tokens.get(pieces, default=-1)
         missed = np.flatnonzero(direct < 0)
-        merged = [
-            self.merge_again(piece) if len(piece) <= REMEMBERED_BYTES else self.merge(piece)
-            for piece in pieces.take(missed).to_numpy(zero_copy_only=False)
-        ]
+        merged = self._merge_all(pieces.take(missed).to_numpy(zero_copy_only=False).tolist())
         starts, lengths = np.arange(len(pieces)), np.ones(len(pieces), dtype=np.int64)
         lengths[missed] = np.fromiter(map(len, merged), np.int64) // direct.itemsize
         starts[missed] = len(pieces) + offsets_of(lengths[missed])[:-1]
         return np.append(direct, np.frombuffer(b"".join(merged), np.int32)), starts, lengths
 
+    def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each pre-token."""
+        remembered, rank_of = self.remembered, self.rank_of
+        merged = list(map(remembered.get, pieces))
+        if len(remembered) > REMEMBERED_PIECES:
+            remembered.clear()
+        for place in [place for place, ids in enumerate(merged) if ids is None]:
+            piece = pieces[place]
+            merged[place] = array("i", merge_bytes(piece, rank_of)).tobytes()
+            if len(piece) <= REMEMBERED_BYTES:
+                remembered[piece] = merged[place]
+        return merged
+
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
         tokens = self.token_bytes.take(id_lists.flatten())
@@ -136,43 +140,48 @@ class BatchCodec:
 class Tokenizer:
     """Column functions for one vocabulary, which is broadcast; its size is fixed by its file."""
 
-    def __init__(
-        self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
-    ):
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
-        shared = spark.sparkContext.broadcast(dict(ranks))
-        self._new_codec = lambda: BatchCodec(shared.value, pattern)
+        shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
+
+        def codec() -> BatchCodec:
+            """A worker keeps a broadcast value between tasks, and with it what it remembers."""
+            if "codec" not in shared.value:
+                shared.value["codec"] = BatchCodec(shared.value["ranks"])
+            return shared.value["codec"]
+
+        self._codec = codec
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text."""
-        new_codec = self._new_codec
+        codec = self._codec
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(new_codec().encode, text_chunks(batches))
+            yield from map(codec().encode, text_chunks(batches, BATCH_BYTES))
 
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes of some token ids. They are valid UTF-8 if the ids are those of a text."""
-        new_codec = self._new_codec
+        codec = self._codec
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(new_codec().decode, batches)
+            yield from map(codec().decode, batches)
 
         return decode(token_ids)
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, its ``token_ids``, and the bytes ``decoded`` from those ids."""
-        new_codec = self._new_codec
+        codec = self._codec
 
         @F.arrow_udf("token_ids array<int>, decoded binary")
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = new_codec()
-            for ids in map(codec.encode, text_chunks(batches)):
-                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+            for ids in map(codec().encode, text_chunks(batches, BATCH_BYTES)):
+                both_ways = [ids, codec().decode(ids)]
+                yield pa.StructArray.from_arrays(both_ways, ["token_ids", "decoded"])
 
-        both_ways = texts(documents).select("doc_id", round_trip("text").alias("coded"))
-        return both_ways.select("doc_id", "coded.*")
+        coded = round_trip(F.make_valid_utf8("text")).alias("coded")
+        return texts(documents).select("doc_id", coded).select("doc_id", "coded.*")
