@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.tables import keyed_rows, keyed_texts
+from reelrank.llm.tables import keyed_rows, keyed_texts, work_table
 
 SECRET, IDENTIFIER, ENDPOINT, SCOPE_END = "secret", "identifier", "endpoint", "scope end"
 
@@ -63,6 +63,9 @@ DETECTORS = (
     Detector("break", SCOPE_END, r"\n(?=[\x20\t\r]*+(?:\n|---|\[[\w .-]{1,64}\][\x20\t\r]*\n))"),
 )
 
+# Every strong match and every secret holds this, which is far quicker to look for.
+_TRACE = f"[:=]|{_BASE64}{{20}}"
+
 STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.strong)
 
 
@@ -79,7 +82,8 @@ def find_credentials(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
 def redact_credentials(documents: DataFrame, reach: int = REACH, mark: str = MARK) -> DataFrame:
     """All rows, with one mark in the text for each stretch of overlapping or touching spans."""
-    joined = keyed_rows(documents).join(_spans_by_document(documents, reach), "key", "left")
+    found = work_table(_spans_by_document(documents, reach), "credentials")
+    joined = keyed_rows(documents).join(found, "key", "left")
     has_spans = F.col("spans").isNotNull()
     lettered = joined.withColumn("letters", F.when(has_spans, F.split("row.text", "")))
     text = F.when(has_spans, _without(F.col("letters"), F.col("spans"), mark))
@@ -111,7 +115,8 @@ def _spans_by_document(documents: DataFrame, reach: int) -> DataFrame:
 def _parts(documents: DataFrame) -> DataFrame:
     """Every candidate with its offsets and scope, in texts that could report one."""
     decisive = dict.fromkeys(d.pattern for d in DETECTORS if d.strong or d.role == SECRET)
-    suspects = keyed_texts(documents).where(F.col("text").rlike("|".join(decisive)))
+    text = F.col("text")
+    suspects = keyed_texts(documents).where(text.rlike(_TRACE) & text.rlike("|".join(decisive)))
     matches = F.concat(*(_matches(number, detector) for number, detector in enumerate(DETECTORS)))
     found = (
         suspects.select("key", matches.alias("matches"))
