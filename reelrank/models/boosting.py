@@ -10,6 +10,7 @@ import math
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any, ClassVar, Self
@@ -26,7 +27,7 @@ from reelrank.columns import CANDIDATE_KEY
 from reelrank.operators.quantiles import exact_quantile
 from reelrank.operators.sampling import in_holdout
 from reelrank.operators.validation import roc_auc
-from reelrank.session import checkpointed
+from reelrank.session import cached, checkpointed
 from reelrank.settings import TreeSettings
 from reelrank.sources import files
 
@@ -113,17 +114,21 @@ class BoostedTrees(ABC):
             cls.target, "features", held_out.alias("held_out"), F.lit(loss.start).alias("margin")
         )
         trees, curve, history, stored = [], [], [1], 0
-        while due := min(history[-1] + settings.patience, settings.round_budget) - len(trees):
-            if len(trees) - stored >= ROUNDS_PER_CHECKPOINT:
-                rows, stored = checkpointed(_advance(rows, trees[stored:], rate)), len(trees)
-            for _ in range(min(due, ROUNDS_PER_PASS)):
-                fitting = _advance(rows.where("not held_out"), trees[stored:], rate)
-                trees.append(_fit_tree(fitting, loss, settings, seed + len(trees)))
-
-            judged = _advance(rows.where("held_out"), trees[stored : len(curve)], rate)
-            curve += cls._judge(*_margins_by_round(judged, trees[len(curve) :], rate))
-            history = best_rounds(curve, settings.patience, cls.higher_is_better)
-            logger.info("%s, round %d: %s %.6f", cls.name, len(curve), cls.metric, curve[-1])
+        with ExitStack() as cache:
+            cache.enter_context(cached(rows))
+            while due := min(history[-1] + settings.patience, settings.round_budget) - len(trees):
+                if len(trees) - stored >= ROUNDS_PER_CHECKPOINT:
+                    rows, stored = checkpointed(_advance(rows, trees[stored:], rate)), len(trees)
+                    cache.close()
+                    cache.enter_context(cached(rows))
+                for _ in range(min(due, ROUNDS_PER_PASS)):
+                    fitting = _advance(rows.where("not held_out"), trees[stored:], rate)
+                    trees.append(_fit_tree(fitting, loss, settings, seed + len(trees)))
+
+                judged = _advance(rows.where("held_out"), trees[stored : len(curve)], rate)
+                curve += cls._judge(*_margins_by_round(judged, trees[len(curve) :], rate))
+                history = best_rounds(curve, settings.patience, cls.higher_is_better)
+                logger.info("%s, round %d: %s %.6f", cls.name, len(curve), cls.metric, curve[-1])
 
         kept = _ensemble(rows.sparkSession, trees[: history[-1]], rate)
         model = cls(loss.start, kept, curve, history, settings.round_budget)

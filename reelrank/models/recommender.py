@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,7 +191,7 @@ class TrainingSet:
         # Spark gives a tree no more bins than it has rows.
         self._layout = FeatureLayout.learn(*sides, lifts, min(settings.max_bins, fitted_rows))
         self._tables = tables.encoded(self._layout, lifts)
-        vectors = self._tables.vectorise(fill_duration(train, duration), self._layout)
+        vectors = _compressed(self._tables.vectorise(fill_duration(train, duration), self._layout))
 
         # Trees place their bins by sampling each partition. So the rows' keys and number alone
         # decide their partition and order, whatever the files, the joins and the cluster are like.
@@ -227,3 +228,9 @@ class TrainingSet:
         flag = self._holdouts[type(model)].alias("in_holdout")
         scored = model.score(self.rows)
         return scored.select(*CANDIDATE_KEY, model.target, flag, f"{model.name}_score")
+
+
+def _compressed(rows: DataFrame) -> DataFrame:
+    """Make ``features`` sparse where that is smaller; every round checks each stored value."""
+    assembler = VectorAssembler(inputCols=["dense"], outputCol="features")
+    return assembler.transform(rows.withColumnRenamed("features", "dense")).drop("dense")
