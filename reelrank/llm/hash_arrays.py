@@ -30,6 +30,10 @@ from reelrank.session import new_work_folder
 DIRECTORY_BITS = 16
 SUFFIX_BITS = 32
 
+# Partial sums travel in single precision. Rounding restores small totals exactly, and large ones
+# keep seven digits.
+DECIMALS = 3
+
 # Tasks add up this much text before they send blocks, or look it up at once.
 BLOCK_TEXT_BYTES = 3 << 20
 
@@ -94,7 +98,7 @@ class MappedArrays:
 
 
 def sum_by_hash(texts: DataFrame, addends: Addends, width: int, shard_bits: int) -> HashArrays:
-    """Add up over all rows' ``text`` and store the sums, rounded to six decimals."""
+    """Add up over all rows' ``text`` and store the sums, rounded to ``DECIMALS``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks((batch["text"] for batch in batches), BLOCK_TEXT_BYTES):
@@ -172,7 +176,7 @@ def _restore(squeezed: pa.Scalar, kind: type) -> np.ndarray:
 
 def _blocks(hashes: np.ndarray, columns: list[np.ndarray], shard_bits: int) -> pa.RecordBatch:
     distinct, places = np.unique(hashes, return_inverse=True)
-    sums = np.column_stack([np.bincount(places, column) for column in columns])
+    sums = np.stack([np.bincount(places, column) for column in columns], 1, dtype=np.float32)
     numbers, keys = _split(distinct, shard_bits)
     blocks = []
     for number, piece in _runs(numbers):
@@ -191,9 +195,9 @@ def _shard_file(blocks: pa.Table, width: int) -> bytes:
     # Row 0 stays all zeros, and stands for absent keys.
     sums = np.zeros((len(keys) + 1, width))
     for block, (start, end) in enumerate(pairwise(bounds)):
-        rows = _restore(blocks["rows"][block], np.float64).reshape(-1, width)
+        rows = _restore(blocks["rows"][block], np.float32).reshape(-1, width)
         sums[places[start:end] + 1] += rows[_restore(blocks["row_numbers"][block], np.int32)]
-    rows, row_numbers = _number_rows(sums.round(6, out=sums))
+    rows, row_numbers = _number_rows(sums.round(DECIMALS, out=sums))
 
     entries = (keys >> np.uint64(SUFFIX_BITS)).view(np.int64)
     directory = offsets_of(np.bincount(entries, minlength=1 << DIRECTORY_BITS))

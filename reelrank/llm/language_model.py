@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.arrays import combine, text_chunks
 from reelrank.llm.hash_arrays import (
     BLOCK_TEXT_BYTES,
+    DECIMALS,
     Addends,
     HashArrays,
     MappedArrays,
@@ -144,7 +145,8 @@ def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> t
     if not all(having[1:]):
         return FALLBACK_DISCOUNTS
     scale = once / (once + 2 * twice)
-    discounts = tuple(round(k - (k + 1) * scale * having[k + 1] / having[k], 6) for k in (1, 2, 3))
+    exact = (k - (k + 1) * scale * having[k + 1] / having[k] for k in (1, 2, 3))
+    discounts = tuple(round(discount, DECIMALS) for discount in exact)
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
