@@ -37,14 +37,14 @@ def toxicity_model(spark: SparkSession, folder: str) -> LinearModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was held out."""
+    """Every document's toxicity score and prediction, and whether its label was held out."""
     documents = read_table(spark, folder, "documents")
     scores = toxicity.score_toxicity(documents, toxicity_model(spark, folder))
     return scores.select("doc_id", in_fold(5, 0).alias("held_out"), "score", "predicted")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's chance of being good prose, learnt without labels, and its verdict."""
+    """Every document's chance of being good prose, learnt without labels, and if it is kept."""
     documents = read_table(spark, folder, "documents")
     return quality.score_quality(documents, quality.fit_quality(documents))
 
