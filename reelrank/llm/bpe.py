@@ -52,27 +52,35 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 def merge_bytes(piece: bytes, rank_of: Callable[[bytes], int | None]) -> list[int]:
     """The token ids of one pre-token.
 
-    Parts are named by the offset of their first byte. A heap entry proposes to join the two
-    parts from ``start`` to ``end``, and is out of date once those bytes are no longer two parts.
+    Parts are named by the offset of their first byte. A heap entry proposes to join a part with
+    the next, and is out of date unless it is that part's ``latest``. It packs the rank and the part
+    into one number, which keeps the heap of a very long pre-token small.
     """
     size = len(piece)
-    following, previous = list(range(1, size + 2)), list(range(-1, size))
-    heap = [
-        (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
+    previous = list(range(-1, size + 1))
+    following, latest, heap = previous[2:], [None] * size, []
+    for start in range(size - 1):
+        if (rank := rank_of(piece[start : start + 2])) is not None:
+            latest[start] = entry = rank * size + start
+            heap.append(entry)
     heapify(heap)
     while heap:
-        _, start, end = heappop(heap)
-        middle = following[start]
-        if following[middle] != end:
+        entry = heappop(heap)
+        start = entry % size
+        if latest[start] != entry:
             continue
-        following[start], following[middle], previous[end] = end, size, start
-        if start and (rank := rank_of(piece[(before := previous[start]) : end])) is not None:
-            heappush(heap, (rank, before, end))
-        if end < size and (rank := rank_of(piece[start : (after := following[end])])) is not None:
-            heappush(heap, (rank, start, after))
+        middle = following[start]
+        end = following[start] = following[middle]
+        previous[end], latest[start], latest[middle] = start, None, None
+        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
+            latest[start] = entry = rank * size + start
+            heappush(heap, entry)
+        if start:
+            before = previous[start]
+            latest[before] = None
+            if (rank := rank_of(piece[before:end])) is not None:
+                latest[before] = entry = rank * size + before
+                heappush(heap, entry)
 
     ids, start = [], 0
     while start < size:
