@@ -14,7 +14,8 @@ else, in the same document or another. All occurrences go, and windows are judge
 Counts combine before each shuffle, and a passage is sent once to each shard that needs it, so
 frequent passages load no task more than others. Words are runs of non-space characters, compared
 unchanged. A null text has none. Every row is returned, also one without an id, and repeated rows
-repeat each other's windows.
+repeat each other's windows. Of a row that is repeated so often that it would overfill a shard, one
+copy takes part in the search, and all copies lose their windows where they lie.
 """
 
 import math
@@ -39,7 +40,7 @@ from reelrank.llm.arrays import (
     row_chunks,
     run_starts,
 )
-from reelrank.llm.tables import keyed_texts, shuffle_width, text_bytes, work_table
+from reelrank.llm.tables import keyed_texts, shuffle_width, work_table
 from reelrank.llm.words import Words, ngram_hashes
 
 WINDOW_WORDS = 35
@@ -49,6 +50,14 @@ ANCHOR_SHARE = 0.3
 SHARD_BYTES = 4 << 20
 AUTOMATON_BYTES = 2 << 20
 
+# What a row weighs in a shard beside its text.
+ROW_BYTES = 32
+
+CLEANED = (
+    "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, "
+    "text string"
+)
+
 
 class Marks(NamedTuple):
     """Runs of ``count`` windows from ``first``, with two numbers that equal windows share."""
@@ -60,16 +69,48 @@ class Marks(NamedTuple):
 
 
 def remove_repeats(
-    documents: DataFrame, width: int = WINDOW_WORDS, automaton_bytes: int = AUTOMATON_BYTES
+    documents: DataFrame,
+    width: int = WINDOW_WORDS,
+    automaton_bytes: int = AUTOMATON_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` and the kept ``text``.
 
     Spans count words from 0, with exclusive ends. The kept words are joined by single spaces.
     """
-    shards = math.ceil(text_bytes(documents) / SHARD_BYTES)
-    shards = max(shards, 4 * shuffle_width(documents.sparkSession))
-    dealt = keyed_texts(documents).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+    keyed = keyed_texts(documents)
+    size, masses = _weigh(keyed, shard_bytes)
+    shards = max(math.ceil(size / shard_bytes), 4 * shuffle_width(documents.sparkSession))
 
+    def lose_all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_chunks(batches):
+            words = Words(rows["text"])
+            left = _without(words, words.windows(width), width)
+            yield pa.record_batch({"doc_id": rows["doc_id"]} | left)
+
+    searched = keyed.withColumn("returned", F.lit(True))
+    if masses.isEmpty():
+        cleaned = _search(searched, shards, width, automaton_bytes)
+    else:
+        massed = keyed.join(masses, "key", "semi")
+        stand_ins = massed.dropDuplicates(["key"]).withColumn("returned", F.lit(False))
+        searched = searched.join(masses, "key", "anti").unionByName(stand_ins)
+        emptied = massed.select("key.doc_id", "text").mapInArrow(lose_all_windows, CLEANED)
+        cleaned = _search(searched, shards, width, automaton_bytes).unionByName(emptied)
+    return cleaned.withColumn("text", F.rtrim("text"))
+
+
+def _weigh(keyed: DataFrame, shard_bytes: int) -> tuple[int, DataFrame]:
+    """The weight of all rows, and the ``key`` of each row whose copies would overfill a shard."""
+    weight = F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes")
+    weights = work_table(keyed.groupBy("key").agg(F.count("*").alias("copies"), weight), "weights")
+    masses = weights.where((F.col("copies") > 1) & (F.col("bytes") > shard_bytes)).select("key")
+    return weights.agg(F.sum("bytes")).first()[0] or 0, work_table(masses, "masses")
+
+
+def _search(keyed: DataFrame, shards: int, width: int, automaton_bytes: int) -> DataFrame:
+    """Find the passages that recur among all rows, and cut them from those to be ``returned``."""
+    dealt = keyed.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
     stretches = work_table(_proposed_stretches(dealt, width), "stretches")
     needs = stretches.select("key", "shard").distinct()
     phrases = needs.join(_confirmed_phrases(stretches, width), "key").drop("key")
@@ -78,15 +119,11 @@ def remove_repeats(
         distinct = dict.fromkeys(chain.from_iterable(wanted["phrases"].to_pylist()))
         words = Words(shard["text"].combine_chunks())
         first = _occurrences(words, distinct, width, automaton_bytes)
-        return pa.table({"doc_id": shard["doc_id"]} | _without(words, first, width))
+        cleaned = pa.table({"doc_id": shard["doc_id"]} | _without(words, first, width))
+        return cleaned.filter(shard["returned"])
 
-    by_shard = dealt.select("shard", "key.doc_id", "text").groupBy("shard")
-    schema = (
-        "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, "
-        "text string"
-    )
-    located = by_shard.cogroup(phrases.groupBy("shard")).applyInArrow(locate, schema)
-    return located.withColumn("text", F.rtrim("text"))
+    by_shard = dealt.select("shard", "key.doc_id", "text", "returned").groupBy("shard")
+    return by_shard.cogroup(phrases.groupBy("shard")).applyInArrow(locate, CLEANED)
 
 
 def _proposed_stretches(dealt: DataFrame, width: int) -> DataFrame:

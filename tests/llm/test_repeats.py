@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 from itertools import groupby
+from unittest import mock
 
 import pytest
 
-from reelrank.llm import queries, queries_sql
+from reelrank.llm import queries, queries_sql, repeats
 from reelrank.llm.repeats import remove_repeats
 from tests.llm.corpus import in_order, odd_documents, split_words, words
 from tests.support import assert_same_rows, run_sql, tuples
@@ -54,6 +55,17 @@ def test_chance_repeats_with_many_small_automata(documents, width, letters):
     assert 0 < sum(row[2] for row in found) < sum(row[1] for row in found)
 
 
+def test_a_mass_of_repeated_rows_enters_the_shards_only_once(documents):
+    passage = words("mass", 50)
+    masses = [(7, " ".join(passage)), (None, "too short to lose a word"), (None, None)]
+    others = [(1, " ".join(["quoting", *passage[5:45]])), (7, " ".join(words("own", 900)))]
+    rows = masses * 200 + others
+    with mock.patch.object(repeats, "_search", wraps=repeats._search) as search:
+        cleaned = remove_repeats(documents(rows), shard_bytes=5000)
+    assert tuples(cleaned) == plain_removal(rows, 35)
+    assert search.call_args.args[0].count() == len(masses + others)
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeats(documents([])).isEmpty()
 
