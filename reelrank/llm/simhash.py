@@ -73,10 +73,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One unchanged row of each group: the one with the least id."""
+    """One unchanged row of each group: the one with the least id.
+
+    Repeated rows collapse before the shuffle, so that a mass of them does not meet in one task.
+    """
     leaders = _leaders(_fingerprints(documents, shingle_words), max_distance)
     kept = leaders.select(F.col("leader").alias("key")).distinct()
-    return keyed_rows(documents).join(kept, "key", "semi").dropDuplicates(["key"]).select("row.*")
+    return keyed_rows(documents).dropDuplicates(["key"]).join(kept, "key", "semi").select("row.*")
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:

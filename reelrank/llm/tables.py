@@ -31,9 +31,13 @@ def texts(documents: DataFrame) -> DataFrame:
 
 
 def row_key() -> Column:
-    """A join key for a document that also works where ids are null or name several texts."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    """A join key for a document that also works where ids are null or name several texts.
+
+    Its fields are nullable, like those of a key that was stored. A join of the two would otherwise
+    cast one of them, and shuffle rows again that are already grouped by it.
+    """
+    parts = F.struct("doc_id", F.xxhash64(whole_text()))
+    return parts.cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

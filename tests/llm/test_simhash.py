@@ -1,6 +1,7 @@
 """Fingerprints, the trie join and the groups equal those of comparing every pair."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from reelrank.llm.components import component_roots
 from reelrank.llm.hamming_trie import block_starts, connect, error_budgets, spanning_links
 from reelrank.llm.tables import read_table
 from tests.llm.corpus import in_order, lower_ascii, odd_documents, split_words, words
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -118,6 +119,14 @@ def test_copies_near_copies_and_odd_rows(documents):
     assert set(tuples(kept)) <= set(tuples(documents(rows)))
 
 
+def test_repeated_rows_collapse_before_the_texts_are_shuffled(documents, nothing_is_small):
+    kept = simhash.drop_near_duplicates(documents([(1, "again")] * 50 + [(2, "another text")]))
+    above_the_texts, _, _ = physical_plan(kept).partition("Scan")
+    steps = re.findall("Join|Aggregate|Exchange", above_the_texts)
+    assert steps == ["Join", "Aggregate", "Exchange", "Aggregate"]
+    assert tuples(kept.select("doc_id", "text")) == [(1, "again"), (2, "another text")]
+
+
 def test_an_empty_table_has_no_groups(documents):
     assert simhash.near_duplicate_groups(documents([])).isEmpty()
 
