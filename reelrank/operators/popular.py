@@ -7,37 +7,44 @@ from reelrank.operators.numbering import number_rows
 from reelrank.operators.skew import star_join, top_per_key
 from reelrank.session import stored
 
+# The chart is cut into pages of so many places. What a user has seen of one is a single number.
+PAGE = 64
+
 
 def popular_unseen(users: DataFrame, train: DataFrame, count: int = 10) -> DataFrame:
     """For each of the distinct ``users``, the first ``count`` unseen videos by popularity.
 
     Users never meet the whole catalogue. Someone who has seen n videos finds their list among
-    the first n + ``count`` places, and there only at the very top or within ``count`` places
-    after a seen one. So the work grows with the log, and the result is still exact.
+    the first n + ``count`` places, each of which takes one bit. So the work grows with the log,
+    and the result is still exact.
     """
     views = train.groupBy("video_id").agg(F.count("*").alias("views"))
     chart = number_rows(views, [F.desc("views"), "video_id"], "place")
-    last_place = chart.count() - 1
-
-    pairs = train.select("user_id", "video_id").distinct()
-    seen = star_join(
-        pairs.withColumn("pair", F.xxhash64("user_id", "video_id")),
-        ("video_id", chart.select("video_id", "place")),
-        ("user_id", pairs.groupBy("user_id").count()),
-        spread_by="pair",
-    ).where(F.col("place") < F.col("count") + count)
+    reach = F.least(F.coalesce("count", F.lit(0)) + count, F.lit(chart.count())).alias("reach")
+    activity = users.select("user_id").join(train.groupBy("user_id").count(), "user_id", "left")
+    reaches = stored(activity.select("user_id", reach).where("reach > 0"), "reaches")
+    within_reach = F.col("place") < (reaches.agg(F.max("reach")).first()[0] or 0)
+    chart = stored(chart.where(within_reach), "chart")
 
-    # Step 0 marks the seen place itself. The top of the chart follows an imagined place -1.
-    step = F.col("step")
-    open_places = (
-        seen.select("user_id", "place")
-        .unionByName(users.select("user_id", F.lit(-1).alias("place")))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy("user_id", (F.col("place") + step).alias("place"))
-        .agg(F.min(step).alias("step"))
-        .where((step > 0) & (F.col("place") <= last_place))
+    pairs = train.select("user_id", "video_id", F.xxhash64("user_id", "video_id").alias("pair"))
+    places = chart.select("video_id", "place")
+    seen = (
+        star_join(pairs, ("video_id", places), ("user_id", reaches), spread_by="pair")
+        .where("place < reach")
+        .selectExpr("user_id", f"place div {PAGE}", f"shiftleft(1L, int(place % {PAGE}))", "reach")
+    )
+    each_page = F.explode(F.expr(f"sequence(0L, (reach - 1) div {PAGE})")).alias("page")
+    pages = (
+        reaches.select("user_id", each_page, F.lit(0).alias("seen"), "reach")
+        .union(seen)
+        .groupBy("user_id", "page", "reach")
+        .agg(F.bit_or("seen").alias("seen"))
     )
-    offers = stored(open_places.drop("step"), "open_places")
+    top = F.col("page") * PAGE
+    on_page = F.sequence(top, F.least(top + PAGE, "reach") - 1)
+    unseen = F.filter(on_page, lambda place: F.getbit("seen", (place - top).cast("int")) == 0)
+    first_unseen = F.explode(F.slice(unseen, 1, count)).alias("place")
+    offers = stored(pages.select("user_id", first_unseen), "open_places")
     lists = top_per_key(offers, "user_id", ["place"], count, "pos", spread_by="place")
     named_lists = star_join(lists, ("place", chart), spread_by="user_id")
     return named_lists.select("user_id", "pos", "video_id", "views")

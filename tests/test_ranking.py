@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from reelrank.operators import metrics, validation
 from reelrank.operators.popular import popular_unseen
 from reelrank.plans.reports import store_metrics_report
 from reelrank.queries import ranking, ranking_sql
+from reelrank.session import stored
 from tests.support import configured, plain_auc, plain_mean_metrics, run_sql, tuples
 
 SCORED_SCHEMA = (
@@ -144,3 +146,15 @@ def test_popular_unseen_reaches_the_end_of_the_catalogue(table):
     ]
     users = table("user_id long", [(user,) for user in seen])
     assert tuples(popular_unseen(users, table("user_id long, video_id long", pairs))) == expected
+
+
+def test_a_long_history_offers_few_places_and_the_right_ones(table):
+    unseen = [63, 64, *range(127, 640, 2)]
+    pairs = [(0, video) for video in range(640) for _ in range(2 if video in unseen else 1)]
+    pairs += [(1, video) for video in range(640) if video not in unseen]
+    users, train = table("user_id long", [(0,), (1,)]), table("user_id long, video_id long", pairs)
+    with mock.patch("reelrank.operators.popular.stored", wraps=stored) as store:
+        lists = popular_unseen(users, train)
+    assert tuples(lists) == [(1, pos, video, 2) for pos, video in enumerate(unseen[:10], start=1)]
+    offers, _ = store.call_args.args
+    assert offers.count() <= 100
