@@ -57,6 +57,19 @@ def test_a_stray_quote_spoils_no_other_record_and_long_fields_stay_whole(table):
     assert [records[place][-1][1] for place in (0, 1, 3)] == ['5" screen', long_text, "last"]
 
 
+def test_many_landed_files_are_listed_by_few_tasks(spark, tmp_path):
+    for file_id in range(100):
+        (tmp_path / f"file_id={file_id}").mkdir()
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "List a landing folder")
+    deliveries.list_landed(spark, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("listing")]
+    assert max(status.getStageInfo(job.stageIds[0]).numTasks for job in jobs) <= 32
+
+
 class TestIngest:
     def test_unusable_files_and_records_are_quarantined(self, spark, table, tmp_path):
         bodies = [
