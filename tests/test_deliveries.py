@@ -57,6 +57,16 @@ def test_a_stray_quote_spoils_no_other_record_and_long_fields_stay_whole(table):
     assert [records[place][-1][1] for place in (0, 1, 3)] == ['5" screen', long_text, "last"]
 
 
+def test_bodies_are_parsed_without_files_as_they_would_be_from_files(spark, table, tmp_path):
+    bodies = ["", "\n\r\n", '\ufeffa,b\r\n\r\n"x\n""y""",\n \n,\n5" z,"\n"', 'a\n""\n"1,2"\nNA']
+    delivered = table(FILES_SCHEMA, [*enumerate(bodies)] * 2)
+    with mock.patch.object(deliveries, "land_files", side_effect=AssertionError):
+        in_place = tuples(ParsedFiles.of_deliveries(delivered).records(with_files=True))
+    deliveries.land_files(delivered.distinct(), str(tmp_path))
+    landed = ParsedFiles.of_landed(deliveries.list_landed(spark, str(tmp_path)))
+    assert in_place == tuples(landed.records(with_files=True))
+
+
 def test_many_landed_files_are_listed_by_few_tasks(spark, tmp_path):
     for file_id in range(100):
         (tmp_path / f"file_id={file_id}").mkdir()
