@@ -2,10 +2,12 @@
 
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from reelrank.models.alternating import alternate
 from reelrank.models.factors import ConfidenceMatrix, Factors
 from reelrank.models.retrieval import CatalogueSearch
 from reelrank.operators.interactions import prepare_log
@@ -104,6 +106,13 @@ def test_tuning_prefers_fewer_factors_then_stronger_regularisation(two_camps):
     assert [(row.factor_count, row.regularisation) for row in trials if row.chosen] == [(2, "0.1")]
 
 
+def test_all_stops_of_the_error_curve_come_from_one_fit(two_camps, matrix, factors):
+    with mock.patch("reelrank.models.factors.alternate", wraps=alternate) as fit:
+        _, last = factor_studies.convergence(prepare_log(two_camps), SMALL_MODEL, [2, 5]).collect()
+    assert fit.call_count == 1
+    assert last.weighted_error == pytest.approx(matrix.weighted_error(factors))
+
+
 @pytest.fixture(scope="module")
 def catalogue(table):
     """A search in blocks of 16 among long-tailed vectors, and every user's eligible videos."""
