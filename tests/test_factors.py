@@ -113,6 +113,16 @@ def test_all_stops_of_the_error_curve_come_from_one_fit(two_camps, matrix, facto
     assert last.weighted_error == pytest.approx(matrix.weighted_error(factors))
 
 
+def test_large_matrices_are_tuned_one_fit_at_a_time(two_camps):
+    settings = Settings(factors=FactorSettings(iterations=1))
+    with (
+        mock.patch.object(factor_studies, "PAIRS_AT_ONCE", 10),
+        mock.patch.object(factor_studies, "release_shuffles") as release,
+    ):
+        trials = factor_studies.tune(two_camps, settings, [2], [0.01, 0.1])
+    assert trials.count() == release.call_count == 2
+
+
 @pytest.fixture(scope="module")
 def catalogue(table):
     """A search in blocks of 16 among long-tailed vectors, and every user's eligible videos."""
