@@ -13,7 +13,7 @@ from reelrank.models.retrieval import CatalogueSearch
 from reelrank.operators.interactions import prepare_log
 from reelrank.plans import factor_studies
 from reelrank.settings import FactorSettings, Settings
-from tests.support import LOG_SCHEMA, tuples
+from tests.support import LOG_SCHEMA, physical_plan, tuples
 
 SMALL_MODEL = FactorSettings(factor_count=4, iterations=5)
 LARGE_ID = 2**40
@@ -123,6 +123,11 @@ def test_large_matrices_are_tuned_one_fit_at_a_time(two_camps):
     assert trials.count() == release.call_count == 2
 
 
+def test_scoring_sorts_no_rows_that_carry_vectors(two_camps, factors, nothing_is_small):
+    plan = physical_plan(factors.score(two_camps))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.fixture(scope="module")
 def catalogue(table):
     """A search in blocks of 16 among long-tailed vectors, and every user's eligible videos."""
