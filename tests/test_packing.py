@@ -42,3 +42,9 @@ def test_feature_columns_are_shuffled_packed_and_never_sorted(sides):
     joined = join_features(*sides).select("row_id", "profile_row", "a", "b", "c")
     assert_travels_light(joined)
     assert tuples(joined) == [(1, 7, 5, 6, 0.5), (2, -1, 0, 0, 0.0)]
+
+
+def test_feature_arrays_are_shuffled_packed_and_never_sorted(sides):
+    joined = join_feature_arrays(*sides, gaps={"b": -1}).select("row_id", "features")
+    assert_travels_light(joined)
+    assert tuples(joined) == [(1, [5, 6, 0.5, 2, 3, 4]), (2, [0, -1, 0, 2, 3, 4])]
