@@ -1,14 +1,17 @@
 """What the trees are given: every level that is not rare, in an order that no file layout sways."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.models import boosting
 from reelrank.models.factors import SIDES, Factors
 from reelrank.models.recommender import FeatureTables, TrainingSet
 from reelrank.operators.interactions import prepare_log
 from reelrank.session import write_table
 from reelrank.settings import TreeSettings
-from tests.support import NOTHING_IS_SMALL, configured, tuples
+from tests.support import NOTHING_IS_SMALL, configured, physical_plan, tuples
 
 AUTHORS, PLANTED = 600, 499
 SETTINGS = TreeSettings(("classifier",), round_budget=2, learning_rate=0.5, min_leaf_rows=10)
@@ -64,3 +67,44 @@ def test_scores_are_equal_for_any_file_layout_and_join_plan(spark, fit, train, t
         planned_as_large = scores(scattered)
     assert scores(one_file) == planned_as_large
     assert len({score for _, score in planned_as_large}) > 10
+
+
+@pytest.fixture
+def small_set(table, train, tmp_path_factory):
+    """Makes a training set in which user 1 has two profiles and user 2 has none."""
+    users = table("row_id long, user_id long, onehot_feat0 long", [(1, 0, 1), (2, 1, 2), (3, 1, 3)])
+    videos = table("video_id long, author_id long", [(0, 1)])
+    sides = (table(f"{side}_id long, {side}_factors array<float>", []) for side in SIDES)
+    factors, views = Factors(*sides, size=1), train.where("user_id < 3 AND video_id < 50")
+
+    def make():
+        tables = FeatureTables(str(tmp_path_factory.mktemp("model")), users, videos, factors)
+        return TrainingSet(views, tables, SETTINGS)
+
+    return make
+
+
+def test_rows_built_in_waves_lie_where_one_shuffle_puts_them(small_set):
+    in_waves = {"ROWS_PER_PARTITION": 50, "PARTITIONS_PER_WAVE": 2}
+    with mock.patch.multiple("reelrank.models.recommender", **in_waves):
+        rows = small_set().rows
+    key = ["row_id", "profile_row"]
+    at_once = small_set().rows.repartition(4, *key).sortWithinPartitions(*key)
+    placed, expected = (t.select("*", F.spark_partition_id()).collect() for t in (rows, at_once))
+    assert placed == expected and len(placed) == 200
+
+
+def test_rows_too_many_for_memory_are_not_cached(small_set):
+    plans, fit_tree = [], boosting._fit_tree
+
+    def noting_the_plan(rows, *rest):
+        plans.append(physical_plan(rows))
+        return fit_tree(rows, *rest)
+
+    training = small_set()
+    with (
+        mock.patch("reelrank.models.recommender.MAX_CACHED_ROWS", 100),
+        mock.patch.object(boosting, "_fit_tree", noting_the_plan),
+    ):
+        training.fit()
+    assert plans and not any("InMemoryRelation" in plan for plan in plans)
