@@ -7,6 +7,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from reelrank.models import retrieval
 from reelrank.models.alternating import alternate
 from reelrank.models.factors import ConfidenceMatrix, Factors
 from reelrank.models.retrieval import CatalogueSearch
@@ -173,3 +174,37 @@ def test_approximate_retrieval_fills_every_list_with_mostly_the_best(catalogue):
         assert list(listed.pos) == list(range(1, min(len(ranked), 10) + 1))
         recalls += [score <= ranked[:10][-1][0] for score, _ in entries]
     assert np.mean(recalls) >= 0.8
+
+
+@pytest.fixture(scope="module")
+def level_catalogue(table):
+    """Videos of one length, so that none is pruned and many tie, and every user's true list."""
+    draw = np.random.default_rng(4)
+    users, videos = draw.integers(-2, 3, (30, 4)).astype(float), draw.choice([-1.0, 1.0], (200, 4))
+    seen = {(user, int(video)) for user in range(30) for video in draw.choice(200, 20)}
+    factors = Factors(
+        table("user_id long, user_factors array<float>", enumerate(users.tolist())),
+        table("video_id long, video_factors array<float>", enumerate(videos.tolist())),
+        size=4,
+    )
+    lists = []
+    for user, vector in enumerate(users):
+        ranked = sorted((-(vector @ videos[v]), v) for v in range(200) if (user, v) not in seen)
+        lists += [(user, pos, v, -score) for pos, (score, v) in enumerate(ranked[:3], start=1)]
+    return (factors, factors.users, table("user_id long, video_id long", sorted(seen))), lists
+
+
+def test_a_shelf_of_many_blocks_is_searched_in_one_shuffle(level_catalogue):
+    tables, lists = level_catalogue
+    search = CatalogueSearch(*tables, count=3, block_size=16)
+    with mock.patch.object(search, "_scan", wraps=search._scan) as scan:
+        assert tuples(search.exact()) == lists
+    assert scan.call_count == 1
+    assert search._scan(*scan.call_args.args).count() == len(lists)
+
+
+def test_many_shelves_groups_and_passes_give_the_same_lists(level_catalogue):
+    tables, lists = level_catalogue
+    tiny = {"BLOCKS_PER_SHELF": 3, "USERS_PER_GROUP": 16, "USERS_PER_BATCH": 7}
+    with mock.patch.multiple(retrieval, VISITS_PER_PASS=60, **tiny):
+        assert tuples(CatalogueSearch(*tables, count=3, block_size=16).exact()) == lists
