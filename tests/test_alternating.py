@@ -10,7 +10,11 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from reelrank.models import alternating
-from reelrank.settings import FactorSettings
+from reelrank.operators.interactions import prepare_log
+from reelrank.plans.training import store_factors
+from reelrank.session import shared_folder
+from reelrank.settings import FactorSettings, Settings
+from tests.support import LOG_SCHEMA
 
 MODEL = FactorSettings(factor_count=6, iterations=3)
 BLOCKS = 3
@@ -65,3 +69,21 @@ def test_shuffle_files_do_not_pile_up_over_the_iterations(spark, pairs):
         next(fit)
     time.sleep(1)
     assert len(shuffles() - before) <= settings.iterations
+
+
+def test_a_large_iteration_is_stored_half_way(pairs):
+    with (
+        mock.patch.object(alternating, "SHUFFLE_BYTES_PER_JOB", 1),
+        mock.patch.object(alternating, "release_shuffles") as release,
+    ):
+        list(alternating.alternate(pairs, BLOCKS, MODEL, [2]))
+    assert release.call_count == 4
+
+
+def test_a_stored_fit_leaves_no_work_tables(spark, table, tmp_path):
+    log = table(LOG_SCHEMA, [(n, n % 3, n % 4, "2", None, None) for n in range(9)])
+    train, shared = prepare_log(log), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    factors = store_factors(train, str(tmp_path), Settings(factors=replace(MODEL, iterations=1)))
+    assert set(shared.iterdir()) == before
+    assert factors.stacked().count() == 7
