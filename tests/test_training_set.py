@@ -11,7 +11,7 @@ from reelrank.models.recommender import FeatureTables, TrainingSet
 from reelrank.operators.interactions import prepare_log
 from reelrank.session import write_table
 from reelrank.settings import TreeSettings
-from tests.support import NOTHING_IS_SMALL, configured, physical_plan, tuples
+from tests.support import NOTHING_IS_SMALL, assert_same_rows, configured, physical_plan, tuples
 
 AUTHORS, PLANTED = 600, 499
 SETTINGS = TreeSettings(("classifier",), round_budget=2, learning_rate=0.5, min_leaf_rows=10)
@@ -108,3 +108,18 @@ def test_rows_too_many_for_memory_are_not_cached(small_set):
     ):
         training.fit()
     assert plans and not any("InMemoryRelation" in plan for plan in plans)
+
+
+def test_a_large_set_is_fitted_whole_without_storing_vectors(small_set, train):
+    large = {"MAX_VECTOR_ROWS": 100, "ROWS_PER_PARTITION": 50, "PARTITIONS_PER_WAVE": 2}
+    pin = mock.Mock()
+    with mock.patch.multiple("reelrank.models.recommender", checkpointed=pin, **large):
+        training = small_set()
+        recommender = training.fit()
+    assert not pin.called
+
+    [model], names = recommender.models, ("row_id", "profile_row", "liked", "classifier_score")
+    scored = training.scored_by(model)
+    from_vectors = recommender.score_log(train.where("user_id < 3 AND video_id < 50"))
+    assert_same_rows(scored.select(*names), from_vectors.select(*names))
+    assert scored.where("in_holdout").count() == training.held_out(model).count() == 30
