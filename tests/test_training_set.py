@@ -123,3 +123,12 @@ def test_a_large_set_is_fitted_whole_without_storing_vectors(small_set, train):
     from_vectors = recommender.score_log(train.where("user_id < 3 AND video_id < 50"))
     assert_same_rows(scored.select(*names), from_vectors.select(*names))
     assert scored.where("in_holdout").count() == training.held_out(model).count() == 30
+
+
+def test_a_large_log_is_scored_in_waves_with_the_same_result(small_set, train):
+    recommender, views = small_set().fit(), train.where("user_id < 6 AND video_id < 25")
+    in_waves = {"ROWS_PER_PARTITION": 50, "PARTITIONS_PER_WAVE": 2}
+    with mock.patch.multiple("reelrank.models.recommender", **in_waves):
+        scored = recommender.score_log(views)
+    assert "Join" not in physical_plan(scored)
+    assert_same_rows(scored, recommender.score_log(views))
