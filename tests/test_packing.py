@@ -5,7 +5,7 @@ import pytest
 from reelrank.operators.enrichment import join_feature_arrays, join_features
 from reelrank.operators.packing import Packing
 from reelrank.session import stored
-from tests.support import physical_plan, tuples
+from tests.support import configured, physical_plan, tuples
 
 
 def test_every_value_and_null_comes_back_with_its_type(table):
@@ -48,3 +48,10 @@ def test_feature_arrays_are_shuffled_packed_and_never_sorted(sides):
     joined = join_feature_arrays(*sides, gaps={"b": -1}).select("row_id", "features")
     assert_travels_light(joined)
     assert tuples(joined) == [(1, [5, 6, 0.5, 2, 3, 4]), (2, [0, -1, 0, 2, 3, 4])]
+
+
+def test_feature_arrays_are_unpacked_outside_the_generated_code_of_the_join(spark, sides):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        steps = physical_plan(join_feature_arrays(*sides, gaps={})).split("\n\n")
+    [unpacking] = [step for step in steps if "shiftright(_word_1" in step]
+    assert "codegen id" not in unpacking
