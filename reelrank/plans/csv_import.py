@@ -39,8 +39,8 @@ def import_sources(data: DataFolder, output: str, multi_line: bool = True) -> di
     """Store each source of a CSV folder with every record, numbered from 1 in ``row_id``.
 
     Missing and unreadable fields become null, and unknown columns stay text. Both logs and their
-    columns are required. Without ``multi_line``, several tasks can share a file, but quoted fields
-    must not hold line breaks.
+    columns are required. Without ``multi_line``, a pass over each large file is saved, but quoted
+    fields must not hold line breaks.
     """
 
     def load(table: str, path: str) -> DataFrame:
