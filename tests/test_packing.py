@@ -55,3 +55,13 @@ def test_feature_arrays_are_unpacked_outside_the_generated_code_of_the_join(spar
         steps = physical_plan(join_feature_arrays(*sides, gaps={})).split("\n\n")
     [unpacking] = [step for step in steps if "shiftright(_word_1" in step]
     assert "codegen id" not in unpacking
+
+
+def test_rows_that_a_join_shuffles_are_not_dealt_out_before_it(sides):
+    for joined in (join_features(*sides), join_feature_arrays(*sides, gaps={})):
+        assert "hashpartitioning(row_id" not in physical_plan(joined)
+
+
+def test_rows_that_no_join_shuffles_still_reach_all_cores(spark, sides):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "hashpartitioning(row_id" in physical_plan(join_features(*sides))
