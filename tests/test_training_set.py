@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.models import boosting
+from reelrank.models.binned import BinnedRows
 from reelrank.models.factors import SIDES, Factors
 from reelrank.models.recommender import FeatureTables, TrainingSet
 from reelrank.operators.interactions import prepare_log
@@ -74,10 +75,12 @@ def small_set(table, train, tmp_path_factory):
     """Makes a training set in which user 1 has two profiles and user 2 has none."""
     users = table("row_id long, user_id long, onehot_feat0 long", [(1, 0, 1), (2, 1, 2), (3, 1, 3)])
     videos = table("video_id long, author_id long", [(0, 1)])
-    sides = (table(f"{side}_id long, {side}_factors array<float>", []) for side in SIDES)
-    factors, views = Factors(*sides, size=1), train.where("user_id < 3 AND video_id < 50")
+    views = train.where("user_id < 3 AND video_id < 50")
 
-    def make():
+    def make(known_ids=()):
+        vectors = [(key, [0.5]) for key in known_ids]
+        sides = (table(f"{side}_id long, {side}_factors array<float>", vectors) for side in SIDES)
+        factors = Factors(*sides, size=1)
         tables = FeatureTables(str(tmp_path_factory.mktemp("model")), users, videos, factors)
         return TrainingSet(views, tables, SETTINGS)
 
@@ -132,3 +135,24 @@ def test_a_large_log_is_scored_in_waves_with_the_same_result(small_set, train):
         scored = recommender.score_log(views)
     assert "Join" not in physical_plan(scored)
     assert_same_rows(scored, recommender.score_log(views))
+
+
+def shuffled_columns(rows):
+    """For each shuffle in a plan, the names of the columns that go through it."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    pending = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+
+
+def test_no_row_of_a_large_set_is_shuffled_with_its_users_factors(small_set, nothing_is_small):
+    with (
+        mock.patch("reelrank.models.recommender.MAX_VECTOR_ROWS", 100),
+        mock.patch.object(BinnedRows, "store") as store,
+    ):
+        small_set(known_ids=[0, 1])
+    shuffles = list(shuffled_columns(store.call_args.args[0]))
+    assert shuffles and not any({"liked", "user_factors"} <= names for names in shuffles)
