@@ -156,3 +156,17 @@ def test_no_row_of_a_large_set_is_shuffled_with_its_users_factors(small_set, not
         small_set(known_ids=[0, 1])
     shuffles = list(shuffled_columns(store.call_args.args[0]))
     assert shuffles and not any({"liked", "user_factors"} <= names for names in shuffles)
+
+
+def test_a_large_log_is_scored_without_shuffling_factors_per_row(spark, small_set, train):
+    recommender = small_set(known_ids=[0, 1]).fit()
+    views = train.where("user_id < 6 AND video_id < 25")
+    views = views.withColumn("row_id", F.struct(F.lit("a").alias("file_id"), "row_id"))
+    with (
+        mock.patch("reelrank.models.recommender.MAX_STAR_JOIN_ROWS", 100),
+        configured(spark, NOTHING_IS_SMALL),
+    ):
+        scored = recommender.score_log(views)
+        assert not any({"liked", "user_factors"} <= names for names in shuffled_columns(scored))
+    expected = recommender.score_log(views)
+    assert sorted(map(repr, scored.collect())) == sorted(map(repr, expected.collect()))
