@@ -78,3 +78,16 @@ def test_many_values_share_bins_of_equal_size():
     sample = np.arange(1000.0)[:, None] ** 3
     [edges] = Bins.learn(sample, {}, max_bins=8).edges.values()
     assert np.bincount(np.searchsorted(edges, sample[:, 0])).tolist() == [125] * 8
+
+
+def test_packed_sums_are_exact_at_the_largest_slopes(rows, store, values):
+    largest = 2.0**binned.SLOPE_BITS
+
+    def slopes(_, margins):
+        return margins - largest, margins + largest
+
+    with mock.patch.object(binned, "COUNT_BITS", 6):
+        [sums] = store(rows)._histograms("liked", "held_out", slopes, [], [0])
+    for own, column in zip(sums, values[:700].T, strict=True):
+        counts = np.unique(column, return_counts=True)[1]
+        assert own[own.any(axis=1)].tolist() == np.outer(counts, [1, -largest, largest]).tolist()
