@@ -39,3 +39,7 @@ def assert_no_bins_or_scores(tables):
 
 def test_the_whole_run_leaves_no_bins_or_scores(columns_left):
     assert_no_bins_or_scores(columns_left(runs.hybrid_recommender_run))
+
+
+def test_scoring_with_saved_models_leaves_no_bins_or_scores(columns_left):
+    assert_no_bins_or_scores(columns_left(runs.score_with_saved_models))
