@@ -6,7 +6,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from reelrank.queries import runs
+from reelrank.queries import runs, trees
 from reelrank.session import shared_folder
 from reelrank.settings import FactorSettings, Settings, TreeSettings
 
@@ -43,3 +43,7 @@ def test_the_whole_run_leaves_no_bins_or_scores(columns_left):
 
 def test_scoring_with_saved_models_leaves_no_bins_or_scores(columns_left):
     assert_no_bins_or_scores(columns_left(runs.score_with_saved_models))
+
+
+def test_a_baseline_leaves_no_bins_or_scores(columns_left):
+    assert_no_bins_or_scores(columns_left(trees.regressor_only_baseline))
