@@ -6,7 +6,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from reelrank.queries import runs, trees
+from reelrank.queries import runs, streams, trees
 from reelrank.session import shared_folder
 from reelrank.settings import FactorSettings, Settings, TreeSettings
 
@@ -47,3 +47,7 @@ def test_scoring_with_saved_models_leaves_no_bins_or_scores(columns_left):
 
 def test_a_baseline_leaves_no_bins_or_scores(columns_left):
     assert_no_bins_or_scores(columns_left(trees.regressor_only_baseline))
+
+
+def test_a_scoring_stream_keeps_scores_only_in_its_table(columns_left):
+    assert_no_bins_or_scores(columns_left(streams.stream_score_candidates))
