@@ -51,3 +51,9 @@ def test_a_baseline_leaves_no_bins_or_scores(columns_left):
 
 def test_a_scoring_stream_keeps_scores_only_in_its_table(columns_left):
     assert_no_bins_or_scores(columns_left(streams.stream_score_candidates))
+
+
+def test_feeds_leave_no_bins_scores_or_search_lists(columns_left):
+    tables = columns_left(runs.publish_hybrid_feeds)
+    assert_no_bins_or_scores(tables)
+    assert not any("als_score" in names for names in tables)
