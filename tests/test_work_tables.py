@@ -13,7 +13,7 @@ from reelrank.settings import FactorSettings, Settings, TreeSettings
 SETTINGS = Settings(
     term_count=3,
     factors=FactorSettings(factor_count=2, iterations=1, min_blocks=1),
-    trees=TreeSettings(("regressor",), round_budget=1, max_depth=1),
+    trees=TreeSettings(round_budget=1, max_depth=1),
 )
 
 
