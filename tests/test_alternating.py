@@ -87,3 +87,22 @@ def test_a_stored_fit_leaves_no_work_tables(spark, table, tmp_path):
     factors = store_factors(train, str(tmp_path), Settings(factors=replace(MODEL, iterations=1)))
     assert set(shared.iterdir()) == before
     assert factors.stacked().count() == 7
+
+
+def vectors_of(fits):
+    return [[sorted(side.collect()) for side in fit] for fit in list(fits)]
+
+
+def test_waves_give_the_vectors_of_one_job_and_keep_one_copy_per_stop(spark, pairs, tmp_path):
+    with mock.patch.object(alternating, "MIN_PAIRS_PER_BLOCK", 1):
+        expected = vectors_of(alternating.alternate(pairs, BLOCKS, MODEL, [1, 3]))
+        with (
+            mock.patch.object(alternating, "SHUFFLE_BYTES_PER_JOB", 1),
+            mock.patch.object(type(spark.sparkContext), "defaultParallelism", 2),
+            mock.patch.object(alternating, "release_shuffles") as release,
+        ):
+            fits = vectors_of(alternating.alternate(pairs, BLOCKS, MODEL, [1, 3], str(tmp_path)))
+    assert fits == expected
+    assert release.call_count == 3 * 2 * 2
+    left = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert left.where("kind = 'user'").count() == 2 * BLOCKS

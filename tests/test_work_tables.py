@@ -9,6 +9,7 @@ import pytest
 from reelrank.queries import runs, streams, trees
 from reelrank.session import shared_folder
 from reelrank.settings import FactorSettings, Settings, TreeSettings
+from tests.support import physical_plan
 
 SETTINGS = Settings(
     term_count=3,
@@ -57,3 +58,15 @@ def test_feeds_leave_no_bins_scores_or_search_lists(columns_left):
     tables = columns_left(runs.publish_hybrid_feeds)
     assert_no_bins_or_scores(tables)
     assert not any("als_score" in names for names in tables)
+
+
+def test_ranking_variants_do_not_shuffle_their_scores_in_one_job(spark, table):
+    scores = table(
+        "row_id long, user_id long, liked int, watch_ratio_clipped double, "
+        "classifier_score double, regressor_score double",
+        [(1, 1, 0, 0.5, 0.9, 0.1), (2, 1, 1, 2.0, 0.1, 0.9)],
+    )
+    with mock.patch.object(runs, "score_test_candidates", return_value=scores):
+        compared = runs.compare_ranking_variants(spark, "", Settings(cutoffs=(1,)))
+    assert "regressor_score" not in physical_plan(compared)
+    assert [row[1:] for row in compared.collect()] == [(1, 1, 0, 1, 0, "regressor_only")] * 4
