@@ -70,3 +70,10 @@ def test_ranking_variants_do_not_shuffle_their_scores_in_one_job(spark, table):
         compared = runs.compare_ranking_variants(spark, "", Settings(cutoffs=(1,)))
     assert "regressor_score" not in physical_plan(compared)
     assert [row[1:] for row in compared.collect()] == [(1, 1, 0, 1, 0, "regressor_only")] * 4
+
+
+def test_a_resumed_run_stores_its_long_tables_compactly(columns_left, tmp_path):
+    assert_no_bins_or_scores(columns_left(runs.resume_stopped_run))
+    for name in ("train_interactions", "test_interactions", "scores", "lists"):
+        footers = map(pq.read_metadata, (tmp_path / name).glob("*.parquet"))
+        assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
