@@ -106,3 +106,16 @@ def test_waves_give_the_vectors_of_one_job_and_keep_one_copy_per_stop(spark, pai
     assert release.call_count == 3 * 2 * 2
     left = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
     assert left.where("kind = 'user'").count() == 2 * BLOCKS
+
+
+def test_the_pair_tables_are_gone_while_a_stored_fit_iterates(spark, table, tmp_path):
+    log = table(LOG_SCHEMA, [(n, n % 3, n % 4, "2", None, None) for n in range(9)])
+    train, shared = prepare_log(log), Path(shared_folder(spark))
+    before, held = set(shared.glob("*/*")), set()
+
+    def note_tables(_):
+        held.update(path.name for path in set(shared.glob("*/*")) - before)
+
+    with mock.patch.multiple(alternating, SHUFFLE_BYTES_PER_JOB=1, release_shuffles=note_tables):
+        store_factors(train, str(tmp_path), Settings(factors=replace(MODEL, iterations=1)))
+    assert "user_index" in held and not held & {"pairs", "ratings"}
