@@ -5,10 +5,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.columns import TARGETS
 from reelrank.models import boosting
 from reelrank.models.binned import BinnedRows
 from reelrank.models.factors import SIDES, Factors
 from reelrank.models.recommender import FeatureTables, TrainingSet
+from reelrank.operators.enrichment import VIEW_FEATURES
 from reelrank.operators.interactions import prepare_log
 from reelrank.session import write_table
 from reelrank.settings import TreeSettings
@@ -170,3 +172,14 @@ def test_a_large_log_is_scored_without_shuffling_factors_per_row(spark, small_se
         assert not any({"liked", "user_factors"} <= names for names in shuffled_columns(scored))
     expected = recommender.score_log(views)
     assert sorted(map(repr, scored.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_large_set_takes_only_keys_features_and_targets_into_its_tiles(small_set):
+    with (
+        mock.patch("reelrank.models.recommender.MAX_VECTOR_ROWS", 100),
+        mock.patch("reelrank.models.recommender.join_in_tiles") as join,
+        mock.patch.object(BinnedRows, "store"),
+    ):
+        small_set()
+    keys = {"row_id", "user_id", "video_id"}
+    assert set(join.call_args.args[0].columns) == {*keys, *VIEW_FEATURES, *TARGETS}
