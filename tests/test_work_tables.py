@@ -77,3 +77,7 @@ def test_a_resumed_run_stores_its_long_tables_compactly(columns_left, tmp_path):
     for name in ("train_interactions", "test_interactions", "scores", "lists"):
         footers = map(pq.read_metadata, (tmp_path / name).glob("*.parquet"))
         assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
+def test_the_importance_report_leaves_no_bins(columns_left):
+    assert_no_bins_or_scores(columns_left(trees.feature_importance_report))
