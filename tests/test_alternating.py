@@ -119,3 +119,13 @@ def test_the_pair_tables_are_gone_while_a_stored_fit_iterates(spark, table, tmp_
     with mock.patch.multiple(alternating, SHUFFLE_BYTES_PER_JOB=1, release_shuffles=note_tables):
         store_factors(train, str(tmp_path), Settings(factors=replace(MODEL, iterations=1)))
     assert "user_index" in held and not held & {"pairs", "ratings"}
+
+
+def test_videos_are_seeded_only_if_their_start_is_asked_for(pairs):
+    with mock.patch.object(ALS, "fit", autospec=True, side_effect=ALS.fit) as seed:
+        [fit] = vectors_of(alternating.alternate(pairs, BLOCKS, MODEL, [1]))
+    assert seed.call_args.args[1].select("video_index").distinct().count() == BLOCKS
+    start, after_one = vectors_of(alternating.alternate(pairs, BLOCKS, MODEL, [0, 1]))
+    assert fit == after_one
+    for seeded, fitted in zip(start, fit, strict=True):
+        assert [row.id for row in seeded] == [row.id for row in fitted]

@@ -3,6 +3,7 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.models.binned import Bins
@@ -81,3 +82,20 @@ def test_a_hot_pair_is_spread_over_all_tiles(spark, nothing_is_small):
         count, tile = tiles._grid(log)
     sizes = [size for _, size in log.groupBy(tile).count().collect()]
     assert len(sizes) == count and max(sizes) < 3000
+
+
+def test_a_tile_is_handed_no_null_lists(tables, layout, views):
+    assembler = tiles._assembler
+
+    def checked(batch):
+        columns = pa.Table.from_batches([batch]).flatten().columns
+        assert not any(column.null_count for column in columns if pa.types.is_list(column.type))
+        return batch
+
+    def checking(*settings):
+        assemble = assembler(*settings)
+        return lambda batches: assemble(map(checked, batches))
+
+    with mock.patch.object(tiles, "_assembler", checking):
+        tiled = tables.in_tiles(views, layout)
+    assert tiled.count() == 98
